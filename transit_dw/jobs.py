@@ -102,3 +102,323 @@ def expense_skipped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_skipped_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket rows the revenue fact does not store, with the reason."""
     return FX.revenue_skipped_tickets(**_model(spark, source_dir).revenue_inputs())
+
+
+# ---------------------------------------------------------------- event pages and records
+
+def _classified_cards(spark: SparkSession, source_dir: str):
+    from transit_dw.plans import events as EV
+    from transit_dw.session import materialize
+
+    configure_for_scale(spark)
+    pages = Sources(spark, source_dir).event_page
+    return pages, materialize(EV.classify_cards(EV.extract_event_cards(pages)))
+
+
+def extract_event_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record of raw text fields per event card on each fetched calendar page."""
+    from transit_dw.plans import events as EV
+
+    return EV.extract_event_cards(Sources(spark, source_dir).event_page)
+
+
+def event_card_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event cards that cannot become event records, with the reason."""
+    from transit_dw.plans import events as EV
+
+    _, classified = _classified_cards(spark, source_dir)
+    return EV.card_errors(classified)
+
+
+def pages_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean events from raw pages; writes them as the events CSV and error cards aside."""
+    from transit_dw.plans import events as EV
+    from transit_dw.session import materialize, work_path
+    from transit_dw.sources.csv_io import write_events_csv
+
+    _, classified = _classified_cards(spark, source_dir)
+    events = materialize(EV.clean_events(EV.card_events(classified)))
+    out = work_path(spark, "pages_to_events")
+    write_events_csv(events, f"{out}/events_csv")
+    EV.card_errors(classified).write.mode("overwrite").parquet(f"{out}/error_cards")
+    return events
+
+
+def events_per_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards and error cards per fetched page, zero for pages without cards."""
+    from transit_dw.plans import events as EV
+
+    pages, classified = _classified_cards(spark, source_dir)
+    return EV.events_per_page(pages, classified)
+
+
+def events_in_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events of valid cards inside their page's requested date window."""
+    from transit_dw.plans import events as EV
+
+    pages, classified = _classified_cards(spark, source_dir)
+    return EV.events_in_windows(pages, EV.card_events(classified))
+
+
+def scrape_events_to_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes every valid card as a raw events CSV (errors aside); rows written per page."""
+    from transit_dw.plans import events as EV
+    from transit_dw.session import work_path
+    from transit_dw.sources.csv_io import write_events_csv
+
+    pages, classified = _classified_cards(spark, source_dir)
+    events = EV.card_events(classified)
+    out = work_path(spark, "scrape_events")
+    write_events_csv(events, f"{out}/events_csv")
+    EV.card_errors(classified).write.mode("overwrite").parquet(f"{out}/error_cards")
+    return EV.rows_per_page(pages, events)
+
+
+def duplicate_event_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event records that appear more than once, with their number of copies."""
+    from transit_dw.plans import events as EV
+
+    return EV.duplicate_event_records(Sources(spark, source_dir).tourism_event)
+
+
+def event_place_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event places matching no address exactly but one after folding case and accents."""
+    from transit_dw.plans import events as EV
+
+    s = Sources(spark, source_dir)
+    return EV.event_place_mismatches(s.tourism_event, s.address)
+
+
+# ---------------------------------------------------------------- operational checks and lookups
+
+def _ops_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from transit_dw.plans.operational import CHECKED_TABLES
+
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return {t: s.get(t) for t in CHECKED_TABLES}
+
+
+def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values per required column of the operational tables, zero included."""
+    from transit_dw.plans import operational as OP
+
+    return OP.null_violations(_ops_tables(spark, source_dir))
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated primary and unique key values of the operational tables."""
+    from transit_dw.plans import operational as OP
+
+    return OP.duplicate_keys(_ops_tables(spark, source_dir))
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan rows and values per declared foreign key."""
+    from transit_dw.plans import operational as OP
+
+    return OP.orphan_references(_ops_tables(spark, source_dir))
+
+
+def type_limit_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text longer than its declared width and money overflowing its decimal type."""
+    from transit_dw.plans import operational as OP
+
+    return OP.type_limit_violations(_ops_tables(spark, source_dir))
+
+
+def validate_operational_tables(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Every declared constraint in one job; violating rows are quarantined per table.
+
+    With ``strict`` the job raises ``ConstraintViolation`` when any constraint is broken.
+    """
+    from transit_dw.operators.quality import ConstraintViolation
+    from transit_dw.plans import operational as OP
+    from transit_dw.session import materialize, work_path
+
+    tables = _ops_tables(spark, source_dir)
+    summary = materialize(OP.validate_operational_tables(tables))
+    out = work_path(spark, "quarantine")
+    for name, rows in OP.quarantine_rows(tables).items():
+        rows.write.mode("overwrite").parquet(f"{out}/{name}")
+    if strict and not summary.isEmpty():
+        raise ConstraintViolation(f"operational tables break constraints; rows quarantined under {out}")
+    return summary
+
+
+def next_free_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The next free id of each operational table with a numeric key."""
+    from transit_dw.plans import operational as OP
+
+    s = Sources(spark, source_dir)
+    return OP.next_free_ids({t: s.get(t) for t in OP.NUMERIC_KEY_TABLES})
+
+
+def sample_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A repeatable pseudo-random sample of 100 routes."""
+    from transit_dw.plans import operational as OP
+
+    return OP.sample_routes(Sources(spark, source_dir).route)
+
+
+def route_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each route's destination city, state and trip date."""
+    from transit_dw.plans import operational as OP
+
+    s = Sources(spark, source_dir)
+    return OP.route_destinations(s.route, s.address)
+
+
+def event_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routes flagged when their destination has an event on the trip day."""
+    from transit_dw.plans import operational as OP
+
+    s = Sources(spark, source_dir)
+    return OP.event_routes(s.route, s.address, s.tourism_event)
+
+
+def duplicate_cpf_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passengers sharing one tax id once punctuation is removed."""
+    from transit_dw.plans import operational as OP
+
+    return OP.duplicate_cpf_passengers(Sources(spark, source_dir).passenger)
+
+
+def duplicate_plates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles sharing one normalised plate."""
+    from transit_dw.plans import operational as OP
+
+    return OP.duplicate_plates(Sources(spark, source_dir).vehicle)
+
+
+def ticket_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets repeating one passenger on one trip, and which row a load keeps."""
+    from transit_dw.plans import operational as OP
+
+    return OP.ticket_key_conflicts(Sources(spark, source_dir).ticket)
+
+
+def driver_assignment_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips whose driver is not a registered driver."""
+    from transit_dw.plans import operational as OP
+
+    s = Sources(spark, source_dir)
+    return OP.driver_assignment_errors(s.route, s.driver, s.admin_staff, s.employee)
+
+
+# ---------------------------------------------------------------- reports
+
+def vehicle_maintenance_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw maintenance spending per vehicle and year."""
+    from transit_dw.plans import reports as R
+
+    s = Sources(spark, source_dir)
+    return R.vehicle_maintenance_cost(s.maintenance, s.vehicle)
+
+
+def employee_pay_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly pay and tax per employee."""
+    from transit_dw.plans import reports as R
+
+    s = Sources(spark, source_dir)
+    return R.employee_pay_summary(s.payroll, s.employee)
+
+
+def route_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets, passengers and fare revenue per trip."""
+    from transit_dw.plans import reports as R
+
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return R.route_occupancy(s.route, s.ticket)
+
+
+def passenger_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 passengers with most trips, with their spending."""
+    from transit_dw.plans import reports as R
+
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return R.passenger_trip_counts(s.ticket, s.route, s.passenger)
+
+
+def advance_purchase_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long before departure tickets are paid, in buckets."""
+    from transit_dw.plans import reports as R
+
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return R.advance_purchase_profile(s.ticket, s.route)
+
+
+def driver_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and driving hours per driver per month."""
+    from transit_dw.plans import reports as R
+
+    s = Sources(spark, source_dir)
+    return R.driver_workload(s.route, s.driver)
+
+
+def origin_destination_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, tickets and fares between origin and destination cities."""
+    from transit_dw.plans import reports as R
+
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return R.origin_destination_matrix(s.route, s.address, s.ticket)
+
+
+def revenue_by_month_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket revenue and count per payment month and destination state."""
+    from transit_dw.plans import reports as R
+
+    m = _model(spark, source_dir)
+    return R.revenue_by_month_state(m.table("fato_receita"), m.table("dim_calendario"), m.table("dim_localidade"))
+
+
+def event_revenue_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per destination city with and without an event on the trip day."""
+    from transit_dw.plans import reports as R
+
+    m = _model(spark, source_dir)
+    return R.event_revenue_uplift(m.table("fato_receita"), m.table("dim_localidade"))
+
+
+def event_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue attached to events per category and state."""
+    from transit_dw.plans import reports as R
+
+    m = _model(spark, source_dir)
+    return R.event_category_revenue(m.table("fato_receita"), m.table("dim_evento"))
+
+
+def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and tickets per weekday of payment."""
+    from transit_dw.plans import reports as R
+
+    m = _model(spark, source_dir)
+    return R.weekday_revenue(m.table("fato_receita"), m.table("dim_calendario"))
+
+
+def top_destinations_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 destinations with most ticket revenue."""
+    from transit_dw.plans import reports as R
+
+    m = _model(spark, source_dir)
+    return R.top_destinations_by_revenue(m.table("fato_receita"), m.table("dim_localidade"))
+
+
+def expense_by_month_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored expenses per month and type."""
+    from transit_dw.plans import reports as R
+
+    m = _model(spark, source_dir)
+    return R.expense_by_month_type(m.table("fato_despesa"), m.table("dim_calendario"))
+
+
+def monthly_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, expense and margin per month."""
+    from transit_dw.plans import reports as R
+
+    m = _model(spark, source_dir)
+    return R.monthly_margin(m.table("fato_receita"), m.table("fato_despesa"), m.table("dim_calendario"))
