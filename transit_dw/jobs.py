@@ -422,3 +422,38 @@ def monthly_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
     m = _model(spark, source_dir)
     return R.monthly_margin(m.table("fato_receita"), m.table("fato_despesa"), m.table("dim_calendario"))
+
+
+# ---------------------------------------------------------------- warehouse runs
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Where jobs keep their warehouse: ``transit_dw.warehouse.root`` if set, else a new folder
+    under the shared working folder."""
+    from transit_dw.session import work_path
+
+    configured = spark.conf.get("transit_dw.warehouse.root", None)
+    return configured or work_path(spark, "warehouse")
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full rebuild of the warehouse, validated, published and exported as CSV."""
+    from transit_dw.plans import warehouse as WH
+
+    configure_for_scale(spark)
+    return WH.build_warehouse(Sources(spark, source_dir), warehouse_root(spark))
+
+
+def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared constraints of the built warehouse, zero violations included."""
+    from transit_dw.plans import warehouse as WH
+
+    return WH.warehouse_constraints(_model(spark, source_dir).all_tables())
+
+
+def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the warehouse, exports every table as CSV and checks the read-back rows."""
+    from transit_dw.plans import warehouse as WH
+
+    root = warehouse_root(spark)
+    tables = _model(spark, source_dir).all_tables()
+    return WH.export_round_trip(spark, tables, f"{root}/export")

@@ -46,7 +46,7 @@ def rank_within_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Col
 def anti_join_existing(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Batch rows whose key is not yet in ``target`` (null keys never match)."""
     key = list(key)
-    return batch.join(target.select(*key).distinct(), key, "left_anti")
+    return batch.join(target.select(*key).distinct(), key, "left_anti").select(*batch.columns)
 
 
 def insert_ignore(batch: DataFrame, target: DataFrame | None, key: Sequence[str],

@@ -8,6 +8,8 @@ each table holds the stored rows plus the rows the refresh adds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from transit_dw.plans import dimensions as D
@@ -19,8 +21,12 @@ from transit_dw.tables import WAREHOUSE, WAREHOUSE_ORDER
 
 class WarehouseModel:
     def __init__(self, sources: Sources, stored: dict[str, DataFrame] | None = None,
-                 stored_placeholders: DataFrame | None = None):
+                 stored_placeholders: DataFrame | None = None,
+                 persist: Callable[[str, DataFrame], DataFrame] | None = None):
+        """``persist(name, df)`` writes a computed table and returns it read back; by default
+        tables are checkpointed to the shared working folder."""
         self.sources = sources
+        self._persist = persist or (lambda name, df: materialize(df))
         self.spark = sources.spark
         self.stored = stored or {}
         self._stored_placeholders = stored_placeholders
@@ -54,7 +60,8 @@ class WarehouseModel:
                 self._placeholders = self._stored_placeholders
             else:
                 s = self.sources
-                self._placeholders = materialize(FX.expense_placeholders(s.admin_staff, s.employee, s.vehicle))
+                self._placeholders = self._persist(
+                    "_placeholders", FX.expense_placeholders(s.admin_staff, s.employee, s.vehicle))
         return self._placeholders
 
     def placeholder_values(self):
@@ -66,7 +73,7 @@ class WarehouseModel:
     # -------------------------------------------------------------- loads
     def _set(self, name: str, load, keep=True) -> None:
         added = load.added
-        self._added[name] = materialize(added.select(*WAREHOUSE[name].column_names)) if keep else added
+        self._added[name] = self._persist(name, added.select(*WAREHOUSE[name].column_names)) if keep else added
         if getattr(load, "quarantine", None) is not None:
             self._quarantine[name] = load.quarantine
 
@@ -97,7 +104,7 @@ class WarehouseModel:
             p = FX.fact_expense_payroll(s.payroll, self.table("dim_funcionario"),
                                         self.table("dim_calendario"), veh, st)
             combined = FX.fact_expense(m, p)
-            self._added[name] = materialize(combined.select(*WAREHOUSE[name].column_names))
+            self._added[name] = self._persist(name, combined.select(*WAREHOUSE[name].column_names))
         else:
             raise KeyError(name)
 

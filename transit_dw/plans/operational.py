@@ -240,3 +240,19 @@ SELECT route_id, driver_id,
        CASE WHEN driver_id IN (SELECT employee_id FROM admin_staff) THEN 'administrator'
             WHEN driver_id IN (SELECT employee_id FROM employee) THEN 'employee' ELSE 'unknown' END AS problem
 FROM route WHERE driver_id NOT IN (SELECT employee_id FROM driver WHERE employee_id IS NOT NULL)"""
+
+
+def append_passengers(added: DataFrame, table_path: str) -> DataFrame:
+    """Appends ``added`` to the stored passenger table and returns the appended rows.
+
+    The rows are computed against the stored table, so they are written to a staging folder
+    first and appended from there; the stored table is never overwritten while being read.
+    """
+    from transit_dw.session import work_path
+
+    spark = added.sparkSession
+    staging = work_path(spark, "passenger_batch")
+    added.write.parquet(staging)
+    rows = spark.read.parquet(staging)
+    rows.write.mode("append").parquet(table_path)
+    return rows
