@@ -457,3 +457,58 @@ def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     root = warehouse_root(spark)
     tables = _model(spark, source_dir).all_tables()
     return WH.export_round_trip(spark, tables, f"{root}/export")
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_paths(spark: SparkSession, name: str):
+    from transit_dw.session import work_path
+    from transit_dw.streaming.jobs import StreamPaths
+
+    return StreamPaths(work_path(spark, "streams", name))
+
+
+def stream_ticket_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket stream de-duplicated to one row per passenger and trip (earliest payment)."""
+    from transit_dw.streaming import jobs as SJ
+
+    configure_for_scale(spark)
+    paths = _stream_paths(spark, "ticket_dedup")
+    tickets = SJ.read_stream(spark, source_dir, "ticket", file_filter="ticket.parquet")
+    SJ.run_until_caught_up(SJ.ticket_dedup_query(tickets, paths))
+    return SJ.read_ticket_dedup(spark, paths)
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets and fare revenue per payment day from the ticket stream."""
+    from transit_dw.streaming import jobs as SJ
+
+    configure_for_scale(spark)
+    paths = _stream_paths(spark, "daily_sales")
+    tickets = SJ.read_stream(spark, source_dir, "ticket", file_filter="ticket.parquet")
+    SJ.run_until_caught_up(SJ.daily_sales_query(tickets, Sources(spark, source_dir).route, paths))
+    return SJ.read_daily_sales(spark, paths)
+
+
+def stream_revenue_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue fact maintained from the ticket stream by upsert on its key."""
+    from transit_dw.streaming import jobs as SJ
+
+    m = _model(spark, source_dir)
+    paths = _stream_paths(spark, "revenue_fact")
+    tickets = SJ.read_stream(spark, source_dir, "ticket", file_filter="ticket.parquet")
+    inputs = m.revenue_inputs()
+    inputs.pop("ticket")
+    SJ.run_until_caught_up(SJ.revenue_fact_query(tickets, paths=paths, **inputs))
+    return SJ.read_revenue_fact(spark, paths)
+
+
+def stream_pages_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events extracted from a stream of calendar pages, one copy each, errors aside."""
+    from transit_dw.streaming import jobs as SJ
+
+    configure_for_scale(spark)
+    paths = _stream_paths(spark, "pages_to_events")
+    pages = SJ.read_stream(spark, source_dir, "event_page", file_filter="event_page.parquet")
+    SJ.run_until_caught_up(*SJ.pages_to_events_queries(pages, paths))
+    return SJ.read_stream_events(spark, paths)

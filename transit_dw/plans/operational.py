@@ -256,3 +256,5 @@ def append_passengers(added: DataFrame, table_path: str) -> DataFrame:
     rows = spark.read.parquet(staging)
     rows.write.mode("append").parquet(table_path)
     return rows
+STREAM_TICKET_DEDUP_SQL = """
+SELECT passenger_id, route_id, min(paid_at) AS paid_at FROM ticket GROUP BY passenger_id, route_id"""

@@ -298,3 +298,6 @@ SELECT COALESCE(r.ano, e.ano) AS ano, COALESCE(r.mes, e.mes) AS mes,
        CAST(COALESCE(r.revenue, 0) AS DECIMAL(30,2)) AS revenue, CAST(COALESCE(e.expense, 0) AS DECIMAL(30,2)) AS expense,
        CAST(COALESCE(r.revenue, 0) - COALESCE(e.expense, 0) AS DECIMAL(31,2)) AS margin
 FROM r FULL JOIN e ON r.ano = e.ano AND r.mes = e.mes"""
+STREAM_DAILY_SALES_SQL = """
+SELECT CAST(t.paid_at AS DATE) AS sale_date, count(*) AS tickets, CAST(sum(r.fare) AS DECIMAL(30,2)) AS revenue
+FROM ticket t JOIN route r ON t.route_id = r.route_id WHERE t.paid_at IS NOT NULL GROUP BY 1"""
