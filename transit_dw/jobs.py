@@ -512,3 +512,53 @@ def stream_pages_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = SJ.read_stream(spark, source_dir, "event_page", file_filter="event_page.parquet")
     SJ.run_until_caught_up(*SJ.pages_to_events_queries(pages, paths))
     return SJ.read_stream_events(spark, paths)
+
+
+# ---------------------------------------------------------------- estimates, network, imputation
+
+def approx_distinct_passengers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct paying passengers per payment month."""
+    from transit_dw.plans import estimates as ES
+
+    configure_for_scale(spark)
+    return ES.approx_distinct_passengers_by_month(Sources(spark, source_dir).ticket)
+
+
+def approx_fare_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fare quartiles and 95th percentile per destination state."""
+    from transit_dw.plans import estimates as ES
+
+    s = Sources(spark, source_dir)
+    return ES.approx_fare_quantiles_by_state(s.route, s.address)
+
+
+def approx_top_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Destinations receiving over 1% of tickets, estimated with a frequent-items sketch."""
+    from transit_dw.plans import estimates as ES
+
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return ES.approx_top_destinations(s.ticket, s.route)
+
+
+def stop_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stops grouped into networks connected by any route."""
+    from transit_dw.plans import network as NW
+
+    s = Sources(spark, source_dir)
+    return NW.stop_network_components(s.route, s.address)
+
+
+def hops_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fewest trips from the central terminal to each stop."""
+    from transit_dw.plans import network as NW
+
+    s = Sources(spark, source_dir)
+    return NW.hops_from_hub(s.route, s.address)
+
+
+def impute_event_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted categories for event records that have none."""
+    from transit_dw.plans import imputation as IM
+
+    return IM.impute_event_category(Sources(spark, source_dir).tourism_event)
