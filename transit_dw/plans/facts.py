@@ -55,7 +55,7 @@ def enriched_routes(route: DataFrame, address: DataFrame, dim_localidade: DataFr
     """
     dest = broadcast_if_small(address.select(F.col("address_id").alias("destination_id"),
                                              "city", "state"))
-    locations = dim_localidade.select("id_localidade").distinct()
+    locations = dim_localidade.select("id_localidade")
     events = events_per_place_day(dim_evento)
     routes = (route.select("route_id", "origin_id", "destination_id", "fare",
                            X.timestamp_to_date("starts_at").alias("trip_date"))
@@ -74,16 +74,18 @@ def enriched_routes(route: DataFrame, address: DataFrame, dim_localidade: DataFr
 
 def revenue_candidates(ticket: DataFrame, route: DataFrame, address: DataFrame,
                        dim_calendario: DataFrame, dim_passageiro: DataFrame,
-                       dim_localidade: DataFrame, dim_evento: DataFrame) -> DataFrame:
+                       dim_localidade: DataFrame, dim_evento: DataFrame,
+                       count_copies: bool = False) -> DataFrame:
     """Every ticket with a payment time, a route and a known destination, as fact columns.
 
-    Adds ``route_id``, ``valid`` (passenger, origin and destination in their dimensions and a
-    fare present) and ``copies`` (how many identical ticket rows the candidate stands for).
-    Identical ticket rows are counted, not carried, so a ticket repeated many times is reduced
-    before any shuffle of the wide rows.
+    Adds ``route_id``, ``paid_at`` and ``valid`` (passenger, origin and destination in their
+    dimensions and a fare present). With ``count_copies`` identical ticket rows are first
+    reduced to one row carrying their number in ``copies``.
     """
-    tickets = (ticket.where(F.col("paid_at").isNotNull())
-               .groupBy("paid_at", "passenger_id", "route_id").agg(F.count(F.lit(1)).alias("copies")))
+    tickets = ticket.where(F.col("paid_at").isNotNull())
+    if count_copies:
+        tickets = (tickets.groupBy("paid_at", "passenger_id", "route_id")
+                   .agg(F.count(F.lit(1)).alias("copies")))
     routes = enriched_routes(route, address, dim_localidade, dim_evento)
     passengers = dim_passageiro.select(F.col("id_passageiro").alias("passenger_id"),
                                        F.lit(True).alias("passenger_ok"))
@@ -94,12 +96,42 @@ def revenue_candidates(ticket: DataFrame, route: DataFrame, address: DataFrame,
     joined = joined.join(cal, joined.pay_date == cal.data_completa)
     valid = (F.coalesce("passenger_ok", F.lit(False)) & F.col("origin_ok") & F.col("destination_ok")
              & F.col("fare").isNotNull())
+    extra = [F.col("copies")] if count_copies else []
     return joined.select(
         F.col("id_calendario"), F.lit(CASH_PAYMENT_ID).cast("long").alias("id_forma_pagamento"),
         F.col("passenger_id").alias("id_passageiro"), F.col("origin_id").alias("id_origem"),
         F.col("destination_id").alias("id_destino"), F.col("fare").alias("valor_receita"),
         X.time_of_day("paid_at").alias("hora_compra"), F.col("id_evento"),
-        F.col("route_id"), F.col("paid_at"), valid.alias("valid"), F.col("copies"))
+        F.col("route_id"), F.col("paid_at"), valid.alias("valid"), *extra)
+
+
+def revenue_winners(candidates: DataFrame) -> DataFrame:
+    """One row per revenue key: the candidate with the lowest route id.
+
+    Every other fact column is a function of the route (its origin, destination, fare and
+    the lowest event of its destination and day) or part of the key, so the lowest route id
+    also gives the lowest event key, and ``min_by`` over fixed-width columns keeps this a
+    hash aggregation with map-side partial results (a key repeated many times is reduced
+    before the shuffle). The fare travels as integer cents, which is fixed-width.
+    """
+    cents = F.col("valor_receita") * 100
+    agg = (candidates.groupBy(*REVENUE_KEY)
+           .agg(F.min("route_id").alias("route_id"),
+                F.min_by("id_origem", "route_id").alias("id_origem"),
+                F.min_by("id_destino", "route_id").alias("id_destino"),
+                F.min_by(F.floor(cents / _PART).cast("long"), "route_id").alias("_hi"),
+                F.min_by(F.pmod(cents, F.lit(_PART)).cast("long"), "route_id").alias("_lo"),
+                F.min_by("id_evento", "route_id").alias("id_evento")))
+    fare = ((F.col("_hi").cast("decimal(20,0)") * _PART + F.col("_lo")) / 100).cast("decimal(20,2)")
+    return agg.select(
+        "id_calendario", F.lit(CASH_PAYMENT_ID).cast("long").alias("id_forma_pagamento"),
+        "id_passageiro", "id_origem", "id_destino", fare.alias("valor_receita"),
+        "hora_compra", "id_evento", "route_id")
+
+
+# Money in cents is split into two exact longs (high and low parts) so that it fits a
+# fixed-width aggregation buffer whatever its size.
+_PART = 10 ** 9
 
 
 def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_calendario: DataFrame,
@@ -115,8 +147,7 @@ def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_ca
     good = cand.where("valid")
     if stored is not None:
         good = anti_join_existing(good, stored, REVENUE_KEY)
-    winners = first_per_key(good.select(*REVENUE_COLUMNS, "route_id"), REVENUE_KEY,
-                            ["route_id", "id_evento"])
+    winners = revenue_winners(good)
     quarantine = cand.where(~F.col("valid"))
     return FactLoad(winners.select(*REVENUE_COLUMNS), quarantine, cand)
 
@@ -138,10 +169,10 @@ def revenue_skipped_tickets(ticket: DataFrame, route: DataFrame, address: DataFr
               .join(dest, "destination_id", "left"))
     flagged = counted.join(routes, "route_id", "left")
     cand = revenue_candidates(ticket, route, address, dim_calendario, dim_passageiro,
-                              dim_localidade, dim_evento)
+                              dim_localidade, dim_evento, count_copies=True)
     good = cand.where("valid")
-    winners = (first_per_key(good.select(*REVENUE_KEY, "route_id", "id_evento", "paid_at"),
-                             REVENUE_KEY, ["route_id", "id_evento"])
+    winners = (good.groupBy(*REVENUE_KEY).agg(F.min("route_id").alias("route_id"),
+                                              F.min_by("paid_at", "route_id").alias("paid_at"))
                .select(F.col("paid_at"), F.col("id_passageiro").alias("passenger_id"),
                        F.col("route_id"), F.lit(1).alias("won")))
     valid_rows = cand.select(F.col("paid_at"), F.col("id_passageiro").alias("passenger_id"),

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from transit_dw.tables import SOURCES, TableDef
 
 
-def read_table(spark: SparkSession, path: str, definition: TableDef) -> DataFrame:
+def read_table(spark: SparkSession, path: str, definition: TableDef,
+               min_partitions: int | None = None) -> DataFrame:
+    """One source table with the declared columns and types.
+
+    When the files give fewer scan partitions than ``min_partitions`` (a few large files
+    or row groups on a wide cluster), the rows are spread round-robin so that the work
+    before the first shuffle uses every core; with many files this never triggers.
+    """
     raw = spark.read.parquet(path)
     present = set(raw.columns)
     cols = []
@@ -22,7 +29,10 @@ def read_table(spark: SparkSession, path: str, definition: TableDef) -> DataFram
             cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
         else:
             cols.append(F.lit(None).cast(c.dtype).alias(c.name))
-    return raw.select(*cols)
+    typed = raw.select(*cols)
+    if min_partitions and typed.rdd.getNumPartitions() < min_partitions:
+        typed = typed.repartition(min_partitions)
+    return typed
 
 
 class Sources:
@@ -32,17 +42,21 @@ class Sources:
     given DataFrame (a batch, a stream, a filtered copy) while the rest still come from disk.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None,
+                 min_partitions: int | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._cache: dict[str, DataFrame] = dict(overrides or {})
+        configured = spark.conf.get("transit_dw.sources.minPartitions", None)
+        self.min_partitions = (min_partitions if min_partitions is not None
+                               else int(configured) if configured else spark.sparkContext.defaultParallelism)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.path(name), SOURCES[name])
+            self._cache[name] = read_table(self.spark, self.path(name), SOURCES[name], self.min_partitions)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -52,4 +66,4 @@ class Sources:
 
     def with_tables(self, **tables: DataFrame) -> "Sources":
         merged = {**self._cache, **tables}
-        return Sources(self.spark, self.folder, merged)
+        return Sources(self.spark, self.folder, merged, self.min_partitions)
