@@ -133,15 +133,16 @@ def read_daily_sales(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def revenue_fact_query(tickets: DataFrame, route: DataFrame, address: DataFrame,
                        dim_calendario: DataFrame, dim_passageiro: DataFrame,
                        dim_localidade: DataFrame, dim_evento: DataFrame, paths: StreamPaths,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, days_per_partition: int = 32) -> StreamingQuery:
     """Maintains the revenue fact from a ticket stream, by upsert on the fact key.
 
     Each micro-batch turns its tickets into candidates against the static tables and keeps,
     per key, the lowest route id then lowest event key among the stored row and the new
     candidates, so the final table does not depend on arrival order. No ticket is dropped
-    as late. The table is partitioned by payment day, so a batch of recent payments rewrites
-    only recent days. The route id of each stored winner is kept in ``route_id`` to decide
-    later clashes.
+    as late. The table is partitioned by blocks of ``days_per_partition`` consecutive calendar
+    keys (calendar keys follow date order), so a batch of recent payments rewrites only the
+    recent blocks. The route id of each stored winner is kept in ``route_id`` to decide later
+    clashes.
     """
     key = FX.REVENUE_KEY
 
@@ -152,8 +153,9 @@ def revenue_fact_query(tickets: DataFrame, route: DataFrame, address: DataFrame,
     def sink(batch: DataFrame, batch_id: int) -> None:
         cand = FX.revenue_candidates(batch, route, address, dim_calendario, dim_passageiro,
                                      dim_localidade, dim_evento)
-        rows = (cand.where("valid").select(*FX.REVENUE_COLUMNS, "route_id"))
-        upsert_partitions(rows, batch_id, paths.table, paths.staging, "id_calendario", merge)
+        rows = (cand.where("valid").select(*FX.REVENUE_COLUMNS, "route_id")
+                .withColumn("_part", (F.col("id_calendario") / days_per_partition).cast("long")))
+        upsert_partitions(rows, batch_id, paths.table, paths.staging, "_part", merge)
 
     writer = (tickets.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
