@@ -27,6 +27,7 @@ CASES = {
     "expense_placeholders": (jobs.expense_placeholders, FX.EXPENSE_PLACEHOLDERS_SQL),
     "revenue_skipped_tickets": (jobs.revenue_skipped_tickets, W(FX.REVENUE_SKIPPED_TICKETS_SQL)),
     "expense_skipped_rows": (jobs.expense_skipped_rows, W(FX.EXPENSE_SKIPPED_ROWS_SQL)),
+    "ticket_event_matches": (jobs.ticket_event_matches, W(FX.TICKET_EVENT_MATCHES_SQL)),
     "duplicate_event_records": (jobs.duplicate_event_records, EV.DUPLICATE_EVENT_RECORDS_SQL),
     "null_violations": (jobs.null_violations, OP.NULL_VIOLATIONS_SQL),
     "duplicate_keys": (jobs.duplicate_keys, OP.DUPLICATE_KEYS_SQL),

@@ -562,3 +562,10 @@ def impute_event_category(spark: SparkSession, source_dir: str) -> DataFrame:
     from transit_dw.plans import imputation as IM
 
     return IM.impute_event_category(Sources(spark, source_dir).tourism_event)
+
+
+def ticket_event_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets with every event at their destination on the trip day, unmatched kept."""
+    m = _model(spark, source_dir)
+    s = m.sources
+    return FX.ticket_event_matches(s.ticket, s.route, s.address, m.table("dim_evento"))

@@ -386,3 +386,32 @@ p_reason AS (
   FROM p_rows)
 SELECT * FROM m_reason WHERE reason IS NOT NULL
 UNION ALL SELECT * FROM p_reason WHERE reason IS NOT NULL"""
+
+
+def ticket_event_matches(ticket: DataFrame, route: DataFrame, address: DataFrame,
+                         dim_evento: DataFrame) -> DataFrame:
+    """Every (ticket row, matching event) before the revenue key collapses them.
+
+    Matches are found per route first (a route meets the events of its destination on its
+    start day), so the large ticket table is joined once, on ``route_id``; tickets with no
+    match keep one row with a null event. Repeated ticket rows stay repeated.
+    """
+    dest = broadcast_if_small(address.select(F.col("address_id").alias("destination_id"), "city", "state"))
+    events = dim_evento.select(F.col("cidade_evento").alias("city"), F.col("estado_evento").alias("state"),
+                               F.col("data_evento").alias("trip_date"), "id_evento")
+    routes = (route.select("route_id", "destination_id", X.timestamp_to_date("starts_at").alias("trip_date"))
+              .join(dest, "destination_id")
+              .join(events, ["city", "state", "trip_date"], "left")
+              .select("route_id", "destination_id", "trip_date", "id_evento"))
+    return (ticket.where(F.col("paid_at").isNotNull()).select("paid_at", "passenger_id", "route_id")
+            .join(routes, "route_id")
+            .select("paid_at", "passenger_id", "route_id", "destination_id", "trip_date", "id_evento"))
+
+
+TICKET_EVENT_MATCHES_SQL = """
+SELECT t.paid_at, t.passenger_id, t.route_id, r.destination_id, CAST(r.starts_at AS DATE) AS trip_date,
+       e.id_evento
+FROM ticket t JOIN route r ON t.route_id = r.route_id JOIN address a ON r.destination_id = a.address_id
+LEFT JOIN dim_evento e ON e.cidade_evento = a.city AND e.estado_evento = a.state
+                      AND e.data_evento = CAST(r.starts_at AS DATE)
+WHERE t.paid_at IS NOT NULL"""
