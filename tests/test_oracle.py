@@ -5,6 +5,7 @@ import pytest
 from conftest import data_dir
 from oracle_compare import compare, duckdb_over
 from transit_dw import jobs
+from transit_dw.plans import columns as CO
 from transit_dw.plans import dimensions as D
 from transit_dw.plans import events as EV
 from transit_dw.plans import facts as FX
@@ -57,6 +58,22 @@ CASES = {
     "monthly_margin": (jobs.monthly_margin, W(R.MONTHLY_MARGIN_SQL)),
     "stream_ticket_dedup": (jobs.stream_ticket_dedup, OP.STREAM_TICKET_DEDUP_SQL),
     "stream_daily_sales": (jobs.stream_daily_sales, R.STREAM_DAILY_SALES_SQL),
+    "scan_tickets": (jobs.scan_tickets, "SELECT * FROM ticket"),
+    "payment_dates": (jobs.payment_dates, CO.PAYMENT_DATES_SQL),
+    "payment_times": (jobs.payment_times, CO.PAYMENT_TIMES_SQL),
+    "money_to_cents": (jobs.money_to_cents, CO.MONEY_TO_CENTS_SQL),
+    "event_categories": (jobs.event_categories, CO.EVENT_CATEGORIES_SQL),
+    "event_dates": (jobs.event_dates, CO.EVENT_DATES_SQL),
+    "normalized_cpfs": (jobs.normalized_cpfs, CO.NORMALIZED_CPFS_SQL),
+    "normalized_plates": (jobs.normalized_plates, CO.NORMALIZED_PLATES_SQL),
+    "union_dates": (jobs.union_dates, CO.UNION_DATES_SQL),
+    "distinct_tickets": (jobs.distinct_tickets, CO.DISTINCT_TICKETS_SQL),
+    "earliest_ticket_per_trip": (jobs.earliest_ticket_per_trip, CO.EARLIEST_TICKET_PER_TRIP_SQL),
+    "tickets_with_routes": (jobs.tickets_with_routes, CO.TICKETS_WITH_ROUTES_SQL),
+    "tickets_with_date_keys": (jobs.tickets_with_date_keys, W(CO.TICKETS_WITH_DATE_KEYS_SQL)),
+    "maintenance_of_known_vehicles": (jobs.maintenance_of_known_vehicles, W(CO.MAINTENANCE_OF_KNOWN_VEHICLES_SQL)),
+    "complete_events": (jobs.complete_events, CO.COMPLETE_EVENTS_SQL),
+    "sorted_distinct_events": (jobs.sorted_distinct_events, CO.SORTED_DISTINCT_EVENTS_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]

@@ -569,3 +569,129 @@ def ticket_event_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _model(spark, source_dir)
     s = m.sources
     return FX.ticket_event_matches(s.ticket, s.route, s.address, m.table("dim_evento"))
+
+
+# ---------------------------------------------------------------- column operators on whole tables
+
+def scan_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ticket table read with its declared schema."""
+    return Sources(spark, source_dir).ticket
+
+
+def payment_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets with the date of their payment."""
+    from transit_dw.plans import columns as CO
+
+    return CO.payment_dates(Sources(spark, source_dir).ticket)
+
+
+def payment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets with the time of day of their payment."""
+    from transit_dw.plans import columns as CO
+
+    return CO.payment_times(Sources(spark, source_dir).ticket)
+
+
+def money_to_cents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintenance costs and salaries rounded to cents."""
+    from transit_dw.plans import columns as CO
+
+    s = Sources(spark, source_dir)
+    return CO.money_to_cents(s.maintenance, s.payroll)
+
+
+def event_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event records with their stored category."""
+    from transit_dw.plans import columns as CO
+
+    return CO.event_categories(Sources(spark, source_dir).tourism_event)
+
+
+def event_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event records with their date typed."""
+    from transit_dw.plans import columns as CO
+
+    return CO.event_dates(Sources(spark, source_dir).tourism_event)
+
+
+def normalized_cpfs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passenger tax ids without punctuation."""
+    from transit_dw.plans import columns as CO
+
+    return CO.normalized_cpfs(Sources(spark, source_dir).passenger)
+
+
+def normalized_plates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicle plates normalised."""
+    from transit_dw.plans import columns as CO
+
+    return CO.normalized_plates(Sources(spark, source_dir).vehicle)
+
+
+def card_dates_and_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extracted cards with parsed dates and split places."""
+    from transit_dw.plans import columns as CO
+
+    _, classified = _classified_cards(spark, source_dir)
+    return CO.card_dates_and_places(classified)
+
+
+def union_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct observed dates of services, salaries, payments and trip starts."""
+    from transit_dw.plans import columns as CO
+
+    s = Sources(spark, source_dir)
+    return CO.union_dates(s.maintenance, s.payroll, s.ticket, s.route)
+
+
+def distinct_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket rows without exact copies."""
+    from transit_dw.plans import columns as CO
+
+    return CO.distinct_tickets(Sources(spark, source_dir).ticket)
+
+
+def earliest_ticket_per_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One ticket per passenger and trip, the earliest payment first."""
+    from transit_dw.plans import columns as CO
+
+    return CO.earliest_ticket_per_trip(Sources(spark, source_dir).ticket)
+
+
+def tickets_with_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets joined to their trips."""
+    from transit_dw.plans import columns as CO
+
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return CO.tickets_with_routes(s.ticket, s.route)
+
+
+def tickets_with_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid tickets with the calendar key of their payment day."""
+    from transit_dw.plans import columns as CO
+
+    m = _model(spark, source_dir)
+    return CO.tickets_with_date_keys(m.sources.ticket, m.table("dim_calendario"))
+
+
+def maintenance_of_known_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintenance rows whose vehicle is in the vehicle dimension."""
+    from transit_dw.plans import columns as CO
+
+    m = _model(spark, source_dir)
+    return CO.maintenance_of_known_vehicles(m.sources.maintenance, m.table("dim_veiculo"))
+
+
+def complete_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event records with a name, city and state."""
+    from transit_dw.plans import columns as CO
+
+    return CO.complete_events(Sources(spark, source_dir).tourism_event)
+
+
+def sorted_distinct_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event records without copies, newest first."""
+    from transit_dw.plans import columns as CO
+
+    return CO.sorted_distinct_events(Sources(spark, source_dir).tourism_event)
