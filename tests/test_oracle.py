@@ -59,6 +59,7 @@ CASES = {
     "stream_ticket_dedup": (jobs.stream_ticket_dedup, OP.STREAM_TICKET_DEDUP_SQL),
     "stream_daily_sales": (jobs.stream_daily_sales, R.STREAM_DAILY_SALES_SQL),
     "scan_tickets": (jobs.scan_tickets, "SELECT * FROM ticket"),
+    "trip_durations": (jobs.trip_durations, CO.TRIP_DURATIONS_SQL),
     "payment_dates": (jobs.payment_dates, CO.PAYMENT_DATES_SQL),
     "payment_times": (jobs.payment_times, CO.PAYMENT_TIMES_SQL),
     "money_to_cents": (jobs.money_to_cents, CO.MONEY_TO_CENTS_SQL),

@@ -695,3 +695,22 @@ def sorted_distinct_events(spark: SparkSession, source_dir: str) -> DataFrame:
     from transit_dw.plans import columns as CO
 
     return CO.sorted_distinct_events(Sources(spark, source_dir).tourism_event)
+
+
+def trip_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip durations in minutes and the end derived from start plus duration."""
+    from transit_dw.plans import columns as CO
+
+    return CO.trip_durations(Sources(spark, source_dir).route)
+
+
+def list_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds the warehouse and lists its published tables by name with their row counts."""
+    from transit_dw.plans import warehouse as WH
+
+    configure_for_scale(spark)
+    root = warehouse_root(spark)
+    counts = {r.table_name: r.row_count
+              for r in WH.build_warehouse(Sources(spark, source_dir), root, export=False).collect()}
+    names = WH.WarehouseStore(spark, root).table_names()
+    return spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count long")

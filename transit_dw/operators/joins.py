@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       bounded_by: DataFrame | None = None) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
     Call it on a scanned or materialised table: the count then reads file metadata or the
-    written rows instead of recomputing a plan.
+    written rows instead of recomputing a plan. ``bounded_by`` is a table with at least as
+    many rows as ``df`` (the table ``df`` was projected or de-duplicated from), counted
+    instead of ``df``.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = (bounded_by if bounded_by is not None else df).count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def expand_multiplicity(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:

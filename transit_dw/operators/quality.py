@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transit_dw.functions.expressions import char_length
+from transit_dw.operators.joins import broadcast_if_small
 from transit_dw.tables import TableDef
 
 SUMMARY_SCHEMA = "table_name string, constraint string, violations long"
@@ -105,21 +106,35 @@ def limit_violations(df: DataFrame, definition: TableDef, columns: Iterable[str]
 def constraint_summary(tables: dict[str, DataFrame], definitions: dict[str, TableDef],
                        required: Callable[[TableDef], Iterable[str]] | None = None,
                        limits: Callable[[TableDef], Iterable[str]] | None = None,
-                       include_zero: bool = False) -> DataFrame:
+                       include_zero: bool = False, targets: Iterable[str] | None = None) -> DataFrame:
     """``(table_name, constraint, violations)`` over every declared constraint of ``tables``.
 
     Constraint names: ``not_null:COL``, ``unique:COLS``, ``foreign_key:COL``, ``limit:COL``.
-    For a unique key, violations counts the rows in repeated groups.
+    For a unique key, violations counts the rows in repeated groups. With ``targets`` only
+    those tables are checked; the others serve as parents of foreign keys.
     """
     required = required or (lambda d: d.required)
     limits = limits or (lambda d: [c for c, _ in d.text_limits] + list(d.money_columns))
+    checked = list(targets) if targets is not None else list(tables)
     parts = []
-    for name, df in tables.items():
+    for name in checked:
+        df = tables[name]
         d = definitions[name]
         checks = [(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in required(d)]
         checks += [(f"limit:{c}", F.count_if(limit_violation_expr(d, c))) for c in limits(d)]
+        # Foreign keys share the same pass: the child meets each parent's key set.
+        flagged = df
+        for j, fk in enumerate(d.foreign_keys):
+            if fk.parent not in tables:
+                continue
+            parent = tables[fk.parent]
+            keys = parent.select(F.col(fk.parent_column).alias(f"_pk{j}")).distinct().withColumn(f"_ok{j}", F.lit(True))
+            keys = broadcast_if_small(keys, bounded_by=parent)
+            flagged = flagged.join(keys, F.col(fk.column) == F.col(f"_pk{j}"), "left")
+            checks.append((f"foreign_key:{fk.column}",
+                           F.count_if(F.col(fk.column).isNotNull() & F.col(f"_ok{j}").isNull())))
         if checks:
-            agg = df.agg(*[e.alias(f"_c{i}") for i, (_, e) in enumerate(checks)])
+            agg = flagged.agg(*[e.alias(f"_c{i}") for i, (_, e) in enumerate(checks)])
             parts.append(_long_to_rows(agg, [(name, label, f"_c{i}") for i, (label, _) in enumerate(checks)],
                                        ("table_name", "constraint", "violations")))
         for key in d.keys:
@@ -127,13 +142,6 @@ def constraint_summary(tables: dict[str, DataFrame], definitions: dict[str, Tabl
             parts.append(dup.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations"))
                          .select(F.lit(name).alias("table_name"),
                                  F.lit("unique:" + ",".join(key)).alias("constraint"), "violations"))
-        for fk in d.foreign_keys:
-            if fk.parent not in tables:
-                continue
-            oc = orphan_counts(df, fk.column, tables[fk.parent], fk.parent_column)
-            parts.append(oc.select(F.lit(name).alias("table_name"),
-                                   F.lit(f"foreign_key:{fk.column}").alias("constraint"),
-                                   F.col("orphan_rows").alias("violations")))
     summary = _union(parts)
     return summary if include_zero else summary.where(F.col("violations") > 0)
 

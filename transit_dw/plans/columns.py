@@ -141,3 +141,19 @@ MAINTENANCE_OF_KNOWN_VEHICLES_SQL = """
 SELECT * FROM maintenance WHERE vehicle_id IN (SELECT id_veiculo FROM dim_veiculo)"""
 COMPLETE_EVENTS_SQL = "SELECT * FROM tourism_event WHERE event_name <> '' AND city <> '' AND state <> ''"
 SORTED_DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM tourism_event"
+
+
+def trip_durations(route: DataFrame) -> DataFrame:
+    """Each trip's whole minutes from start to end (negative when it ends before it starts)
+    and the end derived back from start plus duration."""
+    minutes = F.expr("timestampdiff(MINUTE, starts_at, ends_at)")
+    return route.select("route_id", "starts_at", "ends_at", minutes.alias("duration_minutes"),
+                        X.add_minutes("starts_at", minutes).alias("planned_end"))
+
+
+TRIP_DURATIONS_SQL = """
+SELECT route_id, starts_at, ends_at,
+       CAST(trunc((epoch_us(ends_at) - epoch_us(starts_at)) / 60000000.0) AS BIGINT) AS duration_minutes,
+       starts_at + to_minutes(CAST(trunc((epoch_us(ends_at) - epoch_us(starts_at)) / 60000000.0) AS BIGINT))
+         AS planned_end
+FROM route"""

@@ -136,14 +136,15 @@ _PART = 10 ** 9
 
 def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_calendario: DataFrame,
                  dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame,
-                 stored: DataFrame | None = None) -> FactLoad:
+                 stored: DataFrame | None = None, candidates: DataFrame | None = None) -> FactLoad:
     """Revenue rows keyed by (payment day, passenger, payment time).
 
     Per key the candidate with the lowest route id, then lowest event key, wins; the others
-    are skipped. On a refresh only keys new to ``stored`` are added.
+    are skipped. On a refresh only keys new to ``stored`` are added. ``candidates`` may be
+    given when they were already computed (written once for several uses).
     """
-    cand = revenue_candidates(ticket, route, address, dim_calendario, dim_passageiro,
-                              dim_localidade, dim_evento)
+    cand = candidates if candidates is not None else revenue_candidates(
+        ticket, route, address, dim_calendario, dim_passageiro, dim_localidade, dim_evento)
     good = cand.where("valid")
     if stored is not None:
         good = anti_join_existing(good, stored, REVENUE_KEY)

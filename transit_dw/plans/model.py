@@ -16,16 +16,20 @@ from transit_dw.plans import dimensions as D
 from transit_dw.plans import facts as FX
 from transit_dw.session import materialize
 from transit_dw.sources.operational import Sources
-from transit_dw.tables import WAREHOUSE, WAREHOUSE_ORDER
+from transit_dw.tables import DIMENSIONS, FACTS, WAREHOUSE, WAREHOUSE_ORDER
 
 
 class WarehouseModel:
     def __init__(self, sources: Sources, stored: dict[str, DataFrame] | None = None,
                  stored_placeholders: DataFrame | None = None,
-                 persist: Callable[[str, DataFrame], DataFrame] | None = None):
+                 persist: Callable[[str, DataFrame], DataFrame] | None = None,
+                 keep_candidates: bool = False):
         """``persist(name, df)`` writes a computed table and returns it read back; by default
-        tables are checkpointed to the shared working folder."""
+        tables are checkpointed to the shared working folder. With ``keep_candidates`` the
+        revenue candidates are written once, so the fact and its quarantine read them
+        instead of joining the ticket table twice."""
         self.sources = sources
+        self.keep_candidates = keep_candidates
         self._persist = persist or (lambda name, df: materialize(df))
         self.spark = sources.spark
         self.stored = stored or {}
@@ -70,6 +74,15 @@ class WarehouseModel:
     def all_tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in WAREHOUSE_ORDER}
 
+    def compute_all(self) -> dict[str, DataFrame]:
+        """Loads every table: the placeholders and dimensions together, then both facts."""
+        from transit_dw.session import run_concurrently
+
+        self.placeholders()
+        run_concurrently({n: (lambda n=n: self.added(n)) for n in DIMENSIONS})
+        run_concurrently({n: (lambda n=n: self.added(n)) for n in FACTS})
+        return self.all_tables()
+
     # -------------------------------------------------------------- loads
     def _set(self, name: str, load, keep=True) -> None:
         added = load.added
@@ -110,9 +123,15 @@ class WarehouseModel:
 
     def revenue_load(self) -> FX.FactLoad:
         s = self.sources
+        candidates = None
+        if self.keep_candidates:
+            candidates = materialize(FX.revenue_candidates(
+                s.ticket, s.route, s.address, self.table("dim_calendario"), self.table("dim_passageiro"),
+                self.table("dim_localidade"), self.table("dim_evento")))
         return FX.fact_revenue(s.ticket, s.route, s.address, self.table("dim_calendario"),
                                self.table("dim_passageiro"), self.table("dim_localidade"),
-                               self.table("dim_evento"), self.stored.get("fato_receita"))
+                               self.table("dim_evento"), self.stored.get("fato_receita"),
+                               candidates=candidates)
 
     def revenue_inputs(self) -> dict[str, DataFrame]:
         s = self.sources

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from transit_dw.operators.quality import ConstraintViolation, constraint_summary
 from transit_dw.plans.model import WarehouseModel
+from transit_dw.session import run_concurrently
 from transit_dw.sources.csv_io import read_csv, write_csv
 from transit_dw.sources.operational import Sources
 from transit_dw.tables import WAREHOUSE, WAREHOUSE_ORDER
@@ -78,6 +79,11 @@ class WarehouseStore:
         schema = PLACEHOLDER_SCHEMA if name == PLACEHOLDERS else WAREHOUSE[name].schema
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def table_names(self) -> list[str]:
+        """Names of the published tables, sorted (empty before the first publish)."""
+        current = self.current()
+        return [] if current is None else sorted(n for n in current[1] if n in WAREHOUSE)
+
     def tables(self) -> dict[str, DataFrame]:
         current = self.current()
         if current is None:
@@ -99,26 +105,33 @@ def _writer(spark: SparkSession, folder: str, written: dict[str, str]):
     return persist
 
 
-def warehouse_constraints(tables: dict[str, DataFrame]) -> DataFrame:
+def warehouse_constraints(tables: dict[str, DataFrame], targets=None) -> DataFrame:
     """Every declared warehouse constraint with its violations, zero included."""
     return constraint_summary(tables, {n: WAREHOUSE[n] for n in tables},
-                              limits=lambda d: [c for c, _ in d.text_limits], include_zero=True)
-
-
-def _validate(tables: dict[str, DataFrame], strict: bool) -> DataFrame:
-    summary = warehouse_constraints(tables).cache()
-    broken = summary.where(F.col("violations") > 0)
-    if strict and not broken.isEmpty():
-        found = [f"{r.table_name} {r.constraint}: {r.violations}" for r in broken.collect()]
+                              limits=lambda d: [c for c, _ in d.text_limits], include_zero=True,
+                              targets=targets)
+
+
+def _validate(tables: dict[str, DataFrame], strict: bool) -> list:
+    """Checks every table (tables checked concurrently); raises in strict mode on a violation."""
+    spark = next(iter(tables.values())).sparkSession
+    results = run_concurrently({n: (lambda n=n: warehouse_constraints(tables, targets=[n]).collect())
+                                for n in tables})
+    rows = [r for n in tables for r in results[n]]
+    broken = [r for r in rows if r.violations > 0]
+    if strict and broken:
+        found = [f"{r.table_name} {r.constraint}: {r.violations}" for r in broken]
         raise ConstraintViolation("warehouse not published; violations: " + "; ".join(found))
-    return summary
+    return spark.createDataFrame(rows, "table_name string, constraint string, violations long")
 
 
 def _write_quarantine(model: WarehouseModel, folder: str) -> None:
+    writes = {}
     for name in WAREHOUSE_ORDER:
         q = model.quarantine(name)
         if q is not None:
-            q.write.mode("errorifexists").parquet(f"{folder}/{name}")
+            writes[name] = (lambda q=q, name=name: q.write.mode("errorifexists").parquet(f"{folder}/{name}"))
+    run_concurrently(writes)
 
 
 def build_warehouse(sources: Sources, root: str, strict: bool = False,
@@ -132,10 +145,9 @@ def build_warehouse(sources: Sources, root: str, strict: bool = False,
     store = WarehouseStore(spark, root)
     run = _run_id()
     written: dict[str, str] = {}
-    model = WarehouseModel(sources, persist=_writer(spark, f"{store.root}/builds/{run}", written))
-    model.placeholders()
-    for name in WAREHOUSE_ORDER:       # dim_evento among the dimensions, then both facts
-        model.added(name)
+    model = WarehouseModel(sources, persist=_writer(spark, f"{store.root}/builds/{run}", written),
+                           keep_candidates=True)
+    model.compute_all()                # placeholders and dimensions (events among them), then facts
     _write_quarantine(model, f"{store.root}/quarantine/{run}")
     tables = {n: model.table(n) for n in WAREHOUSE_ORDER}
     _validate(tables, strict)
@@ -163,36 +175,33 @@ def refresh_warehouse(sources: Sources, root: str, strict: bool = False) -> Data
     run = _run_id()
     written: dict[str, str] = {}
     model = WarehouseModel(sources, stored=stored, stored_placeholders=placeholders,
-                           persist=_writer(spark, f"{store.root}/deltas/{run}", written))
-    for name in WAREHOUSE_ORDER:
-        model.added(name)
+                           persist=_writer(spark, f"{store.root}/deltas/{run}", written), keep_candidates=True)
+    model.compute_all()
     _write_quarantine(model, f"{store.root}/quarantine/{run}")
     tables = {n: model.table(n) for n in WAREHOUSE_ORDER}
     _validate(tables, strict)
     new_paths = {n: paths[n] + ([written[n]] if n in written else []) for n in WAREHOUSE_ORDER}
     new_paths[PLACEHOLDERS] = paths[PLACEHOLDERS]
     store.publish(new_paths)
-    added = {n: model.added(n) for n in WAREHOUSE_ORDER}
-    parts = [tables[n].agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(n).alias("table_name"), "row_count",
-                     F.lit(added[n].count()).cast("long").alias("rows_added"))
-             for n in WAREHOUSE_ORDER]
-    return reduce(DataFrame.unionByName, parts)
+    counts = run_concurrently({n: (lambda n=n: (tables[n].count(), model.added(n).count()))
+                               for n in WAREHOUSE_ORDER})
+    return spark.createDataFrame([(n, *counts[n]) for n in WAREHOUSE_ORDER],
+                                 "table_name string, row_count long, rows_added long")
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-             .select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per table with its row count (one count per table, run together)."""
+    spark = next(iter(tables.values())).sparkSession
+    counts = run_concurrently({n: df.count for n, df in tables.items()})
+    return spark.createDataFrame([(n, counts[n]) for n in tables], "table_name string, row_count long")
 
 
 def export_csv(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     """Writes each table to ``<folder>/<table>`` as headed CSV, replacing an older export."""
-    out = {}
-    for name, df in tables.items():
-        path = f"{folder}/{name}"
-        write_csv(df.select(*WAREHOUSE[name].column_names), path)
-        out[name] = path
+    out = {name: f"{folder}/{name}" for name in tables}
+    run_concurrently({name: (lambda name=name: write_csv(tables[name].select(*WAREHOUSE[name].column_names),
+                                                         out[name]))
+                      for name in tables})
     return out
 
 
@@ -214,9 +223,12 @@ def export_round_trip(spark: SparkSession, tables: dict[str, DataFrame], folder:
     Each table gives two scalars (rows read back, equal or not); only those reach the driver.
     """
     paths = export_csv(tables, folder)
-    rows = []
-    for name, df in tables.items():
+
+    def check(name: str):
         back = read_csv(spark, paths[name], WAREHOUSE[name].schema)
-        equal = same_multiset(df.select(*WAREHOUSE[name].column_names), back).first()["equal"]
-        rows.append((name, back.count(), bool(equal)))
-    return spark.createDataFrame(rows, "table_name string, row_count long, round_trip_equal boolean")
+        equal = same_multiset(tables[name].select(*WAREHOUSE[name].column_names), back).first()["equal"]
+        return name, back.count(), bool(equal)
+
+    results = run_concurrently({n: (lambda n=n: check(n)) for n in tables})
+    return spark.createDataFrame([results[n] for n in tables],
+                                 "table_name string, row_count long, round_trip_equal boolean")

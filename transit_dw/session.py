@@ -48,3 +48,18 @@ def configure_for_scale(spark: SparkSession) -> None:
         "spark.sql.adaptive.localShuffleReader.enabled": "true",
     }.items():
         spark.conf.set(key, value)
+
+
+def run_concurrently(tasks: dict, workers: int = 8) -> dict:
+    """Runs independent Spark actions from a thread pool and returns their results by name.
+
+    Small jobs each pay a fixed scheduling cost; submitted together they overlap on the
+    cluster instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
