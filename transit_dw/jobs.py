@@ -13,11 +13,17 @@ from transit_dw.plans import facts as FX
 from transit_dw.plans.model import WarehouseModel
 from transit_dw.session import configure_for_scale
 from transit_dw.sources.operational import Sources
+from transit_dw.tables import DIMENSIONS
 
 
-def _model(spark: SparkSession, source_dir: str) -> WarehouseModel:
+REVENUE_DIMENSIONS = ("dim_calendario", "dim_passageiro", "dim_localidade", "dim_evento")
+EXPENSE_DIMENSIONS = ("dim_calendario", "dim_funcionario", "dim_veiculo")
+
+
+def _model(spark: SparkSession, source_dir: str, *prepare: str) -> WarehouseModel:
+    """The warehouse model over ``source_dir``, with the named dimensions computed together."""
     configure_for_scale(spark)
-    return WarehouseModel(Sources(spark, source_dir))
+    return WarehouseModel(Sources(spark, source_dir)).prepare(*prepare)
 
 
 # ---------------------------------------------------------------- dimensions
@@ -61,17 +67,17 @@ def dim_event(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue fact: each ticket's fare, places, payment day and time, and trip-day event."""
-    return _model(spark, source_dir).table("fato_receita")
+    return _model(spark, source_dir, *REVENUE_DIMENSIONS).table("fato_receita")
 
 
 def fact_expense(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expense fact: maintenance and payroll expenses, maintenance winning a key clash."""
-    return _model(spark, source_dir).table("fato_despesa")
+    return _model(spark, source_dir, *EXPENSE_DIMENSIONS).table("fato_despesa")
 
 
 def fact_expense_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintenance expenses: one row per vehicle per service day."""
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *EXPENSE_DIMENSIONS)
     emp, _ = m.placeholder_values()
     s = m.sources
     return FX.fact_expense_maintenance(s.maintenance, m.table("dim_veiculo"), m.table("dim_calendario"), emp)
@@ -79,7 +85,7 @@ def fact_expense_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_expense_payroll(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payroll expenses: one row per employee per pay day."""
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *EXPENSE_DIMENSIONS)
     _, veh = m.placeholder_values()
     s = m.sources
     return FX.fact_expense_payroll(s.payroll, m.table("dim_funcionario"), m.table("dim_calendario"), veh)
@@ -92,7 +98,7 @@ def expense_placeholders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def expense_skipped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintenance and payroll rows the expense fact drops, with the reason."""
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *EXPENSE_DIMENSIONS)
     emp, veh = m.placeholder_values()
     s = m.sources
     return FX.expense_skipped_rows(s.maintenance, s.payroll, m.table("dim_veiculo"),
@@ -101,7 +107,7 @@ def expense_skipped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_skipped_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket rows the revenue fact does not store, with the reason."""
-    return FX.revenue_skipped_tickets(**_model(spark, source_dir).revenue_inputs())
+    return FX.revenue_skipped_tickets(**_model(spark, source_dir, *REVENUE_DIMENSIONS).revenue_inputs())
 
 
 # ---------------------------------------------------------------- event pages and records
@@ -236,11 +242,13 @@ def validate_operational_tables(spark: SparkSession, source_dir: str, strict: bo
     from transit_dw.plans import operational as OP
     from transit_dw.session import materialize, work_path
 
+    from transit_dw.session import run_concurrently
+
     tables = _ops_tables(spark, source_dir)
     summary = materialize(OP.validate_operational_tables(tables))
     out = work_path(spark, "quarantine")
-    for name, rows in OP.quarantine_rows(tables).items():
-        rows.write.mode("overwrite").parquet(f"{out}/{name}")
+    run_concurrently({name: (lambda name=name, rows=rows: rows.write.mode("overwrite").parquet(f"{out}/{name}"))
+                      for name, rows in OP.quarantine_rows(tables).items()})
     if strict and not summary.isEmpty():
         raise ConstraintViolation(f"operational tables break constraints; rows quarantined under {out}")
     return summary
@@ -372,7 +380,7 @@ def revenue_by_month_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket revenue and count per payment month and destination state."""
     from transit_dw.plans import reports as R
 
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     return R.revenue_by_month_state(m.table("fato_receita"), m.table("dim_calendario"), m.table("dim_localidade"))
 
 
@@ -380,7 +388,7 @@ def event_revenue_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per destination city with and without an event on the trip day."""
     from transit_dw.plans import reports as R
 
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     return R.event_revenue_uplift(m.table("fato_receita"), m.table("dim_localidade"))
 
 
@@ -388,7 +396,7 @@ def event_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue attached to events per category and state."""
     from transit_dw.plans import reports as R
 
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     return R.event_category_revenue(m.table("fato_receita"), m.table("dim_evento"))
 
 
@@ -396,7 +404,7 @@ def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and tickets per weekday of payment."""
     from transit_dw.plans import reports as R
 
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     return R.weekday_revenue(m.table("fato_receita"), m.table("dim_calendario"))
 
 
@@ -404,7 +412,7 @@ def top_destinations_by_revenue(spark: SparkSession, source_dir: str) -> DataFra
     """The 20 destinations with most ticket revenue."""
     from transit_dw.plans import reports as R
 
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     return R.top_destinations_by_revenue(m.table("fato_receita"), m.table("dim_localidade"))
 
 
@@ -412,7 +420,7 @@ def expense_by_month_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored expenses per month and type."""
     from transit_dw.plans import reports as R
 
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *EXPENSE_DIMENSIONS)
     return R.expense_by_month_type(m.table("fato_despesa"), m.table("dim_calendario"))
 
 
@@ -420,7 +428,7 @@ def monthly_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, expense and margin per month."""
     from transit_dw.plans import reports as R
 
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *REVENUE_DIMENSIONS, *EXPENSE_DIMENSIONS[1:])
     return R.monthly_margin(m.table("fato_receita"), m.table("fato_despesa"), m.table("dim_calendario"))
 
 
@@ -447,7 +455,7 @@ def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared constraints of the built warehouse, zero violations included."""
     from transit_dw.plans import warehouse as WH
 
-    return WH.warehouse_constraints(_model(spark, source_dir).all_tables())
+    return WH.check_warehouse(_model(spark, source_dir, *DIMENSIONS).compute_all())
 
 
 def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -455,7 +463,7 @@ def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     from transit_dw.plans import warehouse as WH
 
     root = warehouse_root(spark)
-    tables = _model(spark, source_dir).all_tables()
+    tables = _model(spark, source_dir, *DIMENSIONS).all_tables()
     return WH.export_round_trip(spark, tables, f"{root}/export")
 
 
@@ -494,7 +502,7 @@ def stream_revenue_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revenue fact maintained from the ticket stream by upsert on its key."""
     from transit_dw.streaming import jobs as SJ
 
-    m = _model(spark, source_dir)
+    m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     paths = _stream_paths(spark, "revenue_fact")
     tickets = SJ.read_stream(spark, source_dir, "ticket", file_filter="ticket.parquet")
     inputs = m.revenue_inputs()

@@ -74,6 +74,13 @@ class WarehouseModel:
     def all_tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in WAREHOUSE_ORDER}
 
+    def prepare(self, *names: str) -> "WarehouseModel":
+        """Computes the named tables (dimensions) concurrently ahead of their first use."""
+        from transit_dw.session import run_concurrently
+
+        run_concurrently({n: (lambda n=n: self.added(n)) for n in names if n not in self._added})
+        return self
+
     def compute_all(self) -> dict[str, DataFrame]:
         """Loads every table: the placeholders and dimensions together, then both facts."""
         from transit_dw.session import run_concurrently

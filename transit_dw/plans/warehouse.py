@@ -112,17 +112,24 @@ def warehouse_constraints(tables: dict[str, DataFrame], targets=None) -> DataFra
                               targets=targets)
 
 
-def _validate(tables: dict[str, DataFrame], strict: bool) -> list:
-    """Checks every table (tables checked concurrently); raises in strict mode on a violation."""
+def check_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations per (table, constraint), zero included; the tables are checked concurrently
+    and only the summary rows (one per constraint) come back."""
     spark = next(iter(tables.values())).sparkSession
     results = run_concurrently({n: (lambda n=n: warehouse_constraints(tables, targets=[n]).collect())
                                 for n in tables})
-    rows = [r for n in tables for r in results[n]]
-    broken = [r for r in rows if r.violations > 0]
+    rows = [tuple(r) for n in tables for r in results[n]]
+    return spark.createDataFrame(rows, "table_name string, constraint string, violations long")
+
+
+def _validate(tables: dict[str, DataFrame], strict: bool) -> DataFrame:
+    """Checks every table; raises in strict mode when any constraint is broken."""
+    summary = check_warehouse(tables)
+    broken = [r for r in summary.collect() if r.violations > 0]
     if strict and broken:
         found = [f"{r.table_name} {r.constraint}: {r.violations}" for r in broken]
         raise ConstraintViolation("warehouse not published; violations: " + "; ".join(found))
-    return spark.createDataFrame(rows, "table_name string, constraint string, violations long")
+    return summary
 
 
 def _write_quarantine(model: WarehouseModel, folder: str) -> None:
