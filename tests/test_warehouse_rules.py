@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tiny import tiny_sources
 from transit_dw.plans import dimensions as D

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count hinted for broadcast. Above it the join stays a shuffle join, which
-# adaptive execution may still turn into a broadcast once it has measured the side.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest row count hinted for broadcast (rows here are under ~200 bytes, so at most ~200 MB).
+# Above it the join stays a shuffle join, which adaptive execution may still turn into a
+# broadcast once it has measured the side. ``transit_dw.broadcast.maxRows`` overrides it.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
                        bounded_by: DataFrame | None = None) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
@@ -19,6 +20,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     many rows as ``df`` (the table ``df`` was projected or de-duplicated from), counted
     instead of ``df``.
     """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get("transit_dw.broadcast.maxRows", str(BROADCAST_MAX_ROWS)))
     rows = (bounded_by if bounded_by is not None else df).count()
     return F.broadcast(df) if rows <= max_rows else df
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transit_dw.functions import expressions as X
-from transit_dw.operators.joins import broadcast_if_small
+from transit_dw.operators.joins import broadcast_if_small, expand_multiplicity
 from transit_dw.operators.loading import anti_join_existing, first_per_key
 from transit_dw.tables import (CASH_PAYMENT_ID, DEFAULT_VEHICLE_ID, EXPENSE_MAINTENANCE,
                                EXPENSE_PAYROLL, EXPENSE_TIME, PAYROLL_DESCRIPTION, WAREHOUSE)
@@ -161,8 +161,6 @@ def revenue_skipped_tickets(ticket: DataFrame, route: DataFrame, address: DataFr
     Reasons: null_paid_at, unknown_route, unknown_destination, quarantined, key_clash. Each
     input row either is the stored winner of its key or appears here exactly once.
     """
-    from transit_dw.operators.joins import expand_multiplicity
-
     counted = ticket.groupBy("paid_at", "passenger_id", "route_id").agg(F.count(F.lit(1)).alias("n"))
     dest = broadcast_if_small(address.select(F.col("address_id").alias("destination_id"),
                                              F.lit(True).alias("dest_known")))
@@ -285,8 +283,6 @@ def expense_skipped_rows(maintenance, payroll, dim_veiculo, dim_funcionario, dim
     Reasons: null_date, unknown_vehicle, unknown_employee, key_clash (another row of the same
     load won the key, repeats included) and clash_with_maintenance.
     """
-    from transit_dw.operators.joins import expand_multiplicity
-
     m_cand = maintenance_candidates(maintenance, dim_veiculo, dim_calendario, employee_placeholder)
     p_cand = payroll_candidates(payroll, dim_funcionario, dim_calendario, vehicle_placeholder)
     m_win = first_per_key(m_cand, EXPENSE_KEY, ["source_id"])
@@ -307,7 +303,6 @@ def expense_skipped_rows(maintenance, payroll, dim_veiculo, dim_funcionario, dim
         won_n = F.coalesce(F.col("_won"), F.lit(0))
         reason = (F.when(F.col(date_col).isNull(), F.lit("null_date"))
                   .when(F.col("_known").isNull(), F.lit(unknown))
-                  .when(won_n == 0, F.lit("key_clash"))
                   .otherwise(F.lit("key_clash")))
         # The winning copy of a payroll row whose key maintenance holds is lost to that clash.
         clash_rows = status.where(F.col("_clash") & (won_n == 1)).select(

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

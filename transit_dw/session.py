@@ -46,6 +46,8 @@ def configure_for_scale(spark: SparkSession) -> None:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.localShuffleReader.enabled": "true",
+        # Calendar pages are large rows; keep Arrow batches to the card reader small.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     }.items():
         spark.conf.set(key, value)
 

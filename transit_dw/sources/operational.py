@@ -35,6 +35,11 @@ def read_table(spark: SparkSession, path: str, definition: TableDef,
     return typed
 
 
+# A table read in fewer partitions than this (one or two large files) is spread over this
+# many at most: enough to use a node's cores, never thousands of tiny tasks on a wide cluster.
+MAX_SPREAD_PARTITIONS = 64
+
+
 class Sources:
     """Lazy, typed access to the source tables of one folder.
 
@@ -48,8 +53,9 @@ class Sources:
         self.folder = folder.rstrip("/")
         self._cache: dict[str, DataFrame] = dict(overrides or {})
         configured = spark.conf.get("transit_dw.sources.minPartitions", None)
+        default = min(spark.sparkContext.defaultParallelism, MAX_SPREAD_PARTITIONS)
         self.min_partitions = (min_partitions if min_partitions is not None
-                               else int(configured) if configured else spark.sparkContext.defaultParallelism)
+                               else int(configured) if configured else default)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
