@@ -55,8 +55,8 @@ def enriched_routes(route: DataFrame, address: DataFrame, dim_localidade: DataFr
     """
     dest = broadcast_if_small(address.select(F.col("address_id").alias("destination_id"),
                                              "city", "state"))
-    locations = dim_localidade.select("id_localidade")
-    events = events_per_place_day(dim_evento)
+    locations = broadcast_if_small(dim_localidade.select("id_localidade"), bounded_by=dim_localidade)
+    events = broadcast_if_small(events_per_place_day(dim_evento), bounded_by=dim_evento)
     routes = (route.select("route_id", "origin_id", "destination_id", "fare",
                            X.timestamp_to_date("starts_at").alias("trip_date"))
               .join(dest, "destination_id"))
@@ -73,36 +73,41 @@ def enriched_routes(route: DataFrame, address: DataFrame, dim_localidade: DataFr
 
 
 def revenue_candidates(ticket: DataFrame, route: DataFrame, address: DataFrame,
-                       dim_calendario: DataFrame, dim_passageiro: DataFrame,
+                       dim_calendario: DataFrame, dim_passageiro: DataFrame | None,
                        dim_localidade: DataFrame, dim_evento: DataFrame,
                        count_copies: bool = False) -> DataFrame:
     """Every ticket with a payment time, a route and a known destination, as fact columns.
 
-    Adds ``route_id``, ``paid_at`` and ``valid`` (passenger, origin and destination in their
-    dimensions and a fare present). With ``count_copies`` identical ticket rows are first
-    reduced to one row carrying their number in ``copies``.
+    Adds ``route_id``, ``paid_at``, ``route_ok`` (origin and destination in the location
+    dimension and a fare present) and ``valid`` (``route_ok`` and the passenger in its
+    dimension). Without ``dim_passageiro`` the passenger is not checked here and ``valid``
+    equals ``route_ok``. With ``count_copies`` identical ticket rows are first reduced to one
+    row carrying their number in ``copies``.
     """
     tickets = ticket.where(F.col("paid_at").isNotNull())
     if count_copies:
         tickets = (tickets.groupBy("paid_at", "passenger_id", "route_id")
                    .agg(F.count(F.lit(1)).alias("copies")))
     routes = enriched_routes(route, address, dim_localidade, dim_evento)
-    passengers = dim_passageiro.select(F.col("id_passageiro").alias("passenger_id"),
-                                       F.lit(True).alias("passenger_ok"))
     joined = (tickets.join(routes, "route_id")
-              .join(passengers, "passenger_id", "left")
               .withColumn("pay_date", X.timestamp_to_date("paid_at")))
+    route_ok = F.col("origin_ok") & F.col("destination_ok") & F.col("fare").isNotNull()
+    if dim_passageiro is not None:
+        passengers = dim_passageiro.select(F.col("id_passageiro").alias("passenger_id"),
+                                           F.lit(True).alias("passenger_ok"))
+        joined = joined.join(passengers, "passenger_id", "left")
+        valid = route_ok & F.coalesce("passenger_ok", F.lit(False))
+    else:
+        valid = route_ok
     cal = calendar_keys(dim_calendario)
     joined = joined.join(cal, joined.pay_date == cal.data_completa)
-    valid = (F.coalesce("passenger_ok", F.lit(False)) & F.col("origin_ok") & F.col("destination_ok")
-             & F.col("fare").isNotNull())
     extra = [F.col("copies")] if count_copies else []
     return joined.select(
         F.col("id_calendario"), F.lit(CASH_PAYMENT_ID).cast("long").alias("id_forma_pagamento"),
         F.col("passenger_id").alias("id_passageiro"), F.col("origin_id").alias("id_origem"),
         F.col("destination_id").alias("id_destino"), F.col("fare").alias("valor_receita"),
         X.time_of_day("paid_at").alias("hora_compra"), F.col("id_evento"),
-        F.col("route_id"), F.col("paid_at"), valid.alias("valid"), *extra)
+        F.col("route_id"), F.col("paid_at"), route_ok.alias("route_ok"), valid.alias("valid"), *extra)
 
 
 def revenue_winners(candidates: DataFrame) -> DataFrame:
@@ -141,16 +146,35 @@ def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_ca
 
     Per key the candidate with the lowest route id, then lowest event key, wins; the others
     are skipped. On a refresh only keys new to ``stored`` are added. ``candidates`` may be
-    given when they were already computed (written once for several uses).
+    given when they were already computed with the passenger check (written once for
+    several uses).
+
+    The passenger is part of the key, so whether it is in its dimension is a property of the
+    key: the winner is chosen among candidates whose route checks pass, and the passenger
+    check is applied to the winners. That join comes last, on one row per key, where
+    adaptive execution may split a passenger holding a large share of the tickets, instead
+    of partitioning every ticket by passenger before the key aggregation.
     """
-    cand = candidates if candidates is not None else revenue_candidates(
-        ticket, route, address, dim_calendario, dim_passageiro, dim_localidade, dim_evento)
-    good = cand.where("valid")
-    if stored is not None:
-        good = anti_join_existing(good, stored, REVENUE_KEY)
+    if candidates is not None:
+        good = candidates.where("valid")
+        checked = True
+    else:
+        good = revenue_candidates(ticket, route, address, dim_calendario, None, dim_localidade,
+                                  dim_evento).where("route_ok")
+        checked = False
     winners = revenue_winners(good)
-    quarantine = cand.where(~F.col("valid"))
-    return FactLoad(winners.select(*REVENUE_COLUMNS), quarantine, cand)
+    if not checked:
+        passengers = broadcast_if_small(dim_passageiro.select(F.col("id_passageiro")), bounded_by=dim_passageiro)
+        winners = winners.join(passengers, "id_passageiro", "left_semi")
+    if stored is not None:
+        winners = anti_join_existing(winners, stored, REVENUE_KEY)
+
+    def quarantine() -> DataFrame:
+        cand = candidates if candidates is not None else revenue_candidates(
+            ticket, route, address, dim_calendario, dim_passageiro, dim_localidade, dim_evento)
+        return cand.where(~F.col("valid"))
+
+    return FactLoad(winners.select(*REVENUE_COLUMNS), quarantine(), candidates)
 
 
 def revenue_skipped_tickets(ticket: DataFrame, route: DataFrame, address: DataFrame,
