@@ -26,7 +26,7 @@ def test_build_twice_gives_the_same_published_tables(spark, scratch):
     a, b = WH.WarehouseStore(spark, f"{scratch}/a"), WH.WarehouseStore(spark, f"{scratch}/b")
     assert snapshot(a) == snapshot(b)
     assert {n: len(rows) for n, rows in snapshot(a).items()} == counts
-    exported = spark.read.option("header", True).csv(f"{scratch}/a/export/fato_receita")
+    exported = spark.read.option("header", True).csv(f"{scratch}/a/exports/*/fato_receita")
     assert exported.columns == list(WAREHOUSE["fato_receita"].column_names)
 
 

@@ -146,7 +146,7 @@ def pages_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
     events = materialize(EV.clean_events(EV.card_events(classified)))
     out = work_path(spark, "pages_to_events")
     write_events_csv(events, f"{out}/events_csv")
-    EV.card_errors(classified).write.mode("overwrite").parquet(f"{out}/error_cards")
+    EV.card_errors(classified).write.parquet(f"{out}/error_cards")
     return events
 
 
@@ -176,7 +176,7 @@ def scrape_events_to_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     events = EV.card_events(classified)
     out = work_path(spark, "scrape_events")
     write_events_csv(events, f"{out}/events_csv")
-    EV.card_errors(classified).write.mode("overwrite").parquet(f"{out}/error_cards")
+    EV.card_errors(classified).write.parquet(f"{out}/error_cards")
     return EV.rows_per_page(pages, events)
 
 
@@ -247,7 +247,7 @@ def validate_operational_tables(spark: SparkSession, source_dir: str, strict: bo
     tables = _ops_tables(spark, source_dir)
     summary = materialize(OP.validate_operational_tables(tables))
     out = work_path(spark, "quarantine")
-    run_concurrently({name: (lambda name=name, rows=rows: rows.write.mode("overwrite").parquet(f"{out}/{name}"))
+    run_concurrently({name: (lambda name=name, rows=rows: rows.write.parquet(f"{out}/{name}"))
                       for name, rows in OP.quarantine_rows(tables).items()})
     if strict and not summary.isEmpty():
         raise ConstraintViolation(f"operational tables break constraints; rows quarantined under {out}")
@@ -464,7 +464,7 @@ def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
     root = warehouse_root(spark)
     tables = _model(spark, source_dir, *DIMENSIONS).all_tables()
-    return WH.export_round_trip(spark, tables, f"{root}/export")
+    return WH.export_round_trip(spark, tables, WH.new_export_folder(root))
 
 
 # ---------------------------------------------------------------- streams

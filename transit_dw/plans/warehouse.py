@@ -6,6 +6,7 @@ Storage layout under a warehouse root folder (on shared storage):
 - ``deltas/<id>/<table>``   rows a refresh adds, appended as a new folder
 - ``quarantine/<id>/<table>`` rejected source rows of that run, with the reason
 - ``manifest/v<version>``   one single-file Parquet listing, per table, the folders that make it
+- ``exports/<id>/<table>``  headed CSV of each table; the newest run folder is the current export
 
 A run writes only new folders, validates the resulting tables, and then publishes by writing
 the next manifest version as one file, so a reader sees the previous warehouse or the new one,
@@ -159,7 +160,7 @@ def build_warehouse(sources: Sources, root: str, strict: bool = False,
     _validate(tables, strict)
     store.publish({n: [written[n]] for n in [*WAREHOUSE_ORDER, PLACEHOLDERS]})
     if export:
-        export_csv(tables, f"{store.root}/export")
+        export_csv(tables, f"{store.root}/exports/{run}")
     return row_counts(tables)
 
 
@@ -202,8 +203,14 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame([(n, counts[n]) for n in tables], "table_name string, row_count long")
 
 
+def new_export_folder(root: str) -> str:
+    """A new export folder under ``root``; run ids sort by time, so the newest is current and
+    older exports are superseded without being deleted."""
+    return f"{root.rstrip('/')}/exports/{_run_id()}"
+
+
 def export_csv(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Writes each table to ``<folder>/<table>`` as headed CSV, replacing an older export."""
+    """Writes each table to ``<folder>/<table>`` (a new folder) as headed CSV."""
     out = {name: f"{folder}/{name}" for name in tables}
     run_concurrently({name: (lambda name=name: write_csv(tables[name].select(*WAREHOUSE[name].column_names),
                                                          out[name]))

@@ -22,8 +22,8 @@ WRITE_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
-    """Writes ``df`` as headed CSV into the folder ``path`` (one file only when asked)."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+    """Writes ``df`` as headed CSV into the new folder ``path`` (one file only when asked)."""
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from transit_dw.operators.loading import first_per_key
 from transit_dw.plans import events as EV
 from transit_dw.plans import facts as FX
-from transit_dw.streaming.upsert import upsert_partitions
+from transit_dw.streaming.upsert import read_table, upsert_partitions
 from transit_dw.tables import SOURCES
 
 
@@ -35,10 +35,6 @@ class StreamPaths:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/staging"
-
     def side(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -85,15 +81,21 @@ def ticket_dedup_query(tickets: DataFrame, paths: StreamPaths, buckets: int = 64
         return kept.unionByName(batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, batch_id, paths.table, paths.staging, "bucket", merge)
+        upsert_partitions(batch, batch_id, paths.table, "bucket", merge)
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", paths.checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _current(spark: SparkSession, paths: StreamPaths, schema: str) -> DataFrame:
+    table = read_table(spark, paths.table)
+    return table if table is not None else spark.createDataFrame([], schema)
+
+
 def read_ticket_dedup(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table).select("passenger_id", "route_id", "paid_at")
+    return _current(spark, paths, "passenger_id long, route_id long, paid_at timestamp_ntz").select(
+        "passenger_id", "route_id", "paid_at")
 
 
 # ---------------------------------------------------------------- daily sales
@@ -117,7 +119,7 @@ def daily_sales_query(tickets: DataFrame, route: DataFrame, paths: StreamPaths,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn("month", F.date_format("sale_date", "yyyy-MM"))
-        upsert_partitions(out, batch_id, paths.table, paths.staging, "month", merge)
+        upsert_partitions(out, batch_id, paths.table, "month", merge)
 
     writer = (sales.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", paths.checkpoint))
@@ -125,7 +127,8 @@ def daily_sales_query(tickets: DataFrame, route: DataFrame, paths: StreamPaths,
 
 
 def read_daily_sales(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table).select("sale_date", F.col("tickets").cast("long"), "revenue")
+    return _current(spark, paths, "sale_date date, tickets long, revenue decimal(30,2)").select(
+        "sale_date", F.col("tickets").cast("long"), "revenue")
 
 
 # ---------------------------------------------------------------- revenue fact
@@ -155,14 +158,16 @@ def revenue_fact_query(tickets: DataFrame, route: DataFrame, address: DataFrame,
                                      dim_localidade, dim_evento)
         rows = (cand.where("valid").select(*FX.REVENUE_COLUMNS, "route_id")
                 .withColumn("_part", (F.col("id_calendario") / days_per_partition).cast("long")))
-        upsert_partitions(rows, batch_id, paths.table, paths.staging, "_part", merge)
+        upsert_partitions(rows, batch_id, paths.table, "_part", merge)
 
     writer = (tickets.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_revenue_fact(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table).select(*FX.REVENUE_COLUMNS)
+    from transit_dw.tables import WAREHOUSE
+
+    return _current(spark, paths, WAREHOUSE["fato_receita"].ddl).select(*FX.REVENUE_COLUMNS)
 
 
 # ---------------------------------------------------------------- calendar pages
