@@ -9,13 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transit_dw.operators.quality import ConstraintViolation
+from transit_dw.plans import columns as CO
+from transit_dw.plans import estimates as ES
+from transit_dw.plans import events as EV
 from transit_dw.plans import facts as FX
+from transit_dw.plans import imputation as IM
+from transit_dw.plans import network as NW
+from transit_dw.plans import operational as OP
+from transit_dw.plans import reports as R
+from transit_dw.plans import warehouse as WH
 from transit_dw.plans.model import WarehouseModel
-from transit_dw.session import configure_for_scale
+from transit_dw.plans.operational import CHECKED_TABLES
+from transit_dw.session import configure_for_scale, materialize, run_concurrently, work_path
+from transit_dw.sources.csv_io import write_events_csv
 from transit_dw.sources.operational import Sources
+from transit_dw.streaming import jobs as SJ
+from transit_dw.streaming.jobs import StreamPaths
 from transit_dw.tables import DIMENSIONS
 
-
 REVENUE_DIMENSIONS = ("dim_calendario", "dim_passageiro", "dim_localidade", "dim_evento")
 EXPENSE_DIMENSIONS = ("dim_calendario", "dim_funcionario", "dim_veiculo")
 
@@ -113,9 +125,7 @@ def revenue_skipped_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- event pages and records
 
 def _classified_cards(spark: SparkSession, source_dir: str):
-    from transit_dw.plans import events as EV
-    from transit_dw.session import materialize
-
+    """The page table and its cards, classified and written once for several uses."""
     configure_for_scale(spark)
     pages = Sources(spark, source_dir).event_page
     return pages, materialize(EV.classify_cards(EV.extract_event_cards(pages)))
@@ -123,25 +133,17 @@ def _classified_cards(spark: SparkSession, source_dir: str):
 
 def extract_event_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     """One record of raw text fields per event card on each fetched calendar page."""
-    from transit_dw.plans import events as EV
-
     return EV.extract_event_cards(Sources(spark, source_dir).event_page)
 
 
 def event_card_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event cards that cannot become event records, with the reason."""
-    from transit_dw.plans import events as EV
-
     _, classified = _classified_cards(spark, source_dir)
     return EV.card_errors(classified)
 
 
 def pages_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean events from raw pages; writes them as the events CSV and error cards aside."""
-    from transit_dw.plans import events as EV
-    from transit_dw.session import materialize, work_path
-    from transit_dw.sources.csv_io import write_events_csv
-
     _, classified = _classified_cards(spark, source_dir)
     events = materialize(EV.clean_events(EV.card_events(classified)))
     out = work_path(spark, "pages_to_events")
@@ -152,26 +154,18 @@ def pages_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def events_per_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cards and error cards per fetched page, zero for pages without cards."""
-    from transit_dw.plans import events as EV
-
     pages, classified = _classified_cards(spark, source_dir)
     return EV.events_per_page(pages, classified)
 
 
 def events_in_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events of valid cards inside their page's requested date window."""
-    from transit_dw.plans import events as EV
-
     pages, classified = _classified_cards(spark, source_dir)
     return EV.events_in_windows(pages, EV.card_events(classified))
 
 
 def scrape_events_to_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes every valid card as a raw events CSV (errors aside); rows written per page."""
-    from transit_dw.plans import events as EV
-    from transit_dw.session import work_path
-    from transit_dw.sources.csv_io import write_events_csv
-
     pages, classified = _classified_cards(spark, source_dir)
     events = EV.card_events(classified)
     out = work_path(spark, "scrape_events")
@@ -182,15 +176,11 @@ def scrape_events_to_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_event_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event records that appear more than once, with their number of copies."""
-    from transit_dw.plans import events as EV
-
     return EV.duplicate_event_records(Sources(spark, source_dir).tourism_event)
 
 
 def event_place_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event places matching no address exactly but one after folding case and accents."""
-    from transit_dw.plans import events as EV
-
     s = Sources(spark, source_dir)
     return EV.event_place_mismatches(s.tourism_event, s.address)
 
@@ -198,7 +188,6 @@ def event_place_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- operational checks and lookups
 
 def _ops_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    from transit_dw.plans.operational import CHECKED_TABLES
 
     configure_for_scale(spark)
     s = Sources(spark, source_dir)
@@ -207,29 +196,21 @@ def _ops_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing values per required column of the operational tables, zero included."""
-    from transit_dw.plans import operational as OP
-
     return OP.null_violations(_ops_tables(spark, source_dir))
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated primary and unique key values of the operational tables."""
-    from transit_dw.plans import operational as OP
-
     return OP.duplicate_keys(_ops_tables(spark, source_dir))
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orphan rows and values per declared foreign key."""
-    from transit_dw.plans import operational as OP
-
     return OP.orphan_references(_ops_tables(spark, source_dir))
 
 
 def type_limit_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text longer than its declared width and money overflowing its decimal type."""
-    from transit_dw.plans import operational as OP
-
     return OP.type_limit_violations(_ops_tables(spark, source_dir))
 
 
@@ -238,12 +219,6 @@ def validate_operational_tables(spark: SparkSession, source_dir: str, strict: bo
 
     With ``strict`` the job raises ``ConstraintViolation`` when any constraint is broken.
     """
-    from transit_dw.operators.quality import ConstraintViolation
-    from transit_dw.plans import operational as OP
-    from transit_dw.session import materialize, work_path
-
-    from transit_dw.session import run_concurrently
-
     tables = _ops_tables(spark, source_dir)
     summary = materialize(OP.validate_operational_tables(tables))
     out = work_path(spark, "quarantine")
@@ -256,60 +231,44 @@ def validate_operational_tables(spark: SparkSession, source_dir: str, strict: bo
 
 def next_free_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """The next free id of each operational table with a numeric key."""
-    from transit_dw.plans import operational as OP
-
     s = Sources(spark, source_dir)
     return OP.next_free_ids({t: s.get(t) for t in OP.NUMERIC_KEY_TABLES})
 
 
 def sample_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """A repeatable pseudo-random sample of 100 routes."""
-    from transit_dw.plans import operational as OP
-
     return OP.sample_routes(Sources(spark, source_dir).route)
 
 
 def route_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each route's destination city, state and trip date."""
-    from transit_dw.plans import operational as OP
-
     s = Sources(spark, source_dir)
     return OP.route_destinations(s.route, s.address)
 
 
 def event_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Routes flagged when their destination has an event on the trip day."""
-    from transit_dw.plans import operational as OP
-
     s = Sources(spark, source_dir)
     return OP.event_routes(s.route, s.address, s.tourism_event)
 
 
 def duplicate_cpf_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passengers sharing one tax id once punctuation is removed."""
-    from transit_dw.plans import operational as OP
-
     return OP.duplicate_cpf_passengers(Sources(spark, source_dir).passenger)
 
 
 def duplicate_plates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicles sharing one normalised plate."""
-    from transit_dw.plans import operational as OP
-
     return OP.duplicate_plates(Sources(spark, source_dir).vehicle)
 
 
 def ticket_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets repeating one passenger on one trip, and which row a load keeps."""
-    from transit_dw.plans import operational as OP
-
     return OP.ticket_key_conflicts(Sources(spark, source_dir).ticket)
 
 
 def driver_assignment_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips whose driver is not a registered driver."""
-    from transit_dw.plans import operational as OP
-
     s = Sources(spark, source_dir)
     return OP.driver_assignment_errors(s.route, s.driver, s.admin_staff, s.employee)
 
@@ -318,24 +277,18 @@ def driver_assignment_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vehicle_maintenance_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw maintenance spending per vehicle and year."""
-    from transit_dw.plans import reports as R
-
     s = Sources(spark, source_dir)
     return R.vehicle_maintenance_cost(s.maintenance, s.vehicle)
 
 
 def employee_pay_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly pay and tax per employee."""
-    from transit_dw.plans import reports as R
-
     s = Sources(spark, source_dir)
     return R.employee_pay_summary(s.payroll, s.employee)
 
 
 def route_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets, passengers and fare revenue per trip."""
-    from transit_dw.plans import reports as R
-
     configure_for_scale(spark)
     s = Sources(spark, source_dir)
     return R.route_occupancy(s.route, s.ticket)
@@ -343,8 +296,6 @@ def route_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def passenger_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 passengers with most trips, with their spending."""
-    from transit_dw.plans import reports as R
-
     configure_for_scale(spark)
     s = Sources(spark, source_dir)
     return R.passenger_trip_counts(s.ticket, s.route, s.passenger)
@@ -352,8 +303,6 @@ def passenger_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def advance_purchase_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long before departure tickets are paid, in buckets."""
-    from transit_dw.plans import reports as R
-
     configure_for_scale(spark)
     s = Sources(spark, source_dir)
     return R.advance_purchase_profile(s.ticket, s.route)
@@ -361,16 +310,12 @@ def advance_purchase_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def driver_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and driving hours per driver per month."""
-    from transit_dw.plans import reports as R
-
     s = Sources(spark, source_dir)
     return R.driver_workload(s.route, s.driver)
 
 
 def origin_destination_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, tickets and fares between origin and destination cities."""
-    from transit_dw.plans import reports as R
-
     configure_for_scale(spark)
     s = Sources(spark, source_dir)
     return R.origin_destination_matrix(s.route, s.address, s.ticket)
@@ -378,56 +323,42 @@ def origin_destination_matrix(spark: SparkSession, source_dir: str) -> DataFrame
 
 def revenue_by_month_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket revenue and count per payment month and destination state."""
-    from transit_dw.plans import reports as R
-
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     return R.revenue_by_month_state(m.table("fato_receita"), m.table("dim_calendario"), m.table("dim_localidade"))
 
 
 def event_revenue_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per destination city with and without an event on the trip day."""
-    from transit_dw.plans import reports as R
-
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     return R.event_revenue_uplift(m.table("fato_receita"), m.table("dim_localidade"))
 
 
 def event_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue attached to events per category and state."""
-    from transit_dw.plans import reports as R
-
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     return R.event_category_revenue(m.table("fato_receita"), m.table("dim_evento"))
 
 
 def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and tickets per weekday of payment."""
-    from transit_dw.plans import reports as R
-
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     return R.weekday_revenue(m.table("fato_receita"), m.table("dim_calendario"))
 
 
 def top_destinations_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 destinations with most ticket revenue."""
-    from transit_dw.plans import reports as R
-
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     return R.top_destinations_by_revenue(m.table("fato_receita"), m.table("dim_localidade"))
 
 
 def expense_by_month_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored expenses per month and type."""
-    from transit_dw.plans import reports as R
-
     m = _model(spark, source_dir, *EXPENSE_DIMENSIONS)
     return R.expense_by_month_type(m.table("fato_despesa"), m.table("dim_calendario"))
 
 
 def monthly_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, expense and margin per month."""
-    from transit_dw.plans import reports as R
-
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS, *EXPENSE_DIMENSIONS[1:])
     return R.monthly_margin(m.table("fato_receita"), m.table("fato_despesa"), m.table("dim_calendario"))
 
@@ -437,31 +368,23 @@ def monthly_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_root(spark: SparkSession) -> str:
     """Where jobs keep their warehouse: ``transit_dw.warehouse.root`` if set, else a new folder
     under the shared working folder."""
-    from transit_dw.session import work_path
-
     configured = spark.conf.get("transit_dw.warehouse.root", None)
     return configured or work_path(spark, "warehouse")
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full rebuild of the warehouse, validated, published and exported as CSV."""
-    from transit_dw.plans import warehouse as WH
-
     configure_for_scale(spark)
     return WH.build_warehouse(Sources(spark, source_dir), warehouse_root(spark))
 
 
 def validate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared constraints of the built warehouse, zero violations included."""
-    from transit_dw.plans import warehouse as WH
-
     return WH.check_warehouse(_model(spark, source_dir, *DIMENSIONS).compute_all())
 
 
 def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the warehouse, exports every table as CSV and checks the read-back rows."""
-    from transit_dw.plans import warehouse as WH
-
     root = warehouse_root(spark)
     tables = _model(spark, source_dir, *DIMENSIONS).all_tables()
     return WH.export_round_trip(spark, tables, WH.new_export_folder(root))
@@ -470,16 +393,12 @@ def export_warehouse_csv(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _stream_paths(spark: SparkSession, name: str):
-    from transit_dw.session import work_path
-    from transit_dw.streaming.jobs import StreamPaths
 
     return StreamPaths(work_path(spark, "streams", name))
 
 
 def stream_ticket_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket stream de-duplicated to one row per passenger and trip (earliest payment)."""
-    from transit_dw.streaming import jobs as SJ
-
     configure_for_scale(spark)
     paths = _stream_paths(spark, "ticket_dedup")
     tickets = SJ.read_stream(spark, source_dir, "ticket", file_filter="ticket.parquet")
@@ -489,8 +408,6 @@ def stream_ticket_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets and fare revenue per payment day from the ticket stream."""
-    from transit_dw.streaming import jobs as SJ
-
     configure_for_scale(spark)
     paths = _stream_paths(spark, "daily_sales")
     tickets = SJ.read_stream(spark, source_dir, "ticket", file_filter="ticket.parquet")
@@ -500,8 +417,6 @@ def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_revenue_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revenue fact maintained from the ticket stream by upsert on its key."""
-    from transit_dw.streaming import jobs as SJ
-
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     paths = _stream_paths(spark, "revenue_fact")
     tickets = SJ.read_stream(spark, source_dir, "ticket", file_filter="ticket.parquet")
@@ -513,8 +428,6 @@ def stream_revenue_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_pages_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events extracted from a stream of calendar pages, one copy each, errors aside."""
-    from transit_dw.streaming import jobs as SJ
-
     configure_for_scale(spark)
     paths = _stream_paths(spark, "pages_to_events")
     pages = SJ.read_stream(spark, source_dir, "event_page", file_filter="event_page.parquet")
@@ -526,24 +439,18 @@ def stream_pages_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_passengers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct paying passengers per payment month."""
-    from transit_dw.plans import estimates as ES
-
     configure_for_scale(spark)
     return ES.approx_distinct_passengers_by_month(Sources(spark, source_dir).ticket)
 
 
 def approx_fare_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fare quartiles and 95th percentile per destination state."""
-    from transit_dw.plans import estimates as ES
-
     s = Sources(spark, source_dir)
     return ES.approx_fare_quantiles_by_state(s.route, s.address)
 
 
 def approx_top_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Destinations receiving over 1% of tickets, estimated with a frequent-items sketch."""
-    from transit_dw.plans import estimates as ES
-
     configure_for_scale(spark)
     s = Sources(spark, source_dir)
     return ES.approx_top_destinations(s.ticket, s.route)
@@ -551,24 +458,18 @@ def approx_top_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stop_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stops grouped into networks connected by any route."""
-    from transit_dw.plans import network as NW
-
     s = Sources(spark, source_dir)
     return NW.stop_network_components(s.route, s.address)
 
 
 def hops_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fewest trips from the central terminal to each stop."""
-    from transit_dw.plans import network as NW
-
     s = Sources(spark, source_dir)
     return NW.hops_from_hub(s.route, s.address)
 
 
 def impute_event_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted categories for event records that have none."""
-    from transit_dw.plans import imputation as IM
-
     return IM.impute_event_category(Sources(spark, source_dir).tourism_event)
 
 
@@ -588,88 +489,64 @@ def scan_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets with the date of their payment."""
-    from transit_dw.plans import columns as CO
-
     return CO.payment_dates(Sources(spark, source_dir).ticket)
 
 
 def payment_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets with the time of day of their payment."""
-    from transit_dw.plans import columns as CO
-
     return CO.payment_times(Sources(spark, source_dir).ticket)
 
 
 def money_to_cents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintenance costs and salaries rounded to cents."""
-    from transit_dw.plans import columns as CO
-
     s = Sources(spark, source_dir)
     return CO.money_to_cents(s.maintenance, s.payroll)
 
 
 def event_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event records with their stored category."""
-    from transit_dw.plans import columns as CO
-
     return CO.event_categories(Sources(spark, source_dir).tourism_event)
 
 
 def event_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event records with their date typed."""
-    from transit_dw.plans import columns as CO
-
     return CO.event_dates(Sources(spark, source_dir).tourism_event)
 
 
 def normalized_cpfs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passenger tax ids without punctuation."""
-    from transit_dw.plans import columns as CO
-
     return CO.normalized_cpfs(Sources(spark, source_dir).passenger)
 
 
 def normalized_plates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicle plates normalised."""
-    from transit_dw.plans import columns as CO
-
     return CO.normalized_plates(Sources(spark, source_dir).vehicle)
 
 
 def card_dates_and_places(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extracted cards with parsed dates and split places."""
-    from transit_dw.plans import columns as CO
-
     _, classified = _classified_cards(spark, source_dir)
     return CO.card_dates_and_places(classified)
 
 
 def union_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct observed dates of services, salaries, payments and trip starts."""
-    from transit_dw.plans import columns as CO
-
     s = Sources(spark, source_dir)
     return CO.union_dates(s.maintenance, s.payroll, s.ticket, s.route)
 
 
 def distinct_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket rows without exact copies."""
-    from transit_dw.plans import columns as CO
-
     return CO.distinct_tickets(Sources(spark, source_dir).ticket)
 
 
 def earliest_ticket_per_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """One ticket per passenger and trip, the earliest payment first."""
-    from transit_dw.plans import columns as CO
-
     return CO.earliest_ticket_per_trip(Sources(spark, source_dir).ticket)
 
 
 def tickets_with_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets joined to their trips."""
-    from transit_dw.plans import columns as CO
-
     configure_for_scale(spark)
     s = Sources(spark, source_dir)
     return CO.tickets_with_routes(s.ticket, s.route)
@@ -677,45 +554,33 @@ def tickets_with_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tickets_with_date_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid tickets with the calendar key of their payment day."""
-    from transit_dw.plans import columns as CO
-
     m = _model(spark, source_dir)
     return CO.tickets_with_date_keys(m.sources.ticket, m.table("dim_calendario"))
 
 
 def maintenance_of_known_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintenance rows whose vehicle is in the vehicle dimension."""
-    from transit_dw.plans import columns as CO
-
     m = _model(spark, source_dir)
     return CO.maintenance_of_known_vehicles(m.sources.maintenance, m.table("dim_veiculo"))
 
 
 def complete_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event records with a name, city and state."""
-    from transit_dw.plans import columns as CO
-
     return CO.complete_events(Sources(spark, source_dir).tourism_event)
 
 
 def sorted_distinct_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event records without copies, newest first."""
-    from transit_dw.plans import columns as CO
-
     return CO.sorted_distinct_events(Sources(spark, source_dir).tourism_event)
 
 
 def trip_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip durations in minutes and the end derived from start plus duration."""
-    from transit_dw.plans import columns as CO
-
     return CO.trip_durations(Sources(spark, source_dir).route)
 
 
 def list_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds the warehouse and lists its published tables by name with their row counts."""
-    from transit_dw.plans import warehouse as WH
-
     configure_for_scale(spark)
     root = warehouse_root(spark)
     counts = {r.table_name: r.row_count
