@@ -173,3 +173,20 @@ def violating_rows(df: DataFrame, definition: TableDef, tables: dict[str, DataFr
 
 class ConstraintViolation(Exception):
     """Raised by a strict load when its input breaks declared constraints."""
+
+
+def summary_concurrently(tables: dict[str, DataFrame], definitions: dict[str, TableDef],
+                         **options) -> DataFrame:
+    """``constraint_summary`` computed table by table, the tables checked concurrently.
+
+    Each table's checks are one job; only the summary rows (one per constraint) return.
+    """
+    from transit_dw.session import run_concurrently
+
+    spark = next(iter(tables.values())).sparkSession
+    names = [n for n in tables if n in definitions]
+    results = run_concurrently({n: (lambda n=n: constraint_summary(tables, definitions, targets=[n],
+                                                                   **options).collect())
+                                for n in names})
+    rows = [tuple(r) for n in names for r in results[n]]
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)

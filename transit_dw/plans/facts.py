@@ -75,17 +75,18 @@ def enriched_routes(route: DataFrame, address: DataFrame, dim_localidade: DataFr
 def revenue_candidates(ticket: DataFrame, route: DataFrame, address: DataFrame,
                        dim_calendario: DataFrame, dim_passageiro: DataFrame | None,
                        dim_localidade: DataFrame, dim_evento: DataFrame,
-                       count_copies: bool = False) -> DataFrame:
+                       count_copies: bool = False, counted: bool = False) -> DataFrame:
     """Every ticket with a payment time, a route and a known destination, as fact columns.
 
     Adds ``route_id``, ``paid_at``, ``route_ok`` (origin and destination in the location
     dimension and a fare present) and ``valid`` (``route_ok`` and the passenger in its
     dimension). Without ``dim_passageiro`` the passenger is not checked here and ``valid``
     equals ``route_ok``. With ``count_copies`` identical ticket rows are first reduced to one
-    row carrying their number in ``copies``.
+    row carrying their number in ``copies``; with ``counted`` the given rows already carry it.
     """
     tickets = ticket.where(F.col("paid_at").isNotNull())
-    if count_copies:
+    count_copies = count_copies or counted
+    if count_copies and not counted:
         tickets = (tickets.groupBy("paid_at", "passenger_id", "route_id")
                    .agg(F.count(F.lit(1)).alias("copies")))
     routes = enriched_routes(route, address, dim_localidade, dim_evento)
@@ -191,8 +192,8 @@ def revenue_skipped_tickets(ticket: DataFrame, route: DataFrame, address: DataFr
     routes = (route.select("route_id", "destination_id", F.lit(True).alias("route_known"))
               .join(dest, "destination_id", "left"))
     flagged = counted.join(routes, "route_id", "left")
-    cand = revenue_candidates(ticket, route, address, dim_calendario, dim_passageiro,
-                              dim_localidade, dim_evento, count_copies=True)
+    cand = revenue_candidates(counted.withColumnRenamed("n", "copies"), route, address, dim_calendario,
+                              dim_passageiro, dim_localidade, dim_evento, counted=True)
     good = cand.where("valid")
     winners = (good.groupBy(*REVENUE_KEY).agg(F.min("route_id").alias("route_id"),
                                               F.min_by("paid_at", "route_id").alias("paid_at"))

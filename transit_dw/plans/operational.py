@@ -52,8 +52,8 @@ def type_limit_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def validate_operational_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per (table, constraint) over the whole operational schema; empty when it holds."""
-    return Q.constraint_summary({t: tables[t] for t in CHECKED_TABLES},
-                                {t: OPERATIONAL[t] for t in CHECKED_TABLES})
+    return Q.summary_concurrently({t: tables[t] for t in CHECKED_TABLES},
+                                  {t: OPERATIONAL[t] for t in CHECKED_TABLES})
 
 
 def quarantine_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_dw.operators.quality import ConstraintViolation, constraint_summary
+from transit_dw.operators.quality import ConstraintViolation, constraint_summary, summary_concurrently
 from transit_dw.plans.model import WarehouseModel
 from transit_dw.session import run_concurrently
 from transit_dw.sources.csv_io import read_csv, write_csv
@@ -115,11 +115,8 @@ def warehouse_constraints(tables: dict[str, DataFrame], targets=None) -> DataFra
 def check_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per (table, constraint), zero included; the tables are checked concurrently
     and only the summary rows (one per constraint) come back."""
-    spark = next(iter(tables.values())).sparkSession
-    results = run_concurrently({n: (lambda n=n: warehouse_constraints(tables, targets=[n]).collect())
-                                for n in tables})
-    rows = [tuple(r) for n in tables for r in results[n]]
-    return spark.createDataFrame(rows, "table_name string, constraint string, violations long")
+    return summary_concurrently(tables, {n: WAREHOUSE[n] for n in tables},
+                                limits=lambda d: [c for c, _ in d.text_limits], include_zero=True)
 
 
 def _validate(tables: dict[str, DataFrame], strict: bool) -> DataFrame:
