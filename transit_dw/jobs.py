@@ -147,8 +147,8 @@ def pages_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
     _, classified = _classified_cards(spark, source_dir)
     events = materialize(EV.clean_events(EV.card_events(classified)))
     out = work_path(spark, "pages_to_events")
-    write_events_csv(events, f"{out}/events_csv")
-    EV.card_errors(classified).write.parquet(f"{out}/error_cards")
+    run_concurrently({"events": lambda: write_events_csv(events, f"{out}/events_csv"),
+                      "errors": lambda: EV.card_errors(classified).write.parquet(f"{out}/error_cards")})
     return events
 
 
@@ -169,8 +169,8 @@ def scrape_events_to_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     pages, classified = _classified_cards(spark, source_dir)
     events = EV.card_events(classified)
     out = work_path(spark, "scrape_events")
-    write_events_csv(events, f"{out}/events_csv")
-    EV.card_errors(classified).write.parquet(f"{out}/error_cards")
+    run_concurrently({"events": lambda: write_events_csv(events, f"{out}/events_csv"),
+                      "errors": lambda: EV.card_errors(classified).write.parquet(f"{out}/error_cards")})
     return EV.rows_per_page(pages, events)
 
 

@@ -36,13 +36,6 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Colum
             .select(*df.columns))
 
 
-def rank_within_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Column],
-                    name: str = "_rank") -> DataFrame:
-    """Adds the 1-based rank of each row inside its key (for reporting skipped rows)."""
-    w = Window.partitionBy(*key).orderBy(*_cols(order))
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def anti_join_existing(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Batch rows whose key is not yet in ``target`` (null keys never match)."""
     key = list(key)
@@ -72,12 +65,6 @@ def insert_ignore_any_key(batch: DataFrame, target: DataFrame | None,
     return new
 
 
-def skipped_by_insert(batch: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Batch rows that an insert did not add (the complement, repeats kept)."""
-    marked = batch.join(added.select(*key).withColumn("_added", F.lit(True)), list(key), "left")
-    return marked.where(F.col("_added").isNull()).drop("_added")
-
-
 def next_key(df: DataFrame, column: str) -> Column:
     """Scalar column: one more than the largest ``column``, 1 for an empty table."""
     return df.agg((F.coalesce(F.max(column), F.lit(0)) + 1).cast("long")).scalar()

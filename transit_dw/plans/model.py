@@ -91,9 +91,8 @@ class WarehouseModel:
         return self.all_tables()
 
     # -------------------------------------------------------------- loads
-    def _set(self, name: str, load, keep=True) -> None:
-        added = load.added
-        self._added[name] = self._persist(name, added.select(*WAREHOUSE[name].column_names)) if keep else added
+    def _set(self, name: str, load) -> None:
+        self._added[name] = self._persist(name, load.added.select(*WAREHOUSE[name].column_names))
         if getattr(load, "quarantine", None) is not None:
             self._quarantine[name] = load.quarantine
 
