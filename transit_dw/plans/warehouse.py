@@ -47,7 +47,7 @@ class WarehouseStore:
     # ---------------------------------------------------------- manifest
     def _manifest(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/manifest/*")
+            return self.spark.read.parquet(f"{self.root}/manifest/v*")
         except Exception as exc:  # no published version yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
                 return None

@@ -29,7 +29,7 @@ _FOLDER = "_partition"  # partition values must be plain (numbers, yyyy-MM), as
 def _manifest(spark: SparkSession, table_path: str) -> dict[str, str]:
     """Partition value -> folder of its current rows, from the latest committed manifest."""
     try:
-        manifests = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table_path}/_manifest/*")
+        manifests = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table_path}/_manifest/[0-9]*")
         latest = manifests.agg(F.max("batch_id")).first()[0]
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
