@@ -170,12 +170,10 @@ def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_ca
     if stored is not None:
         winners = anti_join_existing(winners, stored, REVENUE_KEY)
 
-    def quarantine() -> DataFrame:
-        cand = candidates if candidates is not None else revenue_candidates(
-            ticket, route, address, dim_calendario, dim_passageiro, dim_localidade, dim_evento)
-        return cand.where(~F.col("valid"))
-
-    return FactLoad(winners.select(*REVENUE_COLUMNS), quarantine(), candidates)
+    checked_candidates = candidates if candidates is not None else revenue_candidates(
+        ticket, route, address, dim_calendario, dim_passageiro, dim_localidade, dim_evento)
+    quarantine = checked_candidates.where(~F.col("valid"))
+    return FactLoad(winners.select(*REVENUE_COLUMNS), quarantine, candidates)
 
 
 def revenue_skipped_tickets(ticket: DataFrame, route: DataFrame, address: DataFrame,
