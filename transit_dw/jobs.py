@@ -220,10 +220,11 @@ def validate_operational_tables(spark: SparkSession, source_dir: str, strict: bo
     With ``strict`` the job raises ``ConstraintViolation`` when any constraint is broken.
     """
     tables = _ops_tables(spark, source_dir)
-    summary = materialize(OP.validate_operational_tables(tables))
     out = work_path(spark, "quarantine")
-    run_concurrently({name: (lambda name=name, rows=rows: rows.write.parquet(f"{out}/{name}"))
-                      for name, rows in OP.quarantine_rows(tables).items()})
+    tasks = {name: (lambda name=name, rows=rows: rows.write.parquet(f"{out}/{name}"))
+             for name, rows in OP.quarantine_rows(tables).items()}
+    tasks["_summary"] = lambda: OP.validate_operational_tables(tables)
+    summary = run_concurrently(tasks)["_summary"]
     if strict and not summary.isEmpty():
         raise ConstraintViolation(f"operational tables break constraints; rows quarantined under {out}")
     return summary
