@@ -92,3 +92,16 @@ def test_export_round_trip_is_exact(spark, scratch):
     result = WH.export_round_trip(spark, tables, f"{scratch}/export")
     assert all(r.round_trip_equal for r in result.collect())
     assert {r.table_name for r in result.collect()} == set(WAREHOUSE_ORDER)
+
+
+def test_refresh_job_uses_the_configured_root(spark, scratch):
+    from transit_dw import jobs
+
+    spark.conf.set("transit_dw.warehouse.root", f"{scratch}/wh")
+    try:
+        built = {r.table_name: r.row_count for r in jobs.build_warehouse(spark, data_dir("sf0.001")).collect()}
+        refreshed = {r.table_name: (r.row_count, r.rows_added)
+                     for r in jobs.refresh_warehouse(spark, data_dir("sf0.001")).collect()}
+        assert refreshed == {n: (c, 0) for n, c in built.items()}
+    finally:
+        spark.conf.unset("transit_dw.warehouse.root")

@@ -588,3 +588,12 @@ def list_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
               for r in WH.build_warehouse(Sources(spark, source_dir), root, export=False).collect()}
     names = WH.WarehouseStore(spark, root).table_names()
     return spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count long")
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the warehouse published under ``transit_dw.warehouse.root`` with new source rows."""
+    configure_for_scale(spark)
+    root = spark.conf.get("transit_dw.warehouse.root", None)
+    if not root:
+        raise ValueError("set transit_dw.warehouse.root to the folder of a built warehouse")
+    return WH.refresh_warehouse(Sources(spark, source_dir), root)
