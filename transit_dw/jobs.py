@@ -79,12 +79,12 @@ def dim_event(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue fact: each ticket's fare, places, payment day and time, and trip-day event."""
-    return _model(spark, source_dir, *REVENUE_DIMENSIONS).table("fato_receita")
+    return _model(spark, source_dir, *REVENUE_DIMENSIONS).fact_plan("fato_receita")
 
 
 def fact_expense(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expense fact: maintenance and payroll expenses, maintenance winning a key clash."""
-    return _model(spark, source_dir, *EXPENSE_DIMENSIONS).table("fato_despesa")
+    return _model(spark, source_dir, *EXPENSE_DIMENSIONS).fact_plan("fato_despesa")
 
 
 def fact_expense_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,43 +325,43 @@ def origin_destination_matrix(spark: SparkSession, source_dir: str) -> DataFrame
 def revenue_by_month_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket revenue and count per payment month and destination state."""
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
-    return R.revenue_by_month_state(m.table("fato_receita"), m.table("dim_calendario"), m.table("dim_localidade"))
+    return R.revenue_by_month_state(m.fact_plan("fato_receita"), m.table("dim_calendario"), m.table("dim_localidade"))
 
 
 def event_revenue_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per destination city with and without an event on the trip day."""
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
-    return R.event_revenue_uplift(m.table("fato_receita"), m.table("dim_localidade"))
+    return R.event_revenue_uplift(m.fact_plan("fato_receita"), m.table("dim_localidade"))
 
 
 def event_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue attached to events per category and state."""
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
-    return R.event_category_revenue(m.table("fato_receita"), m.table("dim_evento"))
+    return R.event_category_revenue(m.fact_plan("fato_receita"), m.table("dim_evento"))
 
 
 def weekday_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and tickets per weekday of payment."""
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
-    return R.weekday_revenue(m.table("fato_receita"), m.table("dim_calendario"))
+    return R.weekday_revenue(m.fact_plan("fato_receita"), m.table("dim_calendario"))
 
 
 def top_destinations_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 destinations with most ticket revenue."""
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
-    return R.top_destinations_by_revenue(m.table("fato_receita"), m.table("dim_localidade"))
+    return R.top_destinations_by_revenue(m.fact_plan("fato_receita"), m.table("dim_localidade"))
 
 
 def expense_by_month_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored expenses per month and type."""
     m = _model(spark, source_dir, *EXPENSE_DIMENSIONS)
-    return R.expense_by_month_type(m.table("fato_despesa"), m.table("dim_calendario"))
+    return R.expense_by_month_type(m.fact_plan("fato_despesa"), m.table("dim_calendario"))
 
 
 def monthly_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, expense and margin per month."""
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS, *EXPENSE_DIMENSIONS[1:])
-    return R.monthly_margin(m.table("fato_receita"), m.table("fato_despesa"), m.table("dim_calendario"))
+    return R.monthly_margin(m.fact_plan("fato_receita"), m.fact_plan("fato_despesa"), m.table("dim_calendario"))
 
 
 # ---------------------------------------------------------------- warehouse runs

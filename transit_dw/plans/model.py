@@ -127,6 +127,20 @@ class WarehouseModel:
         else:
             raise KeyError(name)
 
+    def fact_plan(self, name: str) -> DataFrame:
+        """A fact's rows as a plan, not written: for a job that reads the fact once."""
+        s = self.sources
+        if name == "fato_receita":
+            return self.revenue_load().added
+        if name == "fato_despesa":
+            emp, veh = self.placeholder_values()
+            m = FX.fact_expense_maintenance(s.maintenance, self.table("dim_veiculo"),
+                                            self.table("dim_calendario"), emp)
+            p = FX.fact_expense_payroll(s.payroll, self.table("dim_funcionario"),
+                                        self.table("dim_calendario"), veh)
+            return FX.fact_expense(m, p).select(*WAREHOUSE[name].column_names)
+        raise KeyError(name)
+
     def revenue_load(self) -> FX.FactLoad:
         s = self.sources
         candidates = None
