@@ -1,9 +1,10 @@
 """Constraint checks as jobs returning the violations.
 
 Parquet tables do not enforce keys, foreign keys, ``NOT NULL`` or text widths, so each
-declared constraint becomes a query. Not-null and width checks of one table share a single
-scan and aggregate; key checks are partial aggregations on the key; foreign-key checks count
-child values first (map-side) and anti-join the much smaller set of distinct values.
+declared constraint becomes a query. In a constraint summary, the not-null, width and
+foreign-key checks of one table share a single pass (the table meets each parent's key set,
+broadcast when small) and one aggregate; key checks are partial aggregations on the key. The
+orphan report counts child values first (map-side) and anti-joins the distinct values.
 """
 
 from __future__ import annotations

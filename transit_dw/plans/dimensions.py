@@ -26,6 +26,10 @@ class Load:
     quarantine: DataFrame | None = None
 
 
+# Warehouse tables with a one-column key, by that key.
+WAREHOUSE_BY_COLUMN = {t.primary_key[0]: t for t in WAREHOUSE.values() if len(t.primary_key) == 1}
+
+
 def _limit_reasons(df: DataFrame, limits: dict[str, int]):
     """A column naming the first broken text limit, null when all hold."""
     reason = F.lit(None).cast("string")
@@ -52,9 +56,6 @@ def _copy_dimension(source: DataFrame, mapping: dict[str, str], key: str, order:
     return Load(first_per_key(new, [key], order).select(*target.column_names), bad)
 
 
-WAREHOUSE_BY_COLUMN = {t.primary_key[0]: t for t in WAREHOUSE.values() if len(t.primary_key) == 1}
-
-
 def dim_employee(employee: DataFrame, stored: DataFrame | None = None) -> Load:
     """Id, name and tax id of each employee, copied exactly; salary is dropped."""
     return _copy_dimension(employee, {"id_funcionario": "employee_id", "nome_funcionario": "name",
