@@ -28,3 +28,11 @@ def test_events_csv_rejects_bad_dates_with_raw_line(spark, scratch):
     assert sorted(r.raw_line for r in rejected.collect()) == ['2025-02-31,Bad,Rio,RJ,""', "2025-1-5,Short,Rio,RJ,X"]
     header = spark.read.text(f"{scratch}/ev").first()[0]
     assert header == "date,event,city,state,category"
+
+
+def test_same_multiset_sees_repeat_counts_and_nulls(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k long, v string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k long, v string")
+    c = spark.createDataFrame([(2, "x"), (1, None), (1, None)], "k long, v string")
+    assert not same_multiset(a, b).first()["equal"]
+    assert same_multiset(a, c).first()["equal"]
