@@ -178,3 +178,20 @@ class HashIndex:
             self.values[slot[left[won]]] = values[left[won]]
             left = left[~won]
             slot[left] = (slot[left] + 1) & int(self.mask)
+
+
+#: Lower case for ASCII letters; other ASCII characters but digits become a space.
+_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD[:128] = 32
+_FOLD[48:58] = np.arange(48, 58)
+_FOLD[65:91] = _FOLD[97:123] = np.arange(97, 123)
+
+
+def fold_text(data: np.ndarray) -> np.ndarray:
+    """Texts without case and punctuation, byte for byte: ASCII and Latin-1 letters in lower case,
+    ASCII punctuation as spaces, all else as it is."""
+    out = _FOLD[data]
+    latin = np.flatnonzero(data[:-1] == 0xC3) + 1
+    upper = latin[(data[latin] >= 0x80) & (data[latin] <= 0x9E) & (data[latin] != 0x97)]
+    out[upper] += np.uint8(32)
+    return out
