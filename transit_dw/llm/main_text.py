@@ -55,12 +55,17 @@ EXAMPLES = [
     "<div>Welcome, guest</div><div>Friday edition</div><article><h1 data-main>Letters from the coast, told by those who wrote them and by those who waited for them at home in the hills</h1>"
     "<p data-main>Dear Ann.</p><p data-main>It rains.</p><p data-main>We ate the last of the bread this morning, and the boat from the north, which should have come on Monday, is not in sight.</p>"
     "<p data-main>Write soon.</p><p data-main>Your brother, who thinks of you often.</p><p data-main><a>Second letter</a></p><p data-main>Dear Tom, the roof is mended.</p></article>"
-    "<div>Printed on paper from our own mill, which stands by the river and can be seen on any day but Sunday</div><div>Back to top</div>",
+    "<div>Back to top</div>",
     "<div class='advert'>New boots for long walks, made by hand and sold at half the price to all who order today.</div>"
     "<div class='promo'>Win a week by the sea: tell us in ten words why you like our butter, and send it in.</div>"
     "<p data-main>The council met on Tuesday to hear why the bridge, which was to open in May, is still without a road.</p>"
     "<aside>In other towns bridges were built in half the time, as a study of the last forty years has shown.</aside>"
     "<footer>The Bridge Post is printed by Hill and Daughters, who answer for what it says but not for what it leaves out.</footer>",
+    "<div><p data-main>The owl is a bird of the night.</p><p data-main>It hears a mouse under the snow and finds it without a sound.</p>"
+    "<p data-main>Most owls live alone, and they keep to one wood for years.</p><p data-main>Few people have seen one hunt.</p>"
+    "<p data-main>Their nests are old ones, left by crows, or holes in trees that a storm has opened.</p></div>"
+    "<div class='newsletter'>Get our letter on birds.</div><div id='comments'><p>Lovely bird, I saw one near our barn last year.</p><p>We have two of them.</p></div>"
+    "<footer>Birds of the North, a page by friends of the wood.</footer>",
 ]
 FEATURES = ("words", "link density", "words before", "link density before", "words after", "link density after", "in article", "in furniture")
 
