@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transit_dw.llm.records import BLOB, all_by_kind, blob_rows, by_kind, dealt, from_bytes, to_bytes
 from transit_dw.llm.tables import task_count, whole_table
 from transit_dw.llm.text_arrays import BLOCK, gram_hashes, slices, span_hashes, text_bytes
 
 GRAM = 24
 NO_ID = -(1 << 63)
 SUFFIXES = 1 << 17
-BLOB = "part int, kind string, data binary"
 SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("tag", "<u2"), ("at", "<u4"), ("starts", "<u2"), ("phase", "<u2")])
 SPAN = np.dtype([("doc", "<i8"), ("tag", "<u2"), ("at", "<u4"), ("end", "<u4")])
 
@@ -68,32 +68,6 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     return start[kept], (stop - start)[kept], anchor[kept]
 
 
-def to_bytes(records: np.ndarray) -> bytes:
-    """Records column by column, which compresses better than row by row."""
-    return b"".join(np.ascontiguousarray(records[name]).tobytes() for name in records.dtype.names)
-
-
-def from_bytes(data: list[bytes], kind: np.dtype) -> np.ndarray:
-    """All records of several :func:`to_bytes` results."""
-    parts = []
-    for part in data:
-        records, at = np.empty(len(part) // kind.itemsize, kind), 0
-        for name in kind.names:
-            records[name] = np.frombuffer(part, kind[name], len(records), at)
-            at += len(records) * kind[name].itemsize
-        parts.append(records)
-    return np.concatenate(parts) if parts else np.empty(0, kind)
-
-
-def dealt(records: np.ndarray, key: np.ndarray, parts: int, name: str) -> Iterator[tuple[int, str, bytes]]:
-    """Records by the part that their key belongs to, as ``(part, name, bytes)``."""
-    part = (key % key.dtype.type(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    for k in np.flatnonzero(np.diff(cuts)).tolist():
-        yield k, name, to_bytes(records[order[cuts[k] : cuts[k + 1]]])
-
-
 def doc_key(doc: np.ndarray) -> np.ndarray:
     """Spreads document ids over parts; :func:`doc_part` is the same as a column."""
     bits = doc.astype(np.int64).view(np.uint64)
@@ -206,29 +180,11 @@ def later_places(own: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
     return merged(np.concatenate(spans)) if spans else np.empty(0, SPAN)
 
 
-def _rows(found: list[tuple[int, str, bytes]]) -> pa.RecordBatch:
-    part, kind, data = zip(*found) if found else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(kind, pa.string()), pa.array(data, pa.binary())],
-                                      ["part", "kind", "data"])
-
-
 def _tags(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Tells texts with the same id apart."""
     return span_hashes(data, ends[:-1], ends[1:]).astype(np.uint16)
 
 
-def _by_kind(kinds: pa.Array, data: pa.Array) -> dict[str, list[bytes]]:
-    found = {"segment": [], "span": []}
-    for kind, part in zip(kinds.to_pylist(), data.to_pylist()):
-        found[kind].append(part)
-    return found
-
-
-def _all_by_kind(batches: Iterator[pa.RecordBatch]) -> dict[str, list[bytes]]:
-    table = pa.Table.from_batches(batches, pa.schema([("part", pa.int32()), ("kind", pa.string()), ("data", pa.binary())]))
-    return _by_kind(table.column("kind"), table.column("data"))
-
-
 def _cut(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Segments of all texts, dealt by anchor; equal ones within a slice are merged at once."""
     for batch in slices(batches, "text"):
@@ -245,22 +201,22 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator
         found, spans = split_equal(found, length)
         found = found[np.lexsort((found["at"], found["doc"]))]
         spans = merged(spans)
-        yield _rows([*dealt(found, found["anchor"], parts, "segment"), *dealt(spans, doc_key(spans["doc"]), parts, "span")])
+        yield blob_rows([*dealt(found, found["anchor"], parts, "segment"), *dealt(spans, doc_key(spans["doc"]), parts, "span")])
 
 
 def _meet(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Merges equal segments; those that share their anchor with others are dealt to their documents."""
-    data = _all_by_kind(batches)
+    data = all_by_kind(batches)
     found, spans = split_equal(from_bytes(data["segment"], SEGMENT), length)
     _, group, many = np.unique(found["anchor"], return_inverse=True, return_counts=True)
     found = found[many[group] > 1]
     spans = merged(np.concatenate([spans, from_bytes(data["span"], SPAN)]))
-    yield _rows([*dealt(found, doc_key(found["doc"]), parts, "segment"), *dealt(spans, doc_key(spans["doc"]), parts, "span")])
+    yield blob_rows([*dealt(found, doc_key(found["doc"]), parts, "segment"), *dealt(spans, doc_key(spans["doc"]), parts, "span")])
 
 
 def _fetch(texts: pa.Table, blobs: pa.Table, length: int, parts: int) -> pa.Table:
     """Adds their bytes to the segments of these texts and deals them by anchor."""
-    data = _by_kind(blobs.column("kind"), blobs.column("data"))
+    data = by_kind(blobs.column("kind"), blobs.column("data"))
     spans = merged(from_bytes(data["span"], SPAN))
     out = list(dealt(spans, doc_key(spans["doc"]), parts, "span"))
     wanted = from_bytes(data["segment"], SEGMENT)
@@ -284,17 +240,17 @@ def _fetch(texts: pa.Table, blobs: pa.Table, length: int, parts: int) -> pa.Tabl
             source = np.arange(size.sum()) + np.repeat(begin[mine] - (np.cumsum(size) - size), size)
             head = to_bytes(own[mine])
             out.append((int(part[mine[0]]), "segment", len(head).to_bytes(8, "little") + head + text[source].tobytes()))
-    return pa.Table.from_batches([_rows(out)])
+    return pa.Table.from_batches([blob_rows(out)])
 
 
 def _compare(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Finds the maximal repeats among segments with equal anchors."""
-    data = _all_by_kind(batches)
+    data = all_by_kind(batches)
     heads = [8 + int.from_bytes(part[:8], "little") for part in data["segment"]]
     own = from_bytes([part[8:head] for part, head in zip(data["segment"], heads)], SEGMENT)
     text = np.frombuffer(b"".join(part[head:] for part, head in zip(data["segment"], heads)), np.uint8)
     spans = merged(np.concatenate([later_places(own, text, length), from_bytes(data["span"], SPAN)]))
-    yield _rows(list(dealt(spans, doc_key(spans["doc"]), parts, "span")))
+    yield blob_rows(list(dealt(spans, doc_key(spans["doc"]), parts, "span")))
 
 
 def _drop(texts: pa.Table, blobs: pa.Table, as_text: bool) -> pa.Table:
