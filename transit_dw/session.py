@@ -34,9 +34,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to reliable storage and continue from there, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes ``df`` to a new table in the shared working folder and reads it from there.
+
+    This cuts the lineage. Unlike ``checkpoint()``, which computes its input twice unless it is also
+    cached, it runs ``df`` once, and later reads can skip columns.
+    """
+    path = work_path(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def configure_for_scale(spark: SparkSession) -> None:
