@@ -59,25 +59,37 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.open: list[Element] = [self.root]
+        self.in_text = False  # the parser may deliver one text node in several parts
+
+    def handle_comment(self, data):
+        self.in_text = False
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         node = Element(tag, dict(attrs), self.open[-1])
         self.open[-1].children.append(node)
         if tag not in VOID_TAGS:
             self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
+        self.in_text = False
         node = Element(tag, dict(attrs), self.open[-1])
         self.open[-1].children.append(node)
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 return
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        children = self.open[-1].children
+        if self.in_text:
+            children[-1] += data
+        else:
+            children.append(data)
+        self.in_text = True
 
 
 def parse(html: str) -> Element:

@@ -402,7 +402,7 @@ def stream_ticket_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket stream de-duplicated to one row per passenger and trip (earliest payment)."""
     configure_for_scale(spark)
     paths = _stream_paths(spark, "ticket_dedup")
-    tickets = SJ.read_stream(spark, source_dir, "ticket", file_filter="ticket.parquet")
+    tickets = SJ.read_stream(spark, f"{source_dir}/ticket.parque[t]", "ticket")
     SJ.run_until_caught_up(SJ.ticket_dedup_query(tickets, paths))
     return SJ.read_ticket_dedup(spark, paths)
 
@@ -411,7 +411,7 @@ def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets and fare revenue per payment day from the ticket stream."""
     configure_for_scale(spark)
     paths = _stream_paths(spark, "daily_sales")
-    tickets = SJ.read_stream(spark, source_dir, "ticket", file_filter="ticket.parquet")
+    tickets = SJ.read_stream(spark, f"{source_dir}/ticket.parque[t]", "ticket")
     SJ.run_until_caught_up(SJ.daily_sales_query(tickets, Sources(spark, source_dir).route, paths))
     return SJ.read_daily_sales(spark, paths)
 
@@ -420,7 +420,7 @@ def stream_revenue_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revenue fact maintained from the ticket stream by upsert on its key."""
     m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
     paths = _stream_paths(spark, "revenue_fact")
-    tickets = SJ.read_stream(spark, source_dir, "ticket", file_filter="ticket.parquet")
+    tickets = SJ.read_stream(spark, f"{source_dir}/ticket.parque[t]", "ticket")
     inputs = m.revenue_inputs()
     inputs.pop("ticket")
     SJ.run_until_caught_up(SJ.revenue_fact_query(tickets, paths=paths, **inputs))
@@ -431,7 +431,7 @@ def stream_pages_to_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events extracted from a stream of calendar pages, one copy each, errors aside."""
     configure_for_scale(spark)
     paths = _stream_paths(spark, "pages_to_events")
-    pages = SJ.read_stream(spark, source_dir, "event_page", file_filter="event_page.parquet")
+    pages = SJ.read_stream(spark, f"{source_dir}/event_page.parque[t]", "event_page")
     SJ.run_until_caught_up(*SJ.pages_to_events_queries(pages, paths))
     return SJ.read_stream_events(spark, paths)
 

@@ -71,7 +71,8 @@ class WarehouseStore:
         version = 1 if current is None else current[0] + 1
         rows = [(version, name, paths) for name, paths in tables.items()]
         df = self.spark.createDataFrame(rows, "version long, table_name string, paths array<string>")
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/manifest/v{version:012d}")
+        # A name of its own for each attempt: one that was stopped midway doesn't block the next.
+        df.coalesce(1).write.parquet(f"{self.root}/manifest/v{version:012d}-{uuid.uuid4().hex}")
         return version
 
     # ---------------------------------------------------------- reading

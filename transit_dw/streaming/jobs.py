@@ -39,17 +39,15 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, file_filter: str | None = None,
+def read_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of one source table's rows, typed by its definition.
 
-    ``folder`` is watched for new Parquet files; ``file_filter`` picks files by name (for a
-    folder holding several tables).
+    ``folder`` is watched for new Parquet files. A pattern that matches one path, such as
+    ``ticket.parque[t]``, serves for a table that is a single file as well as for one that is a folder.
     """
     definition = SOURCES[table]
     reader = spark.readStream.schema(definition.schema)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder).select(*[F.col(c.name).cast(c.dtype) for c in definition.columns])
