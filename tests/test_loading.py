@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from transit_dw.operators import loading as L
@@ -102,3 +103,14 @@ def test_expand_multiplicity(spark):
     got = expand_multiplicity(df, "n", chunk=100_000)
     counts = {r.v: r["count"] for r in got.groupBy("v").count().collect()}
     assert counts == {"a": 3, "b": 1, "c": 250_001}
+
+
+def test_append_refuses_a_key_clash(spark, scratch):
+    schema = "id int, cpf string"
+    spark.createDataFrame([(1, "111"), (2, None)], schema).write.parquet(f"{scratch}/t")
+    for clash in ([(3, "333"), (1, "444")], [(3, "111")], [(3, "333"), (3, "444")]):
+        with pytest.raises(L.KeyClash):
+            L.append_rows(spark.createDataFrame(clash, schema), f"{scratch}/t", [["id"], ["cpf"]])
+    assert spark.read.parquet(f"{scratch}/t").count() == 2
+    L.append_rows(spark.createDataFrame([(3, "333"), (4, None)], schema), f"{scratch}/t", [["id"], ["cpf"]])
+    assert rows(spark.read.parquet(f"{scratch}/t").where("id > 2"), "id") == [(3,), (4,)]

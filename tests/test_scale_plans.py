@@ -23,7 +23,7 @@ def test_tickets_are_not_partitioned_by_passenger_before_the_key_aggregation(spa
     spark.conf.set("transit_dw.broadcast.maxRows", "0")
     try:
         m = WarehouseModel(Sources(spark, data_dir("sf0.001")))
-        df = FX.fact_revenue(**m.revenue_inputs()).added
+        df = FX.fact_revenue(**m.revenue_inputs())
         df.write.format("noop").mode("overwrite").save()
         lines = plan_lines(df)
         text = "\n".join(lines)

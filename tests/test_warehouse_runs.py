@@ -105,3 +105,37 @@ def test_refresh_job_uses_the_configured_root(spark, scratch):
         assert refreshed == {n: (c, 0) for n, c in built.items()}
     finally:
         spark.conf.unset("transit_dw.warehouse.root")
+
+
+def test_one_table_is_written_with_its_quarantine(spark, scratch):
+    at = dt.datetime(2025, 2, 2, 8)
+    address = [(1, "24000000", "Niterói", 1, "RJ", "Rua A", "x")]
+    route = [(10, at, at, Decimal("10.00"), 5, 7, 1, 1), (11, at, at, None, 5, 7, 1, 1)]
+    # Passenger 2 is known, 9 isn't; route 11 has no fare, and route 12 doesn't exist.
+    ticket = [(at, 2, 10), (at, 2, 11), (at, 9, 10), (at, 2, 12), (at, None, 10), (None, 9, 10)]
+    src = tiny_sources(spark, address=address, route=route, ticket=ticket,
+                       passenger=[(2, "Ana", "12345678901", None), (3, "Rui", "123456789012", None)])
+    got = WH.load_table(src, "fato_receita", f"{scratch}/wh")
+    written = spark.read.parquet(f"{scratch}/wh/loads/*/fato_receita")
+    assert [(r.id_passageiro, r.valor_receita) for r in written.collect()] == [(2, Decimal("10.00"))]
+    assert rows_of_spark(got, got.columns) == rows_of_spark(written, got.columns)
+    rejected = spark.read.parquet(f"{scratch}/wh/quarantine/*/fato_receita").collect()
+    assert sorted((r.id_passageiro or 0, r.route_id) for r in rejected) == [(0, 10), (2, 11), (9, 10)]
+    WH.load_table(src, "dim_passageiro", f"{scratch}/people")
+    assert spark.read.parquet(f"{scratch}/people/loads/*/dim_passageiro").count() == 1
+    assert spark.read.parquet(f"{scratch}/people/quarantine/*/dim_passageiro").count() == 1
+
+
+def test_a_repeated_key_blocks_publishing_and_a_missing_placeholder_does_not(spark, scratch):
+    src = tiny_sources(spark, employee=[(5, "Bia", "11111111111", Decimal("1"))],
+                       payroll=[(11, 2.0, 0.2, dt.date(2025, 3, 2), 5)])
+    WH.build_warehouse(src, scratch, export=False)
+    store = WH.WarehouseStore(spark, scratch)
+    assert "fato_despesa" in store.register_views()
+    assert spark.sql("SELECT id_veiculo FROM fato_despesa").first()[0] == 1
+    version, paths = store.current()
+    again = spark.createDataFrame(store.tables()["dim_funcionario"].collect())
+    again.write.mode("append").parquet(paths["dim_funcionario"][0])
+    with pytest.raises(ConstraintViolation, match="dim_funcionario unique"):
+        WH.refresh_warehouse(src, scratch)
+    assert store.current()[0] == version

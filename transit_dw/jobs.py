@@ -38,21 +38,27 @@ def _model(spark: SparkSession, source_dir: str, *prepare: str) -> WarehouseMode
     return WarehouseModel(Sources(spark, source_dir)).prepare(*prepare)
 
 
+def _load(spark: SparkSession, source_dir: str, name: str, *prepare: str) -> DataFrame:
+    """One warehouse table, written with its quarantine under the warehouse root and read back."""
+    configure_for_scale(spark)
+    return WH.load_table(Sources(spark, source_dir), name, warehouse_root(spark), prepare)
+
+
 # ---------------------------------------------------------------- dimensions
 
 def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dimension: one row per observed date with Portuguese weekday and date parts."""
-    return _model(spark, source_dir).table("dim_calendario")
+    return _load(spark, source_dir, "dim_calendario")
 
 
 def dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employee dimension: id, name and tax id."""
-    return _model(spark, source_dir).table("dim_funcionario")
+    return _load(spark, source_dir, "dim_funcionario")
 
 
 def dim_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicle dimension: id, type, plate and description as stored."""
-    return _model(spark, source_dir).table("dim_veiculo")
+    return _load(spark, source_dir, "dim_veiculo")
 
 
 def dim_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,29 +68,29 @@ def dim_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_passenger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passenger dimension: id, name and tax id."""
-    return _model(spark, source_dir).table("dim_passageiro")
+    return _load(spark, source_dir, "dim_passageiro")
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location dimension: id, postcode, city, state and street of each address."""
-    return _model(spark, source_dir).table("dim_localidade")
+    return _load(spark, source_dir, "dim_localidade")
 
 
 def dim_event(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event dimension: one keyed row per valid event record."""
-    return _model(spark, source_dir).table("dim_evento")
+    return _load(spark, source_dir, "dim_evento")
 
 
 # ---------------------------------------------------------------- facts
 
 def fact_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue fact: each ticket's fare, places, payment day and time, and trip-day event."""
-    return _model(spark, source_dir, *REVENUE_DIMENSIONS).fact_plan("fato_receita")
+    return _load(spark, source_dir, "fato_receita", *REVENUE_DIMENSIONS)
 
 
 def fact_expense(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expense fact: maintenance and payroll expenses, maintenance winning a key clash."""
-    return _model(spark, source_dir, *EXPENSE_DIMENSIONS).fact_plan("fato_despesa")
+    return _load(spark, source_dir, "fato_despesa", *EXPENSE_DIMENSIONS)
 
 
 def fact_expense_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -581,13 +587,16 @@ def trip_durations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def list_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Builds the warehouse and lists its published tables by name with their row counts."""
+    """The published warehouse tables by name with their row counts.
+
+    Builds the warehouse first if none is published under ``transit_dw.warehouse.root``.
+    """
     configure_for_scale(spark)
-    root = warehouse_root(spark)
-    counts = {r.table_name: r.row_count
-              for r in WH.build_warehouse(Sources(spark, source_dir), root, export=False).collect()}
-    names = WH.WarehouseStore(spark, root).table_names()
-    return spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count long")
+    store = WH.WarehouseStore(spark, warehouse_root(spark))
+    if store.current() is None:
+        WH.build_warehouse(Sources(spark, source_dir), store.root, export=False)
+    tables = store.tables()
+    return WH.row_counts({n: tables[n] for n in store.table_names()})
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -125,9 +125,23 @@ def assign_dense_keys(df: DataFrame, order: Sequence[str], key: str, start: int
     return numbered.drop("_part", "_pos", "_first", "_offset")
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Appends rows to a Parquet table folder."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+class KeyClash(ValueError):
+    """Raised by an append whose rows repeat a key."""
+
+
+def append_rows(batch: DataFrame, path: str, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Appends ``batch`` to the Parquet table at ``path`` and returns the appended rows.
+
+    Raises :class:`KeyClash` and appends nothing if a row has a key that is stored already or
+    that another row of the batch has. Keys with a null never clash. The batch may depend on
+    the stored table: it is written aside before anything is appended.
+    """
+    rows = materialize(batch)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    for key in map(list, keys):
+        new = rows.select(*key).dropna()
+        repeated = new.groupBy(*key).count().where("count > 1")
+        if not repeated.isEmpty() or not new.join(stored.select(*key), key, "left_semi").isEmpty():
+            raise KeyClash(f"rows not appended; repeated key: {', '.join(key)}")
+    rows.write.mode("append").parquet(path)
+    return rows

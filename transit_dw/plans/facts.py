@@ -9,14 +9,13 @@ and collapsing it again under the fact key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transit_dw.functions import expressions as X
 from transit_dw.operators.joins import broadcast_if_small, expand_multiplicity
 from transit_dw.operators.loading import anti_join_existing, first_per_key
+from transit_dw.session import materialize
 from transit_dw.tables import (CASH_PAYMENT_ID, DEFAULT_VEHICLE_ID, EXPENSE_MAINTENANCE,
                                EXPENSE_PAYROLL, EXPENSE_TIME, PAYROLL_DESCRIPTION, WAREHOUSE)
 
@@ -26,15 +25,6 @@ EXPENSE_COLUMNS = list(WAREHOUSE["fato_despesa"].column_names)
 EXPENSE_KEY = list(WAREHOUSE["fato_despesa"].primary_key)
 
 
-@dataclass
-class FactLoad:
-    """Rows to add, rows rejected by dimension or not-null checks, and every candidate."""
-
-    added: DataFrame
-    quarantine: DataFrame | None
-    candidates: DataFrame
-
-
 def calendar_keys(calendar: DataFrame) -> DataFrame:
     """``(data_completa, id_calendario)``; one row per observed day, so bounded and broadcast."""
     return broadcast_if_small(calendar.select("data_completa", "id_calendario"))
@@ -118,37 +108,31 @@ def revenue_winners(candidates: DataFrame) -> DataFrame:
     the lowest event of its destination and day) or part of the key, so the lowest route id
     also gives the lowest event key, and ``min_by`` over fixed-width columns keeps this a
     hash aggregation with map-side partial results (a key repeated many times is reduced
-    before the shuffle). The fare travels as integer cents, which is fixed-width.
+    before the shuffle).
     """
-    cents = F.col("valor_receita") * 100
+    kept = ("id_origem", "id_destino", "valor_receita", "id_evento")
     agg = (candidates.groupBy(*REVENUE_KEY)
-           .agg(F.min("route_id").alias("route_id"),
-                F.min_by("id_origem", "route_id").alias("id_origem"),
-                F.min_by("id_destino", "route_id").alias("id_destino"),
-                F.min_by(F.floor(cents / _PART).cast("long"), "route_id").alias("_hi"),
-                F.min_by(F.pmod(cents, F.lit(_PART)).cast("long"), "route_id").alias("_lo"),
-                F.min_by("id_evento", "route_id").alias("id_evento")))
-    fare = ((F.col("_hi").cast("decimal(20,0)") * _PART + F.col("_lo")) / 100).cast("decimal(20,2)")
-    return agg.select(
-        "id_calendario", F.lit(CASH_PAYMENT_ID).cast("long").alias("id_forma_pagamento"),
-        "id_passageiro", "id_origem", "id_destino", fare.alias("valor_receita"),
-        "hora_compra", "id_evento", "route_id")
+           .agg(F.min("route_id").alias("route_id"), *(F.min_by(c, "route_id").alias(c) for c in kept)))
+    return agg.withColumn("id_forma_pagamento", F.lit(CASH_PAYMENT_ID).cast("long"))
 
 
-# Money in cents is split into two exact longs (high and low parts) so that it fits a
-# fixed-width aggregation buffer whatever its size.
-_PART = 10 ** 9
+def tickets_with_new_keys(ticket: DataFrame, dim_calendario: DataFrame, stored: DataFrame) -> DataFrame:
+    """Tickets whose revenue key isn't stored yet; the key needs only the ticket and the calendar."""
+    calendar = calendar_keys(dim_calendario)
+    keyed = (ticket.withColumn("_day", X.timestamp_to_date("paid_at"))
+             .join(calendar, F.col("_day") == calendar.data_completa)
+             .withColumn("id_passageiro", F.col("passenger_id")).withColumn("hora_compra", X.time_of_day("paid_at")))
+    return anti_join_existing(keyed, stored, REVENUE_KEY).select(*ticket.columns)
 
 
 def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_calendario: DataFrame,
                  dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame,
-                 stored: DataFrame | None = None, candidates: DataFrame | None = None) -> FactLoad:
+                 stored: DataFrame | None = None) -> DataFrame:
     """Revenue rows keyed by (payment day, passenger, payment time).
 
     Per key the candidate with the lowest route id, then lowest event key, wins; the others
-    are skipped. On a refresh only keys new to ``stored`` are added. ``candidates`` may be
-    given when they were already computed with the passenger check (written once for
-    several uses).
+    are skipped. On a refresh only keys new to ``stored`` are added, and tickets with stored
+    keys are dropped before any other join.
 
     The passenger is part of the key, so whether it is in its dimension is a property of the
     key: the winner is chosen among candidates whose route checks pass, and the passenger
@@ -156,24 +140,32 @@ def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_ca
     adaptive execution may split a passenger holding a large share of the tickets, instead
     of partitioning every ticket by passenger before the key aggregation.
     """
-    if candidates is not None:
-        good = candidates.where("valid")
-        checked = True
-    else:
-        good = revenue_candidates(ticket, route, address, dim_calendario, None, dim_localidade,
-                                  dim_evento).where("route_ok")
-        checked = False
-    winners = revenue_winners(good)
-    if not checked:
-        passengers = broadcast_if_small(dim_passageiro.select(F.col("id_passageiro")), bounded_by=dim_passageiro)
-        winners = winners.join(passengers, "id_passageiro", "left_semi")
     if stored is not None:
-        winners = anti_join_existing(winners, stored, REVENUE_KEY)
+        ticket = tickets_with_new_keys(ticket, dim_calendario, stored)
+    good = revenue_candidates(ticket, route, address, dim_calendario, None, dim_localidade,
+                              dim_evento).where("route_ok")
+    passengers = broadcast_if_small(dim_passageiro.select(F.col("id_passageiro")), bounded_by=dim_passageiro)
+    return revenue_winners(good).join(passengers, "id_passageiro", "left_semi").select(*REVENUE_COLUMNS)
 
-    checked_candidates = candidates if candidates is not None else revenue_candidates(
-        ticket, route, address, dim_calendario, dim_passageiro, dim_localidade, dim_evento)
-    quarantine = checked_candidates.where(~F.col("valid"))
-    return FactLoad(winners.select(*REVENUE_COLUMNS), quarantine, candidates)
+
+def revenue_quarantine(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_calendario: DataFrame,
+                       dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame) -> DataFrame:
+    """Revenue candidates without a fare, or whose passenger, origin or destination is in no dimension.
+
+    The faulty routes and the unknown passengers are found first. Both are few, so only their
+    tickets go through the candidate joins.
+    """
+    routes = enriched_routes(route, address, dim_localidade, dim_evento)
+    bad_routes = materialize(routes.where("not (origin_ok and destination_ok and fare is not null)")
+                             .select("route_id").distinct())
+    strangers = materialize(ticket.select("passenger_id").distinct()
+                            .join(dim_passageiro.select(F.col("id_passageiro").alias("passenger_id")),
+                                  "passenger_id", "left_anti").where("passenger_id is not null"))
+    flagged = (ticket.join(broadcast_if_small(bad_routes.withColumn("_bad_route", F.lit(True))), "route_id", "left")
+               .join(broadcast_if_small(strangers.withColumn("_stranger", F.lit(True))), "passenger_id", "left"))
+    suspects = flagged.where("_bad_route or _stranger or passenger_id is null").select(*ticket.columns)
+    return revenue_candidates(suspects, route, address, dim_calendario, dim_passageiro, dim_localidade,
+                              dim_evento).where("not valid")
 
 
 def revenue_skipped_tickets(ticket: DataFrame, route: DataFrame, address: DataFrame,

@@ -22,14 +22,10 @@ from transit_dw.tables import DIMENSIONS, FACTS, WAREHOUSE, WAREHOUSE_ORDER
 class WarehouseModel:
     def __init__(self, sources: Sources, stored: dict[str, DataFrame] | None = None,
                  stored_placeholders: DataFrame | None = None,
-                 persist: Callable[[str, DataFrame], DataFrame] | None = None,
-                 keep_candidates: bool = False):
+                 persist: Callable[[str, DataFrame], DataFrame] | None = None):
         """``persist(name, df)`` writes a computed table and returns it read back; by default
-        tables are checkpointed to the shared working folder. With ``keep_candidates`` the
-        revenue candidates are written once, so the fact and its quarantine read them
-        instead of joining the ticket table twice."""
+        tables are written to the shared working folder."""
         self.sources = sources
-        self.keep_candidates = keep_candidates
         self._persist = persist or (lambda name, df: materialize(df))
         self.spark = sources.spark
         self.stored = stored or {}
@@ -54,6 +50,9 @@ class WarehouseModel:
         return self._added[name]
 
     def quarantine(self, name: str) -> DataFrame | None:
+        """Source rows that the table's load rejects, or None for a load that rejects none."""
+        if name == "fato_receita":
+            return FX.revenue_quarantine(**self.revenue_inputs())
         self.added(name)
         return self._quarantine.get(name)
 
@@ -114,8 +113,8 @@ class WarehouseModel:
         elif name == "dim_evento":
             self._set(name, D.dim_event(s.tourism_event, st))
         elif name == "fato_receita":
-            load = self.revenue_load()
-            self._set(name, load)
+            rows = FX.fact_revenue(**self.revenue_inputs(), stored=st)
+            self._added[name] = self._persist(name, rows)
         elif name == "fato_despesa":
             emp, veh = self.placeholder_values()
             m = FX.fact_expense_maintenance(s.maintenance, self.table("dim_veiculo"),
@@ -131,7 +130,7 @@ class WarehouseModel:
         """A fact's rows as a plan, not written: for a job that reads the fact once."""
         s = self.sources
         if name == "fato_receita":
-            return self.revenue_load().added
+            return FX.fact_revenue(**self.revenue_inputs())
         if name == "fato_despesa":
             emp, veh = self.placeholder_values()
             m = FX.fact_expense_maintenance(s.maintenance, self.table("dim_veiculo"),
@@ -141,18 +140,6 @@ class WarehouseModel:
             return FX.fact_expense(m, p).select(*WAREHOUSE[name].column_names)
         raise KeyError(name)
 
-    def revenue_load(self) -> FX.FactLoad:
-        s = self.sources
-        candidates = None
-        if self.keep_candidates:
-            candidates = materialize(FX.revenue_candidates(
-                s.ticket, s.route, s.address, self.table("dim_calendario"), self.table("dim_passageiro"),
-                self.table("dim_localidade"), self.table("dim_evento")))
-        return FX.fact_revenue(s.ticket, s.route, s.address, self.table("dim_calendario"),
-                               self.table("dim_passageiro"), self.table("dim_localidade"),
-                               self.table("dim_evento"), self.stored.get("fato_receita"),
-                               candidates=candidates)
-
     def revenue_inputs(self) -> dict[str, DataFrame]:
         s = self.sources
         return dict(ticket=s.ticket, route=s.route, address=s.address,

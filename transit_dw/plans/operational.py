@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from transit_dw.functions import expressions as X
 from transit_dw.operators import quality as Q
 from transit_dw.operators.joins import broadcast_if_small
-from transit_dw.operators.loading import insert_ignore_any_key, sample_rows
+from transit_dw.operators.loading import append_rows, insert_ignore_any_key, sample_rows
 from transit_dw.tables import OPERATIONAL
 
 CHECKED_TABLES = ("vehicle", "employee", "driver", "admin_staff", "maintenance", "passenger",
@@ -243,18 +243,10 @@ FROM route WHERE driver_id NOT IN (SELECT employee_id FROM driver WHERE employee
 
 
 def append_passengers(added: DataFrame, table_path: str) -> DataFrame:
-    """Appends ``added`` to the stored passenger table and returns the appended rows.
+    """Appends ``added`` to the stored passenger table and returns the appended rows; a repeated
+    id or tax id is an error."""
+    return append_rows(added, table_path, [["passenger_id"], ["cpf"]])
+
 
-    The rows are computed against the stored table, so they are written to a staging folder
-    first and appended from there; the stored table is never overwritten while being read.
-    """
-    from transit_dw.session import work_path
-
-    spark = added.sparkSession
-    staging = work_path(spark, "passenger_batch")
-    added.write.parquet(staging)
-    rows = spark.read.parquet(staging)
-    rows.write.mode("append").parquet(table_path)
-    return rows
 STREAM_TICKET_DEDUP_SQL = """
 SELECT passenger_id, route_id, min(paid_at) AS paid_at FROM ticket GROUP BY passenger_id, route_id"""

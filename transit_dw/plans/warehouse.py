@@ -4,6 +4,7 @@ Storage layout under a warehouse root folder (on shared storage):
 
 - ``builds/<id>/<table>``   Parquet tables written by a full build
 - ``deltas/<id>/<table>``   rows a refresh adds, appended as a new folder
+- ``loads/<id>/<table>``    tables loaded on their own, outside the published warehouse
 - ``quarantine/<id>/<table>`` rejected source rows of that run, with the reason
 - ``manifest/v<version>``   one single-file Parquet listing, per table, the folders that make it
 - ``exports/<id>/<table>``  headed CSV of each table; the newest run folder is the current export
@@ -92,6 +93,14 @@ class WarehouseStore:
         _, paths = current
         return {name: self.read(name, p) for name, p in paths.items()}
 
+    def register_views(self) -> list[str]:
+        """Makes the published tables known to SQL under their names, and returns the names."""
+        names = self.table_names()
+        tables = self.tables()
+        for name in names:
+            tables[name].createOrReplaceTempView(name)
+        return names
+
 
 def _writer(spark: SparkSession, folder: str, written: dict[str, str]):
     """A persist callback: write a table under ``folder`` and continue from the written rows."""
@@ -120,11 +129,27 @@ def check_warehouse(tables: dict[str, DataFrame]) -> DataFrame:
                                 limits=lambda d: [c for c, _ in d.text_limits], include_zero=True)
 
 
-def _validate(tables: dict[str, DataFrame], strict: bool) -> DataFrame:
-    """Checks every table; raises in strict mode when any constraint is broken."""
+def _validate(tables: dict[str, DataFrame], placeholders: DataFrame, strict: bool) -> DataFrame:
+    """Checks every table and raises when a constraint is broken.
+
+    The placeholder employee or vehicle of the expenses may be missing from its dimension;
+    rows that hold it are reported, and stop the run only in strict mode.
+    """
     summary = check_warehouse(tables)
     broken = [r for r in summary.collect() if r.violations > 0]
-    if strict and broken:
+    if broken and not strict:
+        held = placeholders.first()
+        allowed = {"foreign_key:id_funcionario": ("id_funcionario", held.employee_id),
+                   "foreign_key:id_veiculo": ("id_veiculo", held.vehicle_id)}
+
+        def by_placeholder(r) -> bool:
+            if r.table_name != "fato_despesa" or r.constraint not in allowed:
+                return False
+            column, value = allowed[r.constraint]
+            return tables["fato_despesa"].where(F.col(column) == value).count() == r.violations
+
+        broken = [r for r in broken if not by_placeholder(r)]
+    if broken:
         found = [f"{r.table_name} {r.constraint}: {r.violations}" for r in broken]
         raise ConstraintViolation("warehouse not published; violations: " + "; ".join(found))
     return summary
@@ -143,25 +168,38 @@ def build_warehouse(sources: Sources, root: str, strict: bool = False,
                     export: bool = True) -> DataFrame:
     """Full rebuild: events, dimensions, facts; validate; publish; export as CSV.
 
-    Returns one row per warehouse table with its row count. With ``strict`` any constraint
-    violation stops the run before publishing.
+    Returns one row per warehouse table with its row count. A constraint violation stops the
+    run before publishing; see :func:`_validate` for the one exception and ``strict``.
     """
     spark = sources.spark
     store = WarehouseStore(spark, root)
     run = _run_id()
     written: dict[str, str] = {}
-    model = WarehouseModel(sources, persist=_writer(spark, f"{store.root}/builds/{run}", written),
-                           keep_candidates=True)
+    model = WarehouseModel(sources, persist=_writer(spark, f"{store.root}/builds/{run}", written))
     model.compute_all()                # placeholders and dimensions (events among them), then facts
     _write_quarantine(model, f"{store.root}/quarantine/{run}")
     tables = {n: model.table(n) for n in WAREHOUSE_ORDER}
-    _validate(tables, strict)
+    _validate(tables, model.placeholders(), strict)
     store.publish({n: [written[n]] for n in [*WAREHOUSE_ORDER, PLACEHOLDERS]})
     if export:
         export_csv(tables, f"{store.root}/exports/{run}")
     return row_counts(tables)
 
 
+def load_table(sources: Sources, name: str, root: str, prepare: tuple[str, ...] = ()) -> DataFrame:
+    """Loads one table, with the dimensions it refers to, and returns it as written.
+
+    Rows go to ``loads/<id>/<table>`` and rejected source rows to ``quarantine/<id>/<table>``
+    under ``root``. The published warehouse doesn't change.
+    """
+    run, root = _run_id(), root.rstrip("/")
+    model = WarehouseModel(sources, persist=_writer(sources.spark, f"{root}/loads/{run}", {})).prepare(*prepare)
+    table, rejected = model.table(name), model.quarantine(name)
+    if rejected is not None:
+        rejected.write.mode("errorifexists").parquet(f"{root}/quarantine/{run}/{name}")
+    return table
+
+
 def refresh_warehouse(sources: Sources, root: str, strict: bool = False) -> DataFrame:
     """Adds only new keys to the published warehouse; stored rows never change.
 
@@ -180,11 +218,11 @@ def refresh_warehouse(sources: Sources, root: str, strict: bool = False) -> Data
     run = _run_id()
     written: dict[str, str] = {}
     model = WarehouseModel(sources, stored=stored, stored_placeholders=placeholders,
-                           persist=_writer(spark, f"{store.root}/deltas/{run}", written), keep_candidates=True)
+                           persist=_writer(spark, f"{store.root}/deltas/{run}", written))
     model.compute_all()
     _write_quarantine(model, f"{store.root}/quarantine/{run}")
     tables = {n: model.table(n) for n in WAREHOUSE_ORDER}
-    _validate(tables, strict)
+    _validate(tables, placeholders, strict)
     new_paths = {n: paths[n] + ([written[n]] if n in written else []) for n in WAREHOUSE_ORDER}
     new_paths[PLACEHOLDERS] = paths[PLACEHOLDERS]
     store.publish(new_paths)
