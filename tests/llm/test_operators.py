@@ -213,3 +213,16 @@ def test_fingerprints_tell_edited_from_other_texts(spark, docs, rows, empty):
         by_text.setdefault((r.doc_id, r.n_chars), set()).add(r.fingerprint)
     assert all(len(v) == 1 for v in by_text.values())
     assert fingerprints.compare_with_edited(empty).count() == 0
+
+
+def test_the_gram_test_never_rules_out_a_place_within_the_edit_budget():
+    rng = np.random.default_rng(5)
+    for size in (1, 3, 12, 80, 200):
+        item = rng.integers(97, 105, size, dtype=np.uint8)
+        index = contamination.ItemIndex([1], [item.tobytes()], 0.08)
+        for _ in range(30):
+            text = item.copy()
+            text[rng.integers(0, size, index.budgets[0])] = 122
+            around = np.concatenate([rng.integers(97, 105, 9, dtype=np.uint8), text])
+            assert contamination.edit_distance(item.tobytes(), around.tobytes(), index.budgets[0])[0] <= index.budgets[0]
+            assert index.may_hold(0, contamination.four_gram_codes(around))

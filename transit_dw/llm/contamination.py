@@ -3,7 +3,7 @@
 An item may differ from a passage by an edit budget in proportion to its length. Cut into one more
 piece than that budget, it must have a piece that no edit touched (the pigeonhole principle). So
 each text is searched for exact pieces, and only the places around a hit are compared, with Myers'
-bit-parallel edit distance.
+bit-parallel edit distance. Places that share too few short runs with the item are passed over first.
 """
 
 from __future__ import annotations
@@ -67,12 +67,23 @@ def edit_distance(item: bytes, text: bytes, most: int) -> tuple[int, int]:
     return best, end
 
 
+def four_gram_codes(data: np.ndarray) -> np.ndarray:
+    """A 16-bit hash of each run of four bytes."""
+    if len(data) < 4:
+        return np.zeros(0, np.uint16)
+    value = data[:-3].astype(np.uint32)
+    for k in (1, 2, 3):
+        value = value << np.uint32(8) | data[k : len(data) - 3 + k]
+    return (value * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.uint16)
+
+
 class ItemIndex:
     """The pieces of a block of test items, to be looked up at every place of a text."""
 
     def __init__(self, ids: list[int], texts: list[bytes], edit_share: float):
         self.ids, self.texts = ids, texts
         self.budgets = [int(len(t) * edit_share) for t in texts]
+        self.codes = [four_gram_codes(np.frombuffer(t, np.uint8)) for t in texts]
         cuts = [np.linspace(0, len(t), e + 2).astype(int) for t, e in zip(texts, self.budgets)]
         self.size = min((int(np.diff(c).min()) for c in cuts), default=1)
         rows = [(i, a) for i, c in enumerate(cuts) for a in c[:-1].tolist()]
@@ -83,6 +94,16 @@ class ItemIndex:
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[(self.keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
 
+    def may_hold(self, item: int, text_codes: np.ndarray) -> bool:
+        """False only if no part of a text with these codes is within the item's budget.
+
+        An edit breaks at most four of the item's four-byte runs; all others must be in the text.
+        """
+        codes = self.codes[item]
+        there = np.zeros(1 << 16, bool)
+        there[text_codes] = True
+        return np.count_nonzero(there[codes]) >= len(codes) - 4 * self.budgets[item]
+
     def hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each piece found in ``data``: the item, and where it would start without edits."""
         grams = gram_hashes(data, self.size)
@@ -124,6 +145,7 @@ def _search(docs: DataFrame, index: ItemIndex) -> DataFrame:
         for batch in slices(batches, "text"):
             data, ends = text_bytes(batch.column("text"))
             words, offsets, origin = plain(data, ends)
+            codes = four_gram_codes(words)
             item, start = index.hits(words)
             budget, size = np.array(index.budgets, np.int64)[item], np.array([len(t) for t in index.texts], np.int64)[item]
             # A hit lies in one text, and so does what is compared around it.
@@ -136,6 +158,8 @@ def _search(docs: DataFrame, index: ItemIndex) -> DataFrame:
                     continue
                 low, high = max(int(offsets[d]), s - 2 * e), min(int(offsets[d + 1]), s + n + 3 * e)
                 done = (d, i, s + e)
+                if not index.may_hold(i, codes[low : max(low, high - 3)]):
+                    continue
                 edits, end = edit_distance(index.texts[i], words[low:high].tobytes(), e)
                 if edits <= e and edits < best.get((d, i), (e + 1,))[0]:
                     best[d, i] = (edits, max(low, low + end - n), low + end)
