@@ -134,6 +134,26 @@ def test_near_copies_share_a_class(docs, empty):
     assert near_copies.near_copy_classes(empty).count() == 0
 
 
+def test_near_copies_meet_in_a_large_group_of_looser_ones(spark):
+    # Made-up texts: a third of them are variants of one text, in pairs that are closer to each other than to the rest.
+    base, pick = prose(7, 240).split(), np.random.Generator(np.random.PCG64(8))
+
+    def edited(words, edits):
+        words = list(words)
+        for at in pick.choice(len(words), edits, replace=False):
+            words[at] = f"w{pick.integers(1 << 40)}"
+        return words
+
+    texts = [" ".join(edited(variant, 2)) for variant in (edited(base, 4) for _ in range(300)) for _ in range(2)]
+    found, _, offsets = near_copies.shingles(pa.array(texts))
+    sets = [set(found[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
+    alike = [i for i in range(0, 600, 2) if len(sets[i] & sets[i + 1]) >= 0.8 * len(sets[i] | sets[i + 1])]
+    docs = spark.createDataFrame([*enumerate(texts), *((1000 + i, prose(1000 + i, 60)) for i in range(1200))], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()}
+    assert len(alike) > 200 and sum(classes[i] == classes[i + 1] for i in alike) >= 0.99 * len(alike)
+    assert len({classes[i] for i in range(600)}) > 200
+
+
 def test_edited_test_items_are_found(spark, docs, empty):
     item = prose(3, 90)[:200]
     broken = item.replace("o", "u", 3).replace(" ", ", ", 4)
