@@ -154,6 +154,13 @@ def test_near_copies_meet_in_a_large_group_of_looser_ones(spark):
     assert len({classes[i] for i in range(600)}) > 200
 
 
+def test_a_group_with_a_third_of_all_texts_keeps_its_similarity():
+    found, often = np.arange(100, dtype=np.uint64), np.ones(100, np.int64)
+    counts = np.where(np.arange(near_copies.COUNTERS) < 80, 100, 1)
+    weights = near_copies.WeightedSampler(counts, 300).weights(found, often)
+    assert near_copies.weighted_jaccard((found[:90], weights[:90]), (np.delete(found, slice(80, 90)), np.delete(weights, slice(80, 90)))) >= 0.8
+
+
 def test_edited_test_items_are_found(spark, docs, empty):
     item = prose(3, 90)[:200]
     broken = item.replace("o", "u", 3).replace(" ", ", ", 4)
