@@ -215,15 +215,24 @@ def test_grades_hold_on_texts_not_seen(spark):
 def test_language_model_probabilities_sum_to_one(spark, docs, empty):
     model = language_model.train(docs, shared_folder(spark, "test-model"))
     words = np.unique(np.concatenate([language_model.text_words(pa.array([r.text]))[0] for r in docs.collect()]))
-    before = language_model.text_words(pa.array(["river"]))[0][0]
-    pairs = np.ravel(np.column_stack([np.full(len(words) + 1, before), np.append(words, 12345 << 32)]))
-    _, _, score = model.score(pairs.astype(np.uint64), np.array([0, len(pairs)]))
-    assert abs((10 ** score[1::2]).sum() - 1) < 1e-6
+    for text in ("river", "river stone", "the nowhere"):
+        before = language_model.text_words(pa.array([text]))[0][:-1]
+        texts = np.column_stack([np.tile(before, (len(words) + 1, 1)), np.append(words, np.uint64(12345 << 32))])
+        _, _, score = model.score(texts.ravel(), np.arange(len(texts) + 1) * texts.shape[1])
+        assert abs((10 ** score.reshape(texts.shape)[:, -1]).sum() - 1) < 1e-6
     scored = language_model.score_texts(docs, model)
     assert scored.count() == docs.count() and scored.where("score >= 0 or isnan(score)").count() == 0
     assert language_model.score_texts(empty, language_model.train(empty, shared_folder(spark, "test-model"))).count() == 0
 
 
+def test_language_model_sees_two_words_before(spark):
+    texts = ["old river bend", "new river mouth"] * 20 + [prose(i, 30) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_model.train(docs, shared_folder(spark, "test-model"))
+    seen, other = (model.score(*language_model.text_words(pa.array([t])))[2][2] for t in ("old river bend", "new river bend"))
+    assert seen > other + 0.5
+
+
 def test_main_text_of_a_page(spark):
     page = ("<nav><a>Home</a></nav><article><h1>Fog &amp; ice</h1><p>A  short<br>note<p>More.</article><div class='comments'><p>I liked this note very much.</p></div>"
             "<script>var a = '<p>no</p>';</script><footer>The Fog Post, printed each day in our own house</footer>")

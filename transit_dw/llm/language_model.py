@@ -1,13 +1,15 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark and mapped into memory to score.
+"""An interpolated modified Kneser-Ney trigram model, counted in Spark and mapped into memory to score.
 
-Counting tasks sum up word pairs before they send them on. The task that gets a part writes it as
+Counting tasks sum up word triples before they send them on. The task that gets a part writes it as
 sorted arrays of hashes and counts, files that scoring tasks map instead of loading: workers on one
 machine share the pages, and only what a text needs is read. A pair is kept as 32 bits of the hash of
-each word; word counts, which tell known from unknown words, go by 64 bits.
+each word, a triple as 40 bits for its first two words and 24 for the last; word counts, which tell
+known from unknown words, go by 64 bits.
 """
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,13 +22,16 @@ from pyspark.sql import functions as F
 
 from transit_dw.llm.records import BLOB, all_by_kind, blob_rows, from_bytes, to_bytes
 from transit_dw.llm.tables import open_folder, shared_folder, task_count, whole_table
-from transit_dw.llm.text_arrays import lower_ascii, slices, span_hashes, text_bytes, word_bounds
-from transit_dw.session import materialize
+from transit_dw.llm.text_arrays import lower_ascii, mix, slices, span_hashes, text_bytes, word_bounds
 
 START, END = np.uint64(0x5BD1E99511111111), np.uint64(0xC2B2AE3D22222222)
-HALF = np.uint64(32)
+HALF, LAST = np.uint64(32), np.uint64(24)
 MOST_PENDING = 4_000_000
 COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
+#: Most keys occur once; they are listed without a count, and a context seen once isn't listed at all.
+ONCE = np.dtype([("key", "<u8")])
+#: A triple with what its key lacks of the last two words.
+TRIPLE = np.dtype([("key", "<u8"), ("before", "<u4"), ("rest", "u1"), ("count", "<u4")])
 #: A context: how often it occurs, and how many words follow it once, twice, and more often.
 CONTEXT = np.dtype([("key", "<u8"), ("total", "<u4"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
 MANIFEST = "kind string, part int, path string, rows long, total long, n1 long, n2 long, n3 long, n4 long"
@@ -47,6 +52,20 @@ def pairs(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return before >> HALF << HALF | words >> HALF
 
 
+def triples(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each word with the two before it; start marks stand before a text."""
+    pair = pairs(words, offsets)
+    context = np.concatenate([[START], pair[:-1]])
+    context[offsets[:-1]] = START >> HALF << HALF | START >> HALF
+    return mix(context) >> LAST << LAST | pair << HALF >> HALF + np.uint64(8)
+
+
+def counted_triples(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    pair, out = pairs(words, offsets), np.empty(len(words), TRIPLE)
+    out["key"], out["before"], out["rest"], out["count"] = triples(words, offsets), pair >> HALF, pair & np.uint64(255), 1
+    return summed(out)
+
+
 def summed(records: np.ndarray) -> np.ndarray:
     """One record for each key, with its counts added up, in order of the keys."""
     records = records[np.argsort(records["key"])]
@@ -76,8 +95,8 @@ def _by_range(records: np.ndarray, parts: int, kind: str) -> Iterator[tuple[int,
 
 
 def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Words and pairs of a task's texts with their counts, sent on when many have come together."""
-    pending: dict[str, list[np.ndarray]] = {"word": [], "pair": []}
+    """Words and triples of a task's texts with their counts, sent on when many have come together."""
+    pending: dict[str, list[np.ndarray]] = {"word": [], "triple": []}
 
     def send() -> pa.RecordBatch:
         rows = [row for kind, found in pending.items() if found for row in _by_range(summed(np.concatenate(found)), parts, kind)]
@@ -88,18 +107,18 @@ def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
     for batch in slices(batches, "text"):
         words, offsets = text_words(batch.column("text"))
         pending["word"].append(counted(words))
-        pending["pair"].append(counted(pairs(words, offsets)))
-        if sum(map(len, pending["pair"])) > MOST_PENDING:
+        pending["triple"].append(counted_triples(words, offsets))
+        if sum(map(len, pending["triple"])) > MOST_PENDING:
             yield send()
     yield send()
 
 
 class _Files:
-    """Writes arrays to a folder and lists them with the counts that discounts are made of."""
+    """Writes arrays to a folder and lists them, after those ``listed`` before, with the counts that discounts are made of."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, listed: list[bytes]):
         self.system, self.base = open_folder(folder)
-        self.rows: list[tuple] = []
+        self.rows = [tuple(json.loads(row)) for row in listed]
 
     def write(self, kind: str, part: int, records: np.ndarray, counts: np.ndarray) -> None:
         name = f"{kind}-{part:06d}-{uuid.uuid4().hex}"
@@ -109,48 +128,65 @@ class _Files:
         few = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
         self.rows.append((kind, part, name, len(records), int(counts.sum(dtype=np.int64)), *few))
 
+    def write_followers(self, kind: str, part: int, found: np.ndarray, last: np.uint64) -> None:
+        """Writes ascending keys with their counts, and the contexts that they follow."""
+        once = found["count"] == 1
+        self.write(f"{kind} once", part, found[once][["key"]], found["count"][once])
+        self.write(kind, part, found[~once][["key", "count"]], found["count"][~once])
+        before = contexts(found, last)
+        before = before[before["total"] > 1]
+        self.write(f"{kind} context", part, before, before["total"])
+
+    def sent_on(self) -> list[tuple[int, str, bytes]]:
+        return [(row[1], "file", json.dumps(row).encode()) for row in self.rows]
+
     def manifest(self) -> pa.RecordBatch:
         names = [field.split()[0] for field in MANIFEST.split(", ")]
         types = [pa.string(), pa.int32(), pa.string()] + [pa.int64()] * 6
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in self.rows], t) for i, t in enumerate(types)], names)
 
 
-def _write_counts(batches: Iterator[pa.RecordBatch], folder: str, parts: int) -> Iterator[pa.RecordBatch]:
-    """Writes a part's words, pairs and contexts; sends on how many contexts each word follows."""
+def contexts(found: np.ndarray, last: np.uint64) -> np.ndarray:
+    """The contexts of ascending keys whose lower ``last`` bits are the word that follows."""
+    before = found["key"] >> last
+    first = np.flatnonzero(np.concatenate([[True] * bool(len(found)), before[1:] != before[:-1]]))
+    out = np.zeros(len(first), CONTEXT)
+    if len(first):
+        out["key"] = before[first]
+        for name, counts in (("total", found["count"]), ("once", found["count"] == 1), ("twice", found["count"] == 2), ("more", found["count"] > 2)):
+            out[name] = np.add.reduceat(counts, first, dtype=np.int64)
+    return out
+
+
+def _write_triples(batches: Iterator[pa.RecordBatch], folder: str, parts: int) -> Iterator[pa.RecordBatch]:
+    """Writes a part's words and triples; sends on how many words each pair follows."""
     data = all_by_kind(batches)
     if not data:
         return
-    files = _Files(folder)
-    words, found = (summed(from_bytes(data.pop(kind, []), COUNT)) for kind in ("word", "pair"))
+    files = _Files(folder, [])
+    words, found = summed(from_bytes(data.pop("word", []), COUNT)), summed(from_bytes(data.pop("triple", []), TRIPLE))
     part = int(key_part((found if len(found) else words)["key"][:1], parts)[0])
     files.write("word", part, words, words["count"])
-    files.write("pair", part, found, found["count"])
-    before = found["key"] >> HALF
-    first = np.flatnonzero(np.concatenate([[True] * bool(len(found)), before[1:] != before[:-1]]))
-    contexts = np.zeros(len(first), CONTEXT)
-    if len(first):
-        contexts["key"] = before[first]
-        for name, counts in (("total", found["count"]), ("once", found["count"] == 1), ("twice", found["count"] == 2), ("more", found["count"] > 2)):
-            contexts[name] = np.add.reduceat(counts, first, dtype=np.int64)
-    files.write("context", part, contexts, contexts["total"])
-    follows = counted(found["key"] << HALF)
-    rows = blob_rows(list(_by_range(follows, parts, "follow")))
-    listed = files.manifest()
-    empty = pa.nulls(rows.num_rows, pa.string())
-    # Two kinds of rows leave this task: lists of files, and counts for the next one.
-    yield pa.RecordBatch.from_arrays([*listed.columns, pa.nulls(listed.num_rows, pa.binary())], [*listed.schema.names, "data"])
-    yield pa.RecordBatch.from_arrays(
-        [rows.column("kind"), rows.column("part"), empty, *[pa.nulls(rows.num_rows, pa.int64())] * 6, rows.column("data")],
-        [*listed.schema.names, "data"])
+    files.write_followers("triple", part, found, LAST)
+    last = (found["key"] & np.uint64((1 << 24) - 1)) << np.uint64(8) | found["rest"]
+    yield blob_rows([*files.sent_on(), *_by_range(counted(found["before"].astype(np.uint64) << HALF | last), parts, "pair")])
+
+
+def _write_pairs(batches: Iterator[pa.RecordBatch], folder: str, parts: int) -> Iterator[pa.RecordBatch]:
+    """Writes a part's pairs; sends on how many contexts each word follows."""
+    data = all_by_kind(batches)
+    files, found = _Files(folder, data["file"]), summed(from_bytes(data["pair"], COUNT))
+    if len(found):
+        files.write_followers("pair", int(key_part(found["key"][:1], parts)[0]), found, HALF)
+    yield blob_rows([*files.sent_on(), *_by_range(counted(found["key"] << HALF), parts, "follow")])
 
 
 def _write_follows(batches: Iterator[pa.RecordBatch], folder: str, parts: int) -> Iterator[pa.RecordBatch]:
     data = all_by_kind(batches)
-    if data:
-        follows = summed(from_bytes(data["follow"], COUNT))
-        files = _Files(folder)
+    files, follows = _Files(folder, data["file"]), summed(from_bytes(data["follow"], COUNT))
+    if len(follows):
         files.write("follow", int(key_part(follows["key"][:1], parts)[0]), follows, follows["count"])
-        yield files.manifest()
+    yield files.manifest()
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -162,15 +198,16 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, third], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.9])
 
 
-class BigramModel:
+class TrigramModel:
     """The model's files and totals; a worker maps the files when it first scores with them."""
 
     def __init__(self, folder: str, rows: list, parts: int):
         self.folder, self.parts, self.maps = folder, parts, {}
         self.files = {(r.kind, r.part): (r.path, r.rows) for r in rows if r.rows}
-        sums = {kind: np.sum([[r.rows, r.total, r.n1, r.n2, r.n3, r.n4] for r in rows if r.kind == kind] or [[0] * 6], axis=0)
-                for kind in ("word", "pair", "follow")}
+        sums = {kind: np.sum([[r.rows, r.total, r.n1, r.n2, r.n3, r.n4] for r in rows if r.kind in (kind, f"{kind} once")] or [[0] * 6], axis=0)
+                for kind in ("word", "triple", "pair", "follow")}
         self.words, self.tokens = (int(x) for x in sums["word"][:2])
+        self.taken_wide = discounts(*sums["triple"][2:].tolist())
         self.taken = discounts(*sums["pair"][2:].tolist())
         self.pairs = int(sums["follow"][1])
         self.taken_below = discounts(*sums["follow"][2:].tolist())
@@ -192,8 +229,9 @@ class BigramModel:
             self.maps[kind, part] = columns
         return self.maps[kind, part]
 
-    def look_up(self, kind: str, keys: np.ndarray, dtype: np.dtype = COUNT, part_of: np.ndarray | None = None) -> np.ndarray:
-        """The records of ascending keys, with zeros for those not there."""
+    def look_up(self, kind: str, keys: np.ndarray, dtype: np.dtype = COUNT, part_of: np.ndarray | None = None,
+                last: np.uint64 = np.uint64(0)) -> np.ndarray:
+        """The records of ascending keys, with zeros for those not there. The ``last`` bits may differ if they are 0 in ``keys``."""
         out = np.zeros(len(keys), dtype)
         part = key_part(keys if part_of is None else part_of, self.parts)
         cuts = np.searchsorted(part, np.arange(self.parts + 1))
@@ -202,7 +240,7 @@ class BigramModel:
                 continue
             own = keys[cuts[p] : cuts[p + 1]]
             at = np.minimum(np.searchsorted(columns["key"], own), len(columns["key"]) - 1)
-            hit = columns["key"][at] == own
+            hit = columns["key"][at] >> last == own >> last
             for name in dtype.names:
                 out[name][cuts[p] : cuts[p + 1]][hit] = columns[name][at[hit]]
         return out
@@ -215,15 +253,21 @@ class BigramModel:
         halves = distinct >> HALF << HALF  # ascending, like the hashes themselves
         follows = self.look_up("follow", halves)["count"].astype(np.int64)
         below = (follows - self.taken_below[np.minimum(follows, 3)]) / max(1, self.pairs) + self.least
-        found, pair_place = np.unique(pairs(words, offsets), return_inverse=True)
-        count = self.look_up("pair", found)["count"].astype(np.int64)
-        before, context_place = np.unique(found >> HALF, return_inverse=True)
-        context = self.look_up("context", before, CONTEXT, before << HALF)[context_place]
-        total = np.maximum(1, context["total"]).astype(float)
-        left = np.where(context["total"] == 0, 1.0, (
-            self.taken[1] * context["once"] + self.taken[2] * context["twice"] + self.taken[3] * context["more"]) / total)
-        direct = (count - self.taken[np.minimum(count, 3)]) / total
-        return seen[place], base[place], np.log10(direct[pair_place] + left[pair_place] * below[place])
+        chance = below[place]
+        for keys, kind, last, taken in ((pairs(words, offsets), "pair", HALF, self.taken), (triples(words, offsets), "triple", LAST, self.taken_wide)):
+            found, key_place = np.unique(keys, return_inverse=True)
+            count = self.look_up(kind, found)["count"].astype(np.int64) + (self.look_up(f"{kind} once", found, ONCE)["key"] > 0)
+            before, context_place = np.unique(found >> last, return_inverse=True)
+            context = self.look_up(f"{kind} context", before, CONTEXT, before << last)
+            single = (context["total"] == 0) & (self.look_up(f"{kind} once", before << last, ONCE, last=last)["key"] > 0)
+            context["total"][single] = context["once"][single] = 1
+            context = context[context_place]
+            total = np.maximum(1, context["total"]).astype(float)
+            left = np.where(context["total"] == 0, 1.0, (
+                taken[1] * context["once"] + taken[2] * context["twice"] + taken[3] * context["more"]) / total)
+            direct = (count - taken[np.minimum(count, 3)]) / total
+            chance = direct[key_place] + left[key_place] * chance
+        return seen[place], base[place], np.log10(chance)
 
 
 def map_file(folder: str, name: str) -> np.ndarray:
@@ -240,19 +284,18 @@ def map_file(folder: str, name: str) -> np.ndarray:
         return np.memmap(copy.name, np.uint8, "r")
 
 
-def train(docs: DataFrame, folder: str) -> BigramModel:
-    """Counts the words and pairs of all texts of ``docs`` and writes the model to ``folder``."""
+def train(docs: DataFrame, folder: str) -> TrigramModel:
+    """Counts the words, pairs and triples of all texts of ``docs`` and writes the model to ``folder``."""
     parts = task_count(docs)
     counts = docs.select("text").mapInArrow(partial(_count, parts=parts), BLOB).repartitionById(parts, "part")
-    written = materialize(counts.mapInArrow(partial(_write_counts, folder=folder, parts=parts), MANIFEST + ", data binary"))
-    follows = written.where("path is null").select("part", "kind", "data").repartitionById(parts, "part")
-    listed = follows.mapInArrow(partial(_write_follows, folder=folder, parts=parts), MANIFEST)
-    # A row for each file: four for each part.
-    rows = written.where("path is not null").drop("data").collect() + listed.collect()
-    return BigramModel(folder, rows, parts)
+    for write in (_write_triples, _write_pairs):
+        counts = counts.mapInArrow(partial(write, folder=folder, parts=parts), BLOB).repartitionById(parts, "part")
+    # A row for each file: eight for each part.
+    rows = counts.mapInArrow(partial(_write_follows, folder=folder, parts=parts), MANIFEST).collect()
+    return TrigramModel(folder, rows, parts)
 
 
-def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """``docs`` without ``text``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     Scores are log10 probabilities of the whole text and its end; ``10 ** (-score / n_tokens)`` is the
