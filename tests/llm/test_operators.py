@@ -241,6 +241,16 @@ def test_main_text_of_a_page(spark):
     assert found == {1: ("Fog & ice\n\nA short note\n\nMore.", 30), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><meta charset=utf-8><title>No</title><script>if (a<b) '<p>no</p>'</script><body><p>Fog.</p><p>Ice.</p>",
+    "<head><title>No</title><link href=a><p>Fog.<p>Ice.",
+    "<head><title>No</title></head><p>Fog.</p><svg width='1'/><p>Ice.</p><svg><text>no</text></svg>",
+    "<p>Fog.</p><iframe src='a' /><p>Ice.</p>",
+    "<header><p>Fog.</p></header><svg><path d='a'/><text>no</text></svg><p>Ice.</p>"])
+def test_elements_without_an_end_tag_leave_the_text_after_them(page):
+    assert [b[0] for b in main_text.text_blocks(page)] == ["Fog.", "Ice."]
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark, docs, rows, empty):
     found = fingerprints.compare_with_edited(docs).collect()
     assert len(found) == len(rows) and all(0 <= v <= 1 for r in found for v in (r.near_edited, r.near_next))

@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from transit_dw.llm.tables import whole_table
 from transit_dw.llm.text_arrays import slices
 
-#: A comment, an element whose content is no text, a tag, or text up to the next "<".
+#: What a head can hold. One without an end tag ends before the first other element.
+_IN_HEAD = (r"(?:[^<]++|<!--.*?(?:-->|\Z)|" + "|".join(rf"<{name}\b(?:[^>]*/>|[^>]*>.*?(?:</{name}\s*>|\Z))" for name in ("title", "script", "style", "noscript", "template"))
+            + r"|<(?!/head\b|(?!(?:base|basefont|bgsound|link|meta|noframes)\b)[a-z]))*+")
+#: A comment, an element whose content is no text (none if it closes itself), a tag, or text up to the next "<".
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select|iframe)\b"
+    rf"(?:[^>]*/>|(?<=<head)[^>]*>{_IN_HEAD}(?:</head\s*>)?|(?<!<head)[^>]*>.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[A-Za-z][a-z]+|[A-Z]+")
