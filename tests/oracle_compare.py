@@ -25,6 +25,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 def norm(v):
     if v is None:
         return None
+    if isinstance(v, list):
+        return tuple(map(norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

@@ -114,3 +114,18 @@ def test_append_refuses_a_key_clash(spark, scratch):
     assert spark.read.parquet(f"{scratch}/t").count() == 2
     L.append_rows(spark.createDataFrame([(3, "333"), (4, None)], schema), f"{scratch}/t", [["id"], ["cpf"]])
     assert rows(spark.read.parquet(f"{scratch}/t").where("id > 2"), "id") == [(3,), (4,)]
+
+
+def test_a_batch_is_appended_whole_or_refused_whole(spark, scratch):
+    schema = "id long, cpf string, name string"
+    path, keys = f"{scratch}/people", [["id"], ["cpf"]]
+    spark.createDataFrame([(1, "111", "Ana"), (2, None, "Bia")], schema).write.parquet(path)
+    # Row 5 clashes by both keys and counts once; 7 repeats itself; null tax ids never clash.
+    bad = spark.createDataFrame([(1, "111", "x"), (5, "111", "x"), (6, "666", "x"), (7, "777", "x"), (7, "777", "x"), (8, None, "x")], schema)
+    assert L.append_or_refuse(bad, path, keys) == {"batch_rows": 6, "clashing_rows": 4, "appended_rows": 0, "stored_rows": 2}
+    assert spark.read.parquet(path).count() == 2
+    good = spark.createDataFrame([(6, "666", "x"), (8, None, "x"), (9, None, "y")], schema)
+    assert L.append_or_refuse(good, path, keys) == {"batch_rows": 3, "clashing_rows": 0, "appended_rows": 3, "stored_rows": 5}
+    assert L.append_or_refuse(good, path, keys) == {"batch_rows": 3, "clashing_rows": 3, "appended_rows": 0, "stored_rows": 5}
+    nothing = spark.createDataFrame([], schema)
+    assert L.append_or_refuse(nothing, path, keys) == {"batch_rows": 0, "clashing_rows": 0, "appended_rows": 0, "stored_rows": 5}

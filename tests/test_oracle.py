@@ -10,8 +10,11 @@ from transit_dw.plans import dimensions as D
 from transit_dw.plans import events as EV
 from transit_dw.plans import facts as FX
 from transit_dw.plans import operational as OP
+from transit_dw.plans import people as PE
 from transit_dw.plans import reports as R
+from transit_dw.plans import trips as TR
 from transit_dw.plans.model import warehouse_sql as W
+from transit_dw.plans.warehouse import REVENUE_DETAILS_SQL
 
 CASES = {
     "dim_calendar": (jobs.dim_calendar, W(D.DIM_CALENDAR_SQL)),
@@ -26,6 +29,11 @@ CASES = {
     "fact_expense_maintenance": (jobs.fact_expense_maintenance, W(FX.FACT_EXPENSE_MAINTENANCE_SQL)),
     "fact_expense_payroll": (jobs.fact_expense_payroll, W(FX.FACT_EXPENSE_PAYROLL_SQL)),
     "expense_placeholders": (jobs.expense_placeholders, FX.EXPENSE_PLACEHOLDERS_SQL),
+    "revenue_quarantine": (jobs.revenue_quarantine, W(FX.REVENUE_QUARANTINE_SQL)),
+    "warehouse_star_view": (jobs.warehouse_star_view, W(REVENUE_DETAILS_SQL)),
+    "overlapping_trips": (jobs.overlapping_trips, TR.OVERLAPPING_TRIPS_SQL),
+    "suggestion_first_trips": (jobs.suggestion_first_trips, TR.SUGGESTION_FIRST_TRIPS_SQL),
+    "residents_by_city": (jobs.residents_by_city, PE.RESIDENTS_BY_CITY_SQL),
     "revenue_skipped_tickets": (jobs.revenue_skipped_tickets, W(FX.REVENUE_SKIPPED_TICKETS_SQL)),
     "expense_skipped_rows": (jobs.expense_skipped_rows, W(FX.EXPENSE_SKIPPED_ROWS_SQL)),
     "ticket_event_matches": (jobs.ticket_event_matches, W(FX.TICKET_EVENT_MATCHES_SQL)),

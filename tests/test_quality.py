@@ -1,7 +1,11 @@
+import datetime as dt
+import json
 from decimal import Decimal
 
+from tiny import tiny_sources
 from transit_dw.operators import quality as Q
 from transit_dw.plans import operational as OP
+from transit_dw.session import work_path
 from transit_dw.tables import OPERATIONAL
 
 
@@ -46,3 +50,19 @@ def test_shared_tax_ids_and_plates(spark):
     v = spark.createDataFrame([(5, "Van", "abc-1234", None), (6, "Van", "ABC1234X", None), (7, "Van", "ABD1234", None)],
                               "vehicle_id long, vehicle_type string, plate string, description string")
     assert sorted((r.vehicle_id, r.first_id) for r in OP.duplicate_plates(v).collect()) == [(5, 5), (6, 5)]
+
+
+def test_violating_rows_keep_all_values_and_add_up_to_the_summary(spark):
+    at = dt.datetime(2025, 1, 2, 3, 4, 5, 678_901)
+    src = tiny_sources(spark, ticket=[(at, 2, 10), (at, 2, 10), (None, 3, 11), (at, 9, 10)], route=[(10, at, at, None, 1, 1, 1, 1)],
+                       passenger=[(2, "Ana", "1", None), (3, "Rui", "2", dt.date(1990, 1, 1))])
+    violating = OP.quarantine_violations({t: src.get(t) for t in OP.CHECKED_TABLES}, work_path(spark, "quarantine"))
+    rows = [r for r in OP.violation_rows(violating).collect() if r.table_name == "ticket"]
+    assert sorted((r.row_key, *r.constraints) for r in rows) == [
+        ("2|10", "unique:passenger_id,route_id"), ("2|10", "unique:passenger_id,route_id"),
+        ("3|11", "foreign_key:route_id", "not_null:paid_at"), ("9|10", "foreign_key:passenger_id")]
+    assert json.loads(next(r for r in rows if r.row_key == "9|10").row_values) == {
+        "paid_at": "2025-01-02T03:04:05.678901", "passenger_id": 9, "route_id": 10}
+    summary = {(r.table_name, r.constraint): r.violations for r in OP.violation_summary(violating).collect()}
+    assert summary["ticket", "unique:passenger_id,route_id"] == 2 and summary["passenger", "not_null:born_on"] == 1
+    assert summary["route", "not_null:fare"] == 1 and ("passenger", "unique:cpf") not in summary

@@ -43,6 +43,13 @@ def time_of_day(ts) -> Column:
                     F.lpad(seconds, 9, "0"))
 
 
+def micros(ts) -> Column:
+    """Microseconds from 1970 to a timestamp without time zone, from its field values alone."""
+    ts = _c(ts)
+    seconds = F.unix_date(F.to_date(ts)).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts).cast("decimal(8,6)") * 1_000_000).cast("long")
+
+
 def round_money(x, precision: int = 20, scale: int = 2) -> Column:
     """A binary float to ``decimal(precision, scale)``.
 

@@ -8,6 +8,7 @@ the session's shared working folder (``spark.checkpoint.dir``) and return a summ
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transit_dw.operators.quality import ConstraintViolation
 from transit_dw.plans import columns as CO
@@ -17,7 +18,9 @@ from transit_dw.plans import facts as FX
 from transit_dw.plans import imputation as IM
 from transit_dw.plans import network as NW
 from transit_dw.plans import operational as OP
+from transit_dw.plans import people as PE
 from transit_dw.plans import reports as R
+from transit_dw.plans import trips as TR
 from transit_dw.plans import warehouse as WH
 from transit_dw.plans.model import WarehouseModel
 from transit_dw.plans.operational import CHECKED_TABLES
@@ -123,6 +126,15 @@ def expense_skipped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                                    m.table("dim_funcionario"), m.table("dim_calendario"), emp, veh)
 
 
+def revenue_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets that the revenue load rejects, with every dimension or value that fails."""
+    m = _model(spark, source_dir, *REVENUE_DIMENSIONS)
+    rejected = m.quarantine("fato_receita").select(
+        "paid_at", F.col("id_passageiro").alias("passenger_id"), "route_id", F.col("id_origem").alias("origin_id"),
+        F.col("id_destino").alias("destination_id"), F.col("valor_receita").alias("fare"), "failures")
+    return materialize(rejected)
+
+
 def revenue_skipped_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticket rows the revenue fact does not store, with the reason."""
     return FX.revenue_skipped_tickets(**_model(spark, source_dir, *REVENUE_DIMENSIONS).revenue_inputs())
@@ -225,17 +237,18 @@ def validate_operational_tables(spark: SparkSession, source_dir: str, strict: bo
 
     With ``strict`` the job raises ``ConstraintViolation`` when any constraint is broken.
     """
-    tables = _ops_tables(spark, source_dir)
     out = work_path(spark, "quarantine")
-    tasks = {name: (lambda name=name, rows=rows: rows.write.parquet(f"{out}/{name}"))
-             for name, rows in OP.quarantine_rows(tables).items()}
-    tasks["_summary"] = lambda: OP.validate_operational_tables(tables)
-    summary = run_concurrently(tasks)["_summary"]
+    summary = materialize(OP.violation_summary(OP.quarantine_violations(_ops_tables(spark, source_dir), out)))
     if strict and not summary.isEmpty():
         raise ConstraintViolation(f"operational tables break constraints; rows quarantined under {out}")
     return summary
 
 
+def validate_operational_tables_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every operational row that breaks a declared constraint, with all that it breaks."""
+    return OP.violation_rows(OP.quarantine_violations(_ops_tables(spark, source_dir), work_path(spark, "quarantine")))
+
+
 def next_free_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """The next free id of each operational table with a numeric key."""
     s = Sources(spark, source_dir)
@@ -280,6 +293,28 @@ def driver_assignment_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     return OP.driver_assignment_errors(s.route, s.driver, s.admin_staff, s.employee)
 
 
+def overlapping_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that put one driver or vehicle on two routes at the same time."""
+    configure_for_scale(spark)
+    return TR.overlapping_trips(Sources(spark, source_dir).route)
+
+
+def suggestion_first_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each passenger's suggestion with the first trip that served it."""
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return TR.suggestion_first_trips(s.route_suggestion, s.route)
+
+
+def residents_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passengers living in each city and how many travel; links to unknown ids go to quarantine."""
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    links, unknown = PE.checked_links(s.passenger_address, s.passenger, s.address)
+    unknown.write.parquet(work_path(spark, "quarantine", "passenger_address"))
+    return PE.residents_by_city(links, s.ticket)
+
+
 # ---------------------------------------------------------------- reports
 
 def vehicle_maintenance_cost(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -599,6 +634,20 @@ def list_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return WH.row_counts({n: tables[n] for n in store.table_names()})
 
 
+def warehouse_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each revenue row with its dimensions' attributes, from the warehouse tables by their names in SQL.
+
+    Builds the warehouse first if none is published under ``transit_dw.warehouse.root``. The tables stay
+    known to this session under their names, and to others in the database ``transit_dw``.
+    """
+    configure_for_scale(spark)
+    store = WH.WarehouseStore(spark, warehouse_root(spark))
+    if store.current() is None:
+        WH.build_warehouse(Sources(spark, source_dir), store.root, export=False)
+    store.register_views("transit_dw")
+    return spark.sql(WH.REVENUE_DETAILS_SQL)
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refreshes the warehouse published under ``transit_dw.warehouse.root`` with new source rows."""
     configure_for_scale(spark)

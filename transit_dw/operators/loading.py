@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transit_dw.operators.joins import broadcast_if_small
 from transit_dw.session import materialize
 
 
@@ -125,6 +126,39 @@ def assign_dense_keys(df: DataFrame, order: Sequence[str], key: str, start: int
     return numbered.drop("_part", "_pos", "_first", "_offset")
 
 
+def clashing_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """The rows of ``batch`` with a key that ``stored`` or another row of the batch has, each row once.
+
+    The clashing values of every key are found first. They are few or none, so the batch's other columns
+    meet only those. Keys with a null never clash.
+    """
+    clashes, flagged = F.lit(False), batch
+    for i, key in enumerate(map(list, keys)):
+        values = materialize(batch.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")))
+        known = stored.select(*key).join(broadcast_if_small(values.select(*key)), key, "left_semi")
+        bad = materialize(values.where("_rows > 1").select(*key).union(known).distinct())
+        if not bad.isEmpty():
+            flagged = flagged.join(broadcast_if_small(bad.withColumn(f"_clash{i}", F.lit(True))), key, "left")
+            clashes = clashes | F.col(f"_clash{i}").isNotNull()
+    return flagged.where(clashes).select(*batch.columns)
+
+
+def append_or_refuse(batch: DataFrame, path: str, keys: Sequence[Sequence[str]]) -> dict[str, int]:
+    """Appends all of ``batch`` to the Parquet table at ``path``, or nothing if any of its rows clashes.
+
+    Returns ``batch_rows``, ``clashing_rows``, ``appended_rows`` and ``stored_rows`` after the load. The
+    batch may depend on the stored table: it is written aside before anything is appended. A batch sent
+    again clashes with itself in the table and is refused.
+    """
+    rows = materialize(batch)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    held, sent, clashing = stored.count(), rows.count(), clashing_rows(rows, stored, keys).count()
+    added = 0 if clashing else sent
+    if added:
+        rows.write.mode("append").parquet(path)
+    return {"batch_rows": sent, "clashing_rows": clashing, "appended_rows": added, "stored_rows": held + added}
+
+
 class KeyClash(ValueError):
     """Raised by an append whose rows repeat a key."""
 

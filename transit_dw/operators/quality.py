@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from transit_dw.functions.expressions import char_length
 from transit_dw.operators.joins import broadcast_if_small
+from transit_dw.session import materialize, run_concurrently
 from transit_dw.tables import TableDef
 
 SUMMARY_SCHEMA = "table_name string, constraint string, violations long"
@@ -148,28 +149,31 @@ def constraint_summary(tables: dict[str, DataFrame], definitions: dict[str, Tabl
 
 
 def violating_rows(df: DataFrame, definition: TableDef, tables: dict[str, DataFrame]) -> DataFrame:
-    """The rows of one table that break any of its constraints, with the list broken."""
-    labels = []
-    for c in definition.required:
-        labels.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
-    for c in [c for c, _ in definition.text_limits] + list(definition.money_columns):
-        labels.append(F.when(limit_violation_expr(definition, c), F.lit(f"limit:{c}")))
+    """The rows of one table that break any of its constraints, with the list ``broken`` in text order.
+
+    Repeated keys and references to nothing are found first, from the key columns alone. Those values are few, so
+    the table meets them in one pass without being shuffled, and not at all where a constraint holds.
+    """
+    labels = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in definition.required]
+    labels += [F.when(limit_violation_expr(definition, c), F.lit(f"limit:{c}"))
+               for c in [c for c, _ in definition.text_limits] + list(definition.money_columns)]
+    suspects = {}
+    for key in map(list, definition.keys):
+        repeated = df.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+        suspects["unique:" + ",".join(key)] = key, repeated.select(*key)
+    for fk in definition.foreign_keys:
+        if fk.parent in tables:
+            parents = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+            values = df.select(fk.column).dropna().distinct()
+            suspects[f"foreign_key:{fk.column}"] = [fk.column], values.join(parents, fk.column, "left_anti")
+    found = run_concurrently({label: (lambda bad=bad: materialize(bad)) for label, (_, bad) in suspects.items()})
     out = df
-    for i, key in enumerate(definition.keys):
-        dup = duplicate_keys(df, definition.name, key).select(*[F.col("key_value").alias(f"_dk{i}")])
-        out = out.withColumn(f"_k{i}", key_text(key)).join(dup, F.col(f"_k{i}") == F.col(f"_dk{i}"), "left")
-        labels.append(F.when(F.col(f"_dk{i}").isNotNull(), F.lit("unique:" + ",".join(key))))
-    for j, fk in enumerate(definition.foreign_keys):
-        if fk.parent not in tables:
-            continue
-        parents = (tables[fk.parent].select(F.col(fk.parent_column).alias(f"_p{j}")).distinct()
-                   .withColumn(f"_pf{j}", F.lit(True)))
-        out = out.join(parents, F.col(fk.column) == F.col(f"_p{j}"), "left")
-        labels.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_pf{j}").isNull(),
-                             F.lit(f"foreign_key:{fk.column}")))
-    broken = F.filter(F.array(*labels), lambda x: x.isNotNull()) if labels else F.array()
-    return (out.withColumn("broken", broken).where(F.size("broken") > 0)
-            .select(*definition.column_names, "broken"))
+    for i, (label, bad) in enumerate(found.items()):
+        if not bad.isEmpty():
+            out = out.join(broadcast_if_small(bad.withColumn(f"_bad{i}", F.lit(True))), suspects[label][0], "left")
+            labels.append(F.when(F.col(f"_bad{i}"), F.lit(label)))
+    broken = F.array_sort(F.array_compact(F.array(*labels)))
+    return out.select(*definition.column_names, broken.alias("broken")).where(F.size("broken") > 0)
 
 
 class ConstraintViolation(Exception):
@@ -182,8 +186,6 @@ def summary_concurrently(tables: dict[str, DataFrame], definitions: dict[str, Ta
 
     Each table's checks are one job; only the summary rows (one per constraint) return.
     """
-    from transit_dw.session import run_concurrently
-
     spark = next(iter(tables.values())).sparkSession
     names = [n for n in tables if n in definitions]
     results = run_concurrently({n: (lambda n=n: constraint_summary(tables, definitions, targets=[n],

@@ -69,8 +69,8 @@ def revenue_candidates(ticket: DataFrame, route: DataFrame, address: DataFrame,
     """Every ticket with a payment time, a route and a known destination, as fact columns.
 
     Adds ``route_id``, ``paid_at``, ``route_ok`` (origin and destination in the location
-    dimension and a fare present) and ``valid`` (``route_ok`` and the passenger in its
-    dimension). Without ``dim_passageiro`` the passenger is not checked here and ``valid``
+    dimension and a fare present), ``valid`` (``route_ok`` and the passenger in its
+    dimension) and ``failures``, the dimensions and values that fail. Without ``dim_passageiro`` the passenger is not checked here and ``valid``
     equals ``route_ok``. With ``count_copies`` identical ticket rows are first reduced to one
     row carrying their number in ``copies``; with ``counted`` the given rows already carry it.
     """
@@ -83,22 +83,28 @@ def revenue_candidates(ticket: DataFrame, route: DataFrame, address: DataFrame,
     joined = (tickets.join(routes, "route_id")
               .withColumn("pay_date", X.timestamp_to_date("paid_at")))
     route_ok = F.col("origin_ok") & F.col("destination_ok") & F.col("fare").isNotNull()
+    stranger = F.lit(False)
     if dim_passageiro is not None:
         passengers = dim_passageiro.select(F.col("id_passageiro").alias("passenger_id"),
                                            F.lit(True).alias("passenger_ok"))
         joined = joined.join(passengers, "passenger_id", "left")
-        valid = route_ok & F.coalesce("passenger_ok", F.lit(False))
+        stranger = F.col("passenger_ok").isNull()
+        valid = route_ok & ~stranger
     else:
         valid = route_ok
     cal = calendar_keys(dim_calendario)
     joined = joined.join(cal, joined.pay_date == cal.data_completa)
     extra = [F.col("copies")] if count_copies else []
+    failures = F.array_compact(F.array(
+        F.when(stranger, F.lit("dim_passageiro")), F.when(~F.col("origin_ok"), F.lit("dim_localidade:origem")),
+        F.when(~F.col("destination_ok"), F.lit("dim_localidade:destino")), F.when(F.col("fare").isNull(), F.lit("valor_receita"))))
     return joined.select(
         F.col("id_calendario"), F.lit(CASH_PAYMENT_ID).cast("long").alias("id_forma_pagamento"),
         F.col("passenger_id").alias("id_passageiro"), F.col("origin_id").alias("id_origem"),
         F.col("destination_id").alias("id_destino"), F.col("fare").alias("valor_receita"),
         X.time_of_day("paid_at").alias("hora_compra"), F.col("id_evento"),
-        F.col("route_id"), F.col("paid_at"), route_ok.alias("route_ok"), valid.alias("valid"), *extra)
+        F.col("route_id"), F.col("paid_at"), route_ok.alias("route_ok"), valid.alias("valid"),
+        failures.alias("failures"), *extra)
 
 
 def revenue_winners(candidates: DataFrame) -> DataFrame:
@@ -126,13 +132,11 @@ def tickets_with_new_keys(ticket: DataFrame, dim_calendario: DataFrame, stored:
 
 
 def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_calendario: DataFrame,
-                 dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame,
-                 stored: DataFrame | None = None) -> DataFrame:
+                 dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame) -> DataFrame:
     """Revenue rows keyed by (payment day, passenger, payment time).
 
     Per key the candidate with the lowest route id, then lowest event key, wins; the others
-    are skipped. On a refresh only keys new to ``stored`` are added, and tickets with stored
-    keys are dropped before any other join.
+    are skipped. A refresh gives only its ``tickets_with_new_keys``.
 
     The passenger is part of the key, so whether it is in its dimension is a property of the
     key: the winner is chosen among candidates whose route checks pass, and the passenger
@@ -140,8 +144,6 @@ def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_ca
     adaptive execution may split a passenger holding a large share of the tickets, instead
     of partitioning every ticket by passenger before the key aggregation.
     """
-    if stored is not None:
-        ticket = tickets_with_new_keys(ticket, dim_calendario, stored)
     good = revenue_candidates(ticket, route, address, dim_calendario, None, dim_localidade,
                               dim_evento).where("route_ok")
     passengers = broadcast_if_small(dim_passageiro.select(F.col("id_passageiro")), bounded_by=dim_passageiro)
@@ -372,6 +374,17 @@ reasons AS (
   LEFT JOIN fato_receita_w w
          ON n.paid_at = w.paid_at AND n.passenger_id = w.id_passageiro AND n.route_id = w.route_id)
 SELECT paid_at, passenger_id, route_id, reason FROM reasons WHERE reason IS NOT NULL"""
+REVENUE_QUARANTINE_SQL = """
+, judged AS (
+  SELECT t.paid_at, t.passenger_id, t.route_id, r.origin_id, r.destination_id, r.fare,
+    [x FOR x IN [
+      CASE WHEN t.passenger_id NOT IN (SELECT id_passageiro FROM dim_passageiro) THEN 'dim_passageiro' END,
+      CASE WHEN r.origin_id NOT IN (SELECT id_localidade FROM dim_localidade) THEN 'dim_localidade:origem' END,
+      CASE WHEN r.destination_id NOT IN (SELECT id_localidade FROM dim_localidade) THEN 'dim_localidade:destino' END,
+      CASE WHEN r.fare IS NULL THEN 'valor_receita' END] IF x IS NOT NULL] AS failures
+  FROM ticket t JOIN route r ON t.route_id = r.route_id JOIN address a ON r.destination_id = a.address_id
+  WHERE t.paid_at IS NOT NULL)
+SELECT * FROM judged WHERE len(failures) > 0"""
 EXPENSE_SKIPPED_ROWS_SQL = """
 , m_rows AS (
   SELECT m.*, row_number() OVER (PARTITION BY maintenance_id) AS copy_no FROM maintenance m),

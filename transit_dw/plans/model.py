@@ -34,6 +34,7 @@ class WarehouseModel:
         self._full: dict[str, DataFrame] = {}
         self._quarantine: dict[str, DataFrame] = {}
         self._placeholders: DataFrame | None = None
+        self._open_tickets: DataFrame | None = None
 
     # -------------------------------------------------------------- public access
     def table(self, name: str) -> DataFrame:
@@ -52,7 +53,7 @@ class WarehouseModel:
     def quarantine(self, name: str) -> DataFrame | None:
         """Source rows that the table's load rejects, or None for a load that rejects none."""
         if name == "fato_receita":
-            return FX.revenue_quarantine(**self.revenue_inputs())
+            return FX.revenue_quarantine(**self.revenue_inputs() | {"ticket": self.open_tickets()})
         self.added(name)
         return self._quarantine.get(name)
 
@@ -113,7 +114,7 @@ class WarehouseModel:
         elif name == "dim_evento":
             self._set(name, D.dim_event(s.tourism_event, st))
         elif name == "fato_receita":
-            rows = FX.fact_revenue(**self.revenue_inputs(), stored=st)
+            rows = FX.fact_revenue(**self.revenue_inputs() | {"ticket": self.open_tickets()})
             self._added[name] = self._persist(name, rows)
         elif name == "fato_despesa":
             emp, veh = self.placeholder_values()
@@ -140,6 +141,17 @@ class WarehouseModel:
             return FX.fact_expense(m, p).select(*WAREHOUSE[name].column_names)
         raise KeyError(name)
 
+    def open_tickets(self) -> DataFrame:
+        """The tickets that the revenue load has to look at: on a refresh, those whose key isn't stored.
+
+        They are written once, for the load and for its quarantine.
+        """
+        if self._open_tickets is None:
+            stored, tickets = self.stored.get("fato_receita"), self.sources.ticket
+            self._open_tickets = tickets if stored is None else materialize(
+                FX.tickets_with_new_keys(tickets, self.table("dim_calendario"), stored))
+        return self._open_tickets
+
     def revenue_inputs(self) -> dict[str, DataFrame]:
         s = self.sources
         return dict(ticket=s.ticket, route=s.route, address=s.address,

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from transit_dw.functions import expressions as X
 from transit_dw.operators import quality as Q
 from transit_dw.operators.joins import broadcast_if_small
-from transit_dw.operators.loading import append_rows, insert_ignore_any_key, sample_rows
+from transit_dw.operators.loading import append_or_refuse, append_rows, insert_ignore_any_key, sample_rows
+from transit_dw.session import run_concurrently
 from transit_dw.tables import OPERATIONAL
 
 CHECKED_TABLES = ("vehicle", "employee", "driver", "admin_staff", "maintenance", "passenger",
@@ -50,15 +51,33 @@ def type_limit_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def validate_operational_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations per (table, constraint) over the whole operational schema; empty when it holds."""
-    return Q.summary_concurrently({t: tables[t] for t in CHECKED_TABLES},
-                                  {t: OPERATIONAL[t] for t in CHECKED_TABLES})
+def quarantine_violations(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Writes each table's rows that break a constraint to ``<folder>/<table>``, with those they break.
+
+    Returns the written rows per table.
+    """
+    def quarantine(t: str) -> DataFrame:
+        rows = Q.violating_rows(tables[t], OPERATIONAL[t], tables)
+        rows.write.parquet(f"{folder}/{t}")
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{t}")
+
+    return run_concurrently({t: (lambda t=t: quarantine(t)) for t in CHECKED_TABLES})
+
+
+def violation_summary(violating: dict[str, DataFrame]) -> DataFrame:
+    """Violations per (table, constraint), from the rows that ``quarantine_violations`` gives."""
+    parts = [rows.select(F.lit(t).alias("table_name"), F.explode("broken").alias("constraint")) for t, rows in violating.items()]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "constraint").agg(F.count(F.lit(1)).alias("violations"))
 
 
-def quarantine_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Per table, the rows breaking any constraint, with the constraints they break."""
-    return {t: Q.violating_rows(tables[t], OPERATIONAL[t], tables) for t in CHECKED_TABLES}
+def violation_rows(violating: dict[str, DataFrame]) -> DataFrame:
+    """One row per violating row of any table: its key, the constraints it breaks and all its values as JSON."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    parts = [rows.select(F.lit(t).alias("table_name"), Q.key_text(OPERATIONAL[t].primary_key).alias("row_key"),
+                         F.col("broken").alias("constraints"),
+                         F.to_json(F.struct(*OPERATIONAL[t].column_names), options).alias("row_values"))
+             for t, rows in violating.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def next_free_ids(tables: dict[str, DataFrame]) -> DataFrame:
@@ -147,6 +166,19 @@ def register_passengers(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return insert_ignore_any_key(batch, stored, [["passenger_id"], ["cpf"]], ["passenger_id"])
 
 
+def load_batches(batches: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Appends each delivered batch to its stored table ``<folder>/<table>``, or refuses it as a whole.
+
+    A batch is refused if any row repeats a declared key of a stored row or of another batch row. Each table
+    is judged alone; the result has a row per table with the rows sent, clashing, appended and now stored.
+    """
+    done = run_concurrently({t: (lambda t=t, rows=rows: append_or_refuse(rows, f"{folder}/{t}", OPERATIONAL[t].keys))
+                             for t, rows in batches.items()})
+    spark = next(iter(batches.values())).sparkSession
+    return spark.createDataFrame([(t, *counts.values()) for t, counts in done.items()],
+                                 "table_name string, batch_rows long, clashing_rows long, appended_rows long, stored_rows long")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _null_sql() -> str:

@@ -4,6 +4,7 @@ Storage layout under a warehouse root folder (on shared storage):
 
 - ``builds/<id>/<table>``   Parquet tables written by a full build
 - ``deltas/<id>/<table>``   rows a refresh adds, appended as a new folder
+- ``changes/<id>/<table>``  files with corrected rows, in place of those that held them before
 - ``loads/<id>/<table>``    tables loaded on their own, outside the published warehouse
 - ``quarantine/<id>/<table>`` rejected source rows of that run, with the reason
 - ``manifest/v<version>``   one single-file Parquet listing, per table, the folders that make it
@@ -19,22 +20,37 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_dw.operators.quality import ConstraintViolation, constraint_summary, summary_concurrently
+from transit_dw.operators.quality import ConstraintViolation, constraint_summary, key_text, summary_concurrently
 from transit_dw.plans.model import WarehouseModel
 from transit_dw.session import run_concurrently
 from transit_dw.sources.csv_io import read_csv, write_csv
 from transit_dw.sources.operational import Sources
 from transit_dw.tables import WAREHOUSE, WAREHOUSE_ORDER
 
+# Each revenue row with the attributes of its dimensions, by the tables' names in SQL.
+REVENUE_DETAILS_SQL = """
+SELECT c.data_completa, c.dia_semana, r.hora_compra, f.forma_pagamento, r.id_passageiro, p.nome_passageiro,
+       o.municipio AS origem_municipio, o.uf AS origem_uf, d.municipio AS destino_municipio, d.uf AS destino_uf,
+       r.valor_receita, e.nome_evento, e.categoria_evento
+FROM fato_receita r
+LEFT JOIN dim_calendario c ON r.id_calendario = c.id_calendario
+LEFT JOIN dim_forma_pagamento f ON r.id_forma_pagamento = f.id_forma_pagamento
+LEFT JOIN dim_passageiro p ON r.id_passageiro = p.id_passageiro
+LEFT JOIN dim_localidade o ON r.id_origem = o.id_localidade
+LEFT JOIN dim_localidade d ON r.id_destino = d.id_localidade
+LEFT JOIN dim_evento e ON r.id_evento = e.id_evento"""
+
 PLACEHOLDERS = "_placeholders"
 PLACEHOLDER_SCHEMA = "employee_id long, employee_source string, vehicle_id long, vehicle_source string"
 
 
-def _run_id() -> str:
+def new_run_id() -> str:
+    """A new name for a run; names sort by time."""
     return time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
@@ -64,8 +80,12 @@ class WarehouseStore:
                     .where(F.col("n") == expected).agg(F.max("version")).first()[0])
         if complete is None:
             return None
-        rows = manifest.where(F.col("version") == complete).select("table_name", "paths").collect()
-        return int(complete), {r["table_name"]: list(r["paths"]) for r in rows}
+        return int(complete), self.paths_at(complete)
+
+    def paths_at(self, version: int) -> dict[str, list[str]]:
+        """The folders or files of each table in one published version."""
+        rows = self._manifest().where(F.col("version") == version).select("table_name", "paths").collect()
+        return {r["table_name"]: list(r["paths"]) for r in rows}
 
     def publish(self, tables: dict[str, list[str]]) -> int:
         current = self.current()
@@ -93,12 +113,27 @@ class WarehouseStore:
         _, paths = current
         return {name: self.read(name, p) for name, p in paths.items()}
 
-    def register_views(self) -> list[str]:
-        """Makes the published tables known to SQL under their names, and returns the names."""
-        names = self.table_names()
-        tables = self.tables()
+    def register_views(self, database: str | None = None) -> list[str]:
+        """Makes the published tables known to SQL under their names, and returns the names.
+
+        All views show the version that is current now, also after a later publish. The session sees them as
+        temporary views. With ``database`` they are also written to the catalog, for other sessions, together
+        with ``receita_detalhada``, which shows each revenue row with its dimensions' attributes.
+        """
+        _, paths = self.current() or (0, {})
+        names = sorted(n for n in paths if n in WAREHOUSE)
         for name in names:
-            tables[name].createOrReplaceTempView(name)
+            self.read(name, paths[name]).createOrReplaceTempView(name)
+        if database and names:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/catalog/{database}'")
+            for name in names:
+                columns = ", ".join(WAREHOUSE[name].column_names)
+                parts = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{path}`" for path in paths[name])
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {parts}")
+            detailed = REVENUE_DETAILS_SQL
+            for name in names:
+                detailed = detailed.replace(f" {name} ", f" `{database}`.{name} ")
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.receita_detalhada AS {detailed}")
         return names
 
 
@@ -173,7 +208,7 @@ def build_warehouse(sources: Sources, root: str, strict: bool = False,
     """
     spark = sources.spark
     store = WarehouseStore(spark, root)
-    run = _run_id()
+    run = new_run_id()
     written: dict[str, str] = {}
     model = WarehouseModel(sources, persist=_writer(spark, f"{store.root}/builds/{run}", written))
     model.compute_all()                # placeholders and dimensions (events among them), then facts
@@ -192,7 +227,7 @@ def load_table(sources: Sources, name: str, root: str, prepare: tuple[str, ...]
     Rows go to ``loads/<id>/<table>`` and rejected source rows to ``quarantine/<id>/<table>``
     under ``root``. The published warehouse doesn't change.
     """
-    run, root = _run_id(), root.rstrip("/")
+    run, root = new_run_id(), root.rstrip("/")
     model = WarehouseModel(sources, persist=_writer(sources.spark, f"{root}/loads/{run}", {})).prepare(*prepare)
     table, rejected = model.table(name), model.quarantine(name)
     if rejected is not None:
@@ -215,7 +250,7 @@ def refresh_warehouse(sources: Sources, root: str, strict: bool = False) -> Data
     _, paths = current
     stored = {n: store.read(n, p) for n, p in paths.items() if n != PLACEHOLDERS}
     placeholders = store.read(PLACEHOLDERS, paths[PLACEHOLDERS])
-    run = _run_id()
+    run = new_run_id()
     written: dict[str, str] = {}
     model = WarehouseModel(sources, stored=stored, stored_placeholders=placeholders,
                            persist=_writer(spark, f"{store.root}/deltas/{run}", written))
@@ -232,6 +267,27 @@ def refresh_warehouse(sources: Sources, root: str, strict: bool = False) -> Data
                                  "table_name string, row_count long, rows_added long")
 
 
+def published_changes(store: WarehouseStore, before: int, after: int) -> DataFrame:
+    """The rows that version ``after`` holds and ``before`` doesn't: ``table_name, row_key, row_values``.
+
+    ``row_key`` joins the primary key with '|' and ``row_values`` has all columns as text. Only files that one of the versions
+    lacks are read, so a refresh costs the rows that it added.
+    """
+    old, new = store.paths_at(before), store.paths_at(after)
+    parts = [store.spark.createDataFrame([], "table_name string, row_key string, row_values array<string>")]
+    for name in WAREHOUSE_ORDER:
+        came, went = ([p for p in a[name] if p not in b[name]] for a, b in ((new, old), (old, new)))
+        if not came:
+            continue
+        rows = store.read(name, came)
+        if went:
+            rows = rows.exceptAll(store.read(name, went))
+        table = WAREHOUSE[name]
+        parts.append(rows.select(F.lit(name).alias("table_name"), key_text(table.primary_key).alias("row_key"),
+                                 F.array(*[F.col(c).cast("string") for c in table.column_names]).alias("row_values")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count (one count per table, run together)."""
     spark = next(iter(tables.values())).sparkSession
@@ -242,7 +298,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def new_export_folder(root: str) -> str:
     """A new export folder under ``root``; run ids sort by time, so the newest is current and
     older exports are superseded without being deleted."""
-    return f"{root.rstrip('/')}/exports/{_run_id()}"
+    return f"{root.rstrip('/')}/exports/{new_run_id()}"
 
 
 def export_csv(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:

@@ -127,6 +127,15 @@ OPERATIONAL: dict[str, TableDef] = {t.name: t for t in [
        pk=["passenger_id", "route_id"],
        fks=[("passenger_id", "passenger", "passenger_id"), ("route_id", "route", "route_id")],
        description="One passenger's ticket for one trip"),
+    _t("passenger_address", [C("address_id", LONG), C("passenger_id", LONG)],
+       pk=["passenger_id", "address_id"],
+       fks=[("passenger_id", "passenger", "passenger_id"), ("address_id", "address", "address_id")],
+       description="One passenger living at one address"),
+    _t("route_suggestion", [C("direction", STRING), C("suggested_at", TS), C("passenger_id", LONG),
+                            C("address_id", LONG)],
+       pk=["passenger_id", "address_id"],
+       fks=[("passenger_id", "passenger", "passenger_id"), ("address_id", "address", "address_id")],
+       description="A passenger's wish for trips from or to an address"),
 ]}
 
 # Raw inputs that are not part of the constrained operational schema.
@@ -137,6 +146,8 @@ RAW: dict[str, TableDef] = {t.name: t for t in [
     _t("tourism_event", [C("event_date", STRING), C("event_name", STRING), C("city", STRING),
                          C("state", STRING), C("category", STRING, nullable=True)],
        description="Event records as read from the events CSV, all text"),
+    _t("ticket_payment", [C("paid_at", TS), C("passenger_id", LONG), C("method", STRING, nullable=True)],
+       description="One recorded payment by one passenger, for the tickets bought at that instant"),
 ]}
 
 SOURCES: dict[str, TableDef] = {**OPERATIONAL, **RAW}
