@@ -91,9 +91,20 @@ class ItemIndex:
         keys = [gram_hashes(np.frombuffer(texts[i][a : a + self.size], np.uint8), self.size)[0] for i, a in rows]
         order = np.argsort(np.array(keys, np.uint64), kind="stable")
         self.keys, self.item, self.offset = np.array(keys, np.uint64)[order], self.item[order], self.offset[order]
+        self._mark_keys()
+
+    def _mark_keys(self) -> None:
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[(self.keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
 
+    def __getstate__(self) -> dict:
+        """Without the table of key ends, which each task makes from the keys again."""
+        return {name: value for name, value in self.__dict__.items() if name != "seen"}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._mark_keys()
+
     def may_hold(self, item: int, text_codes: np.ndarray) -> bool:
         """False only if no part of a text with these codes is within the item's budget.
 

@@ -7,10 +7,12 @@ of a Python loop per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 SLICE_BYTES = 4 << 20
 BLOCK = 1 << 16
@@ -35,8 +37,44 @@ _INVERSE_LOW, _INVERSE_HIGH = _powers(_INVERSE, BLOCK), _powers(_INVERSE, BLOCK,
 LONGEST_TEXT = BLOCK * BLOCK
 
 
+#: What this worker process keeps for the tasks of one stage, by name, and that stage.
+_KEPT: dict[str, object] = {}
+_STAGE: list[int | None] = [None]
+
+
+def kept_for_stage(name: str, make: Callable[[], object]) -> object:
+    """``make()``, remembered for the tasks that this worker runs in the same stage.
+
+    Spark uses worker processes again for later stages, which may need the memory for other things.
+    """
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if stage != _STAGE[0]:
+        _KEPT.clear()
+        _STAGE[0] = stage
+    if name not in _KEPT:
+        _KEPT[name] = make()
+    return _KEPT[name]
+
+
+def give_back_memory() -> None:
+    """Hands memory that finished work has freed back to the system; the worker process lives on."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """Splits batches so that each part holds about ``SLICE_BYTES`` of text, or one longer text."""
+    kept_for_stage("slices", bool)
+    try:
+        yield from _slices(batches, text)
+    finally:
+        give_back_memory()
+
+
+def _slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue

@@ -11,7 +11,7 @@ import os
 
 import numpy as np
 
-from transit_dw.llm.text_arrays import HashIndex, lower_ascii, span_hashes
+from transit_dw.llm.text_arrays import HashIndex, kept_for_stage, lower_ascii, span_hashes
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -114,15 +114,9 @@ class WordCache:
         return ids, np.concatenate([[0], after])[np.searchsorted(starts, ends)]
 
 
-_CACHES: dict[str, WordCache] = {}
-
-
 def word_cache(path: str) -> WordCache:
-    """This worker's cache for one tokenizer file; tasks that follow in the same worker use it again."""
-    if path not in _CACHES:
-        _CACHES.clear()
-        _CACHES[path] = WordCache(path)
-    return _CACHES[path]
+    """This worker's cache for one tokenizer file, used again by the tasks of a stage."""
+    return kept_for_stage(path, lambda: WordCache(path))
 
 
 def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
