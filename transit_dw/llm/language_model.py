@@ -12,8 +12,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_dw.llm.records import BLOB, all_by_kind, blob_rows, from_bytes, to_bytes
-from transit_dw.llm.tables import open_folder, shared_folder, task_count, whole_table
+from transit_dw.llm.tables import brief_shuffles, open_folder, shared_folder, task_count, whole_table
 from transit_dw.llm.text_arrays import lower_ascii, mix, slices, span_hashes, text_bytes, word_bounds
+from transit_dw.session import materialize
 
 START, END = np.uint64(0x5BD1E99511111111), np.uint64(0xC2B2AE3D22222222)
 HALF, LAST = np.uint64(32), np.uint64(24)
 MOST_PENDING = 4_000_000
+ROUNDS = 2
 COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
 #: Most keys occur once; they are listed without a count, and a context seen once isn't listed at all.
 ONCE = np.dtype([("key", "<u8")])
@@ -60,9 +62,12 @@ def triples(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(context) >> LAST << LAST | pair << HALF >> HALF + np.uint64(8)
 
 
-def counted_triples(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    pair, out = pairs(words, offsets), np.empty(len(words), TRIPLE)
-    out["key"], out["before"], out["rest"], out["count"] = triples(words, offsets), pair >> HALF, pair & np.uint64(255), 1
+def counted_triples(words: np.ndarray, offsets: np.ndarray, own: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The triples whose keys are ``own``, with their counts."""
+    pair, key = pairs(words, offsets), triples(words, offsets)
+    here = np.flatnonzero(own(key))
+    pair, out = pair[here], np.empty(len(here), TRIPLE)
+    out["key"], out["before"], out["rest"], out["count"] = key[here], pair >> HALF, pair & np.uint64(255), 1
     return summed(out)
 
 
@@ -94,10 +99,14 @@ def _by_range(records: np.ndarray, parts: int, kind: str) -> Iterator[tuple[int,
         yield part, kind, to_bytes(records[cuts[part] : cuts[part + 1]])
 
 
-def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Words and triples of a task's texts with their counts, sent on when many have come together."""
+def _count(batches: Iterator[pa.RecordBatch], parts: int, first: int, last: int) -> Iterator[pa.RecordBatch]:
+    """Words and triples of the parts from ``first`` to before ``last``, sent on with their counts when many have come together."""
     pending: dict[str, list[np.ndarray]] = {"word": [], "triple": []}
 
+    def own(keys: np.ndarray) -> np.ndarray:
+        part = key_part(keys, parts)
+        return (part >= first) & (part < last)
+
     def send() -> pa.RecordBatch:
         rows = [row for kind, found in pending.items() if found for row in _by_range(summed(np.concatenate(found)), parts, kind)]
         for found in pending.values():
@@ -106,8 +115,8 @@ def _count(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
 
     for batch in slices(batches, "text"):
         words, offsets = text_words(batch.column("text"))
-        pending["word"].append(counted(words))
-        pending["triple"].append(counted_triples(words, offsets))
+        pending["word"].append(counted(words[own(words)]))
+        pending["triple"].append(counted_triples(words, offsets, own))
         if sum(map(len, pending["triple"])) > MOST_PENDING:
             yield send()
     yield send()
@@ -285,13 +294,22 @@ def map_file(folder: str, name: str) -> np.ndarray:
 
 
 def train(docs: DataFrame, folder: str) -> TrigramModel:
-    """Counts the words, pairs and triples of all texts of ``docs`` and writes the model to ``folder``."""
+    """Counts the words, pairs and triples of all texts of ``docs`` and writes the model to ``folder``.
+
+    Triples take the most room, so they are counted in rounds: each reads all texts for its share of the
+    parts, and its shuffle is gone before the next one starts.
+    """
     parts = task_count(docs)
-    counts = docs.select("text").mapInArrow(partial(_count, parts=parts), BLOB).repartitionById(parts, "part")
-    for write in (_write_triples, _write_pairs):
-        counts = counts.mapInArrow(partial(write, folder=folder, parts=parts), BLOB).repartitionById(parts, "part")
-    # A row for each file: eight for each part.
-    rows = counts.mapInArrow(partial(_write_follows, folder=folder, parts=parts), MANIFEST).collect()
+    with brief_shuffles(docs.sparkSession):
+        followed = []
+        for k in range(ROUNDS):
+            count = partial(_count, parts=parts, first=parts * k // ROUNDS, last=parts * (k + 1) // ROUNDS)
+            found = docs.select("text").mapInArrow(count, BLOB).repartitionById(parts, "part")
+            followed.append(materialize(found.mapInArrow(partial(_write_triples, folder=folder, parts=parts), BLOB)))
+        counts = reduce(DataFrame.unionByName, followed).repartitionById(parts, "part")
+        counts = counts.mapInArrow(partial(_write_pairs, folder=folder, parts=parts), BLOB).repartitionById(parts, "part")
+        # A row for each file: eight for each part.
+        rows = counts.mapInArrow(partial(_write_follows, folder=folder, parts=parts), MANIFEST).collect()
     return TrigramModel(folder, rows, parts)
 
 

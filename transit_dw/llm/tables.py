@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,18 @@ def range_of(key: str, bounds: list[int]) -> Column:
     return F.when(F.col(key).isNull(), F.lit(0)).otherwise(F.size(after))
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark removes the shuffle files of each job when the job ends."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """URI of a new folder on the storage that all workers share."""
     path = work_path(spark, *parts)
