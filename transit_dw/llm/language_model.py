@@ -296,20 +296,23 @@ def map_file(folder: str, name: str) -> np.ndarray:
 def train(docs: DataFrame, folder: str) -> TrigramModel:
     """Counts the words, pairs and triples of all texts of ``docs`` and writes the model to ``folder``.
 
-    Triples take the most room, so they are counted in rounds: each reads all texts for its share of the
+    Triples and pairs take much room on their way, so both are counted in rounds: each takes its share of the
     parts, and its shuffle is gone before the next one starts.
     """
     parts = task_count(docs)
+    shares = [(parts * k // ROUNDS, parts * (k + 1) // ROUNDS) for k in range(ROUNDS)]
+
+    def in_parts(rows: DataFrame, write: Callable, schema: str = BLOB) -> DataFrame:
+        return rows.repartitionById(parts, "part").mapInArrow(partial(write, folder=folder, parts=parts), schema)
+
     with brief_shuffles(docs.sparkSession):
-        followed = []
-        for k in range(ROUNDS):
-            count = partial(_count, parts=parts, first=parts * k // ROUNDS, last=parts * (k + 1) // ROUNDS)
-            found = docs.select("text").mapInArrow(count, BLOB).repartitionById(parts, "part")
-            followed.append(materialize(found.mapInArrow(partial(_write_triples, folder=folder, parts=parts), BLOB)))
-        counts = reduce(DataFrame.unionByName, followed).repartitionById(parts, "part")
-        counts = counts.mapInArrow(partial(_write_pairs, folder=folder, parts=parts), BLOB).repartitionById(parts, "part")
+        counts = reduce(DataFrame.unionByName, [
+            materialize(in_parts(docs.select("text").mapInArrow(partial(_count, parts=parts, first=a, last=b), BLOB), _write_triples))
+            for a, b in shares])
+        counts = reduce(DataFrame.unionByName, [
+            materialize(in_parts(counts.where(F.col("part").between(a, b - 1)), _write_pairs)) for a, b in shares])
         # A row for each file: eight for each part.
-        rows = counts.mapInArrow(partial(_write_follows, folder=folder, parts=parts), MANIFEST).collect()
+        rows = in_parts(counts, _write_follows, MANIFEST).collect()
     return TrigramModel(folder, rows, parts)
 
 
