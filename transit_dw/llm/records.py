@@ -58,5 +58,8 @@ def by_kind(kinds: pa.Array, data: pa.Array) -> dict[str, list[bytes]]:
 
 def all_by_kind(batches: Iterator[pa.RecordBatch]) -> dict[str, list[bytes]]:
     """All blobs of a task by what they hold."""
-    table = pa.Table.from_batches(batches, pa.schema([("part", pa.int32()), ("kind", pa.string()), ("data", pa.binary())]))
-    return by_kind(table.column("kind"), table.column("data"))
+    found = defaultdict(list)
+    for batch in batches:
+        for kind, parts in by_kind(batch.column("kind"), batch.column("data")).items():
+            found[kind] += parts
+    return found
