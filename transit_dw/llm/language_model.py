@@ -28,7 +28,7 @@ from transit_dw.session import materialize
 START, END = np.uint64(0x5BD1E99511111111), np.uint64(0xC2B2AE3D22222222)
 HALF, LAST = np.uint64(32), np.uint64(24)
 MOST_PENDING = 4_000_000
-ROUNDS = 2
+ROUNDS = 3
 COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
 #: Most keys occur once; they are listed without a count, and a context seen once isn't listed at all.
 ONCE = np.dtype([("key", "<u8")])
