@@ -48,10 +48,11 @@ def tokenizer(name: str) -> str:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_words_give_the_ids_of_whole_texts(rows, name):
-    texts = [t or "" for _, t in rows] + ["don't,can't!'s 'tis  　x    y€, ×! <|endoftext|>", "A" * 70_000]
-    cache = token_ids.WordCache(tokenizer(name))
+    texts = [t or "" for _, t in rows] + ["don't,can't!'s 'tis  　x    y€, ×! <|endoftext|>", "A" * 70_000,
+                                           "a b <|endoftext|>c<|endoftext|><|endoftext|> d\n", "<|ENDOFTEXT|> <|startoftext|>'s", "cut <|endof", "text|> here"]
+    cache, plain = token_ids.WordCache(tokenizer(name)), Tokenizer.from_file(tokenizer(name))
     ids, offsets = cache.encode(*text_arrays.text_bytes(pa.array(texts)))
-    want = [e.ids for e in cache.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    want = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
 
 

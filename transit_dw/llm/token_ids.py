@@ -8,6 +8,7 @@ keeps the ids of the words it has met and hands only new ones to the tokenizer.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
@@ -54,7 +55,7 @@ def word_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class WordCache:
     """Encodes texts with a ``tokenizers`` file, remembering up to ``most_words`` words.
 
-    Strings of special tokens in a text are ordinary text.
+    A special token written out in a text becomes its one id, as the tokenizer does it.
     """
 
     def __init__(self, path: str, most_words: int = 3_000_000):
@@ -62,7 +63,9 @@ class WordCache:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Of tokens that begin alike the longest wins.
+        special = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(b"|".join(map(re.escape, special))) if special else None
         self.folds_case = self._encode(["A"])[0] == self._encode(["a"])[0]
         self.most_words = most_words
         self._forget()
@@ -91,15 +94,28 @@ class WordCache:
             self.first[at : at + len(found)] = self.used + np.cumsum(lengths) - lengths
             at, self.used = at + len(found), self.used + len(flat)
 
+    def _special_places(self, data: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+        """Start and end of each special token written out in the texts."""
+        buffer = data.tobytes()
+        if self.special is None or not self.special.search(buffer):
+            return []
+        return [m.span() for a, b in zip(ends.tolist(), ends[1:].tolist()) for m in self.special.finditer(buffer, a, b)]
+
     def encode(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the offset of each text's first id."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
         if self.index.count > self.most_words:
             self._forget()
+        starts, special = word_starts(data, ends), self._special_places(data, ends)
         if self.folds_case:
-            data = lower_ascii(data)
-        starts = word_starts(data, ends)
+            data, given = lower_ascii(data), data
+            for a, b in special:
+                data[a:b] = given[a:b]
+        if special:
+            at = np.array(special)
+            inside = np.searchsorted(at[:, 0], starts, "left") > np.searchsorted(at[:, 1], starts, "right")
+            starts = np.union1d(starts[~inside], at[at < len(data)])
         stops = np.append(starts[1:], len(data))
         keys = span_hashes(data, starts, stops) | np.uint64(1)
         number = self.index.find(keys)
