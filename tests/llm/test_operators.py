@@ -242,6 +242,35 @@ def test_main_text_of_a_page(spark):
     assert found == {1: ("Fog & ice\n\nA short note\n\nMore.", 30), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_the_page_tree_asks_about_links_and_neighbours():
+    def asked(tree):
+        return set() if isinstance(tree, bool) else {main_text.FEATURES[tree[0]]} | asked(tree[2]) | asked(tree[3])
+
+    questions = asked(main_text.train_tree(main_text.EXAMPLES))
+    assert "link density" in questions and any("before" in q or "after" in q for q in questions)
+
+
+# Invented pages whose class names mislead or are missing; main text is marked by a leading "+".
+@pytest.mark.parametrize("page", [
+    "<article><h1>+Ferry</h1><div class='form-group'><p>+{long}</p></div><p>+{other}</p></article>",
+    "<article><h1>+Ferry</h1><p>+{long}</p><section id='related-work'><p>+{other}</p></section></article>",
+    "<body><div><h1>+Ferry news</h1><p>+{long}</p><p>+Nobody minded.</p><p>+{other}</p></div></body>",
+    "<div><a>Home</a> <a>News</a> <a>Sport</a></div><div><p>+{long}</p><p>+{other}</p></div><div><a>Terms</a> <a>Privacy</a> <a>Jobs</a></div>",
+    "<div><p>+{long}</p><p>+{other}</p></div><div>Copyright 2024 Ferry News Ltd</div>",
+    "<article><p>+{long}</p><ul><li>+One</li><li>+Two</li><li>+Three</li><li>+Four</li><li>+Five</li></ul><p>+{other}</p></article><div>&copy; 2024 Ferry News</div>",
+    "<div class='post-header'><h1>+Ferry</h1></div><div class='post'><p>+{long}</p></div><div class='comment-list'><p>{other}</p></div>",
+    "<article><p>+{long}</p><p>+He smiled.</p></article><footer>Ferry News</footer>", "<article><p>+{long}</p><p>+That was all he said.</p></article>",
+    "<article><p>+{long}</p><p>+{other}</p><p>+Not so.</p><p>+It was me.</p></article><aside>{long} {other}</aside><div id='comments'>{other}</div>",
+    "<p>+Hello.</p>"])
+def test_main_text_where_names_mislead(spark, page):
+    page = page.format(long="The ferry was late again on Tuesday because the captain had lost his keys in the harbour.",
+                       other="He found them in the evening, and the last boat left at nine with only four people on it.")
+    want = [b[0][1:] for b in main_text.text_blocks(page) if b[0][0] == "+"]
+    pages = spark.createDataFrame([(1, "a", page.replace("+", ""))], "page_id long, url string, html string")
+    assert main_text.extract_main_text(pages).first().text.split("\n\n") == want
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("page", [
     "<html><head><meta charset=utf-8><title>No</title><script>if (a<b) '<p>no</p>'</script><body><p>Fog.</p><p>Ice.</p>",
     "<head><title>No</title><link href=a><p>Fog.<p>Ice.",
