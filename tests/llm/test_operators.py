@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from transit_dw.llm import (contamination, fingerprints, language_model, main_text, near_copies, packing,
@@ -124,7 +125,8 @@ def test_repeats_are_removed_as_by_hand(docs, rows, empty):
     got = {r.doc_id: bytes(r.text) for r in repeats.remove_repeats(docs.where("doc_id < 9"), as_text=False).collect()}
     assert got == plain(single)
     whole = repeats.remove_repeats(docs)
-    assert whole.count() == len(rows) and set(docs.columns) - {"part"} <= set(whole.columns)
+    assert whole.count() == len(rows) and set(docs.columns) <= set(whole.columns)
+    assert {r.part for r in whole.select("part").collect()} == {"own"}
     assert repeats.remove_repeats(empty).count() == 0
 
 
@@ -222,6 +224,8 @@ def test_language_model_probabilities_sum_to_one(spark, docs, empty):
         _, _, score = model.score(texts.ravel(), np.arange(len(texts) + 1) * texts.shape[1])
         assert abs((10 ** score.reshape(texts.shape)[:, -1]).sum() - 1) < 1e-6
     scored = language_model.score_texts(docs, model)
+    again = language_model.score_texts(docs.withColumn("n_tokens", F.lit("own")).withColumn("score", F.lit(1)), model)
+    assert again.columns == scored.columns and again.count() == docs.count()
     assert scored.count() == docs.count() and scored.where("score >= 0 or isnan(score)").count() == 0
     assert language_model.score_texts(empty, language_model.train(empty, shared_folder(spark, "test-model"))).count() == 0
 

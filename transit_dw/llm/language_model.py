@@ -317,11 +317,13 @@ def train(docs: DataFrame, folder: str) -> TrigramModel:
 
 
 def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    """``docs`` without ``text``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+    """``docs`` without ``text``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``,
+    which replace columns with these names.
 
     Scores are log10 probabilities of the whole text and its end; ``10 ** (-score / n_tokens)`` is the
     perplexity. A null or empty text is its end alone.
     """
+    docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = docs.drop("text").columns
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

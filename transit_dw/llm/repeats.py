@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transit_dw.llm.records import BLOB, all_by_kind, blob_rows, by_kind, dealt, from_bytes, to_bytes
-from transit_dw.llm.tables import task_count, whole_table
+from transit_dw.llm.tables import free_name, task_count, whole_table
 from transit_dw.llm.text_arrays import BLOCK, gram_hashes, slices, span_hashes, text_bytes
 
 GRAM = 24
@@ -253,7 +253,7 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iter
     yield blob_rows(list(dealt(spans, doc_key(spans["doc"]), parts, "span")))
 
 
-def _drop(texts: pa.Table, blobs: pa.Table, as_text: bool) -> pa.Table:
+def _drop(texts: pa.Table, blobs: pa.Table, as_text: bool, part: str) -> pa.Table:
     """Takes the spans out of their texts."""
     spans = merged(from_bytes(blobs.column("data").to_pylist(), SPAN))
     kept, counts = [], []
@@ -270,7 +270,7 @@ def _drop(texts: pa.Table, blobs: pa.Table, as_text: bool) -> pa.Table:
             left = b"".join(x.tobytes() for x in [*left, text[at:]])
             kept.append(left.decode(errors="ignore") if as_text else left)
             counts.append((len(text), len(text) - len(left), len(mine)))
-    columns = {c: texts.column(c) for c in texts.column_names if c != "part"} | {"text": pa.array(kept, pa.string() if as_text else pa.binary())}
+    columns = {c: texts.column(c) for c in texts.column_names if c != part} | {"text": pa.array(kept, pa.string() if as_text else pa.binary())}
     return pa.table(columns | {n: pa.array(c, pa.int64()) for n, c in zip(
         ("n_bytes", "n_removed", "n_spans"), zip(*counts) if counts else ((), (), ()))})
 
@@ -281,22 +281,23 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = True) ->
     Earlier means in a document with a lower ``doc_id``, or before in the same text. Repeats are judged
     on the texts as given, overlaps count, and no string spans two documents. The result has all
     columns of ``docs``, with ``text`` as what is left, and ``n_bytes``, ``n_removed`` and ``n_spans``, the
-    number of gaps. With ``as_text`` a character that lost a byte is dropped; without it ``text`` is binary.
+    number of gaps, in place of columns with these names. With ``as_text`` a character that lost a byte is dropped; without it ``text`` is binary.
 
     A null text is empty. Rows without an id come first. Rows with the same id and text are one
     document and get the same result; other texts under one id are ordered by a checksum.
     """
     parts = task_count(docs) | 1
-    docs = docs.drop("part", "n_bytes", "n_removed", "n_spans").withColumn("part", doc_part(parts))
+    part = free_name(docs, "part")
+    docs = docs.drop("n_bytes", "n_removed", "n_spans").withColumn(part, doc_part(parts))
     kept = T.StructType([T.StructField("text", T.StringType() if as_text else T.BinaryType()) if f.name == "text" else f
-                         for f in docs.schema.fields if f.name != "part"]
+                         for f in docs.schema.fields if f.name != part]
                         + [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")])
-    texts = docs.groupBy("part")
+    texts = docs.groupBy(part)
     found = docs.select("doc_id", "text").mapInArrow(partial(_cut, length=length, parts=parts), BLOB).repartitionById(parts, "part")
     shared = found.mapInArrow(partial(_meet, length=length, parts=parts), BLOB)
     fetched = texts.cogroup(shared.groupBy("part")).applyInArrow(lambda t, b: _fetch(t, b, length, parts), BLOB)
     spans = fetched.repartitionById(parts, "part").mapInArrow(partial(_compare, length=length, parts=parts), BLOB)
-    return texts.cogroup(spans.groupBy("part")).applyInArrow(lambda t, b: _drop(t, b, as_text), kept)
+    return texts.cogroup(spans.groupBy("part")).applyInArrow(lambda t, b: _drop(t, b, as_text, part), kept)
 
 
 def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

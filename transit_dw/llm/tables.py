@@ -41,6 +41,14 @@ def range_of(key: str, bounds: list[int]) -> Column:
     return F.when(F.col(key).isNull(), F.lit(0)).otherwise(F.size(after))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 @contextmanager
 def brief_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within this block, Spark removes the shuffle files of each job when the job ends."""
