@@ -171,6 +171,15 @@ def test_edited_test_items_are_found(spark, docs, empty):
     assert [(r.doc_id, r.item_id) for r in contamination.find_passages(docs, items).collect()] == [(4, 1)]
     assert contamination.find_passages(empty, items).count() == 0
     assert contamination.find_passages(docs, items.where("item_id > 2")).count() == 0
+    short = items.union(spark.createDataFrame([(6, "a's: TEST")], items.schema)).union(spark.createDataFrame([(7, "it's a test")], items.schema))
+    assert {(r.doc_id, r.item_id) for r in contamination.find_passages(docs, short).collect()} == {(4, 1), (9, 7)}
+
+
+def test_short_items_do_not_shorten_the_pieces_of_others():
+    long = [(i, prose(i, 40).encode()[:180]) for i in range(5)]
+    alone, = contamination.by_piece_length(long, 0.08)
+    both = contamination.by_piece_length([*long, (9, b"glass"), (10, b"a")], 0.08)
+    assert [index.ids for index in both] == [[10], [9], [0, 1, 2, 3, 4]] and both[-1].size == alone.size
 
 
 def test_edit_distance_is_exact():

@@ -94,8 +94,10 @@ class ItemIndex:
         self._mark_keys()
 
     def _mark_keys(self) -> None:
-        self.seen = np.zeros(1 << FILTER_BITS, bool)
-        self.seen[(self.keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
+        bits = min(FILTER_BITS, len(self.keys).bit_length() + 8)
+        self.shift = np.uint64(64 - bits)
+        self.seen = np.zeros(1 << bits, bool)
+        self.seen[(self.keys >> self.shift).astype(np.int64)] = True
 
     def __getstate__(self) -> dict:
         """Without the table of key ends, which each task makes from the keys again."""
@@ -118,20 +120,33 @@ class ItemIndex:
     def hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each piece found in ``data``: the item, and where it would start without edits."""
         grams = gram_hashes(data, self.size)
-        at = np.flatnonzero(self.seen[(grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+        at = np.flatnonzero(self.seen[(grams >> self.shift).astype(np.int64)])
         low, high = (np.searchsorted(self.keys, grams[at], side) for side in ("left", "right"))
         many = high - low
         piece = np.repeat(low - (np.cumsum(many) - many), many) + np.arange(many.sum())
         return self.item[piece], np.repeat(at, many) - self.offset[piece]
 
 
+def by_piece_length(known: list[tuple[int, bytes]], edit_share: float) -> list[ItemIndex]:
+    """An index for items with pieces of 1 byte, of 2 to 3, of 4 to 7, and so on.
+
+    An index looks for pieces as long as its shortest, and short ones are found all over a text. So short
+    items have indexes of their own and don't slow the search for the others.
+    """
+    groups: dict[int, list[tuple[int, bytes]]] = {}
+    for item, text in known:
+        groups.setdefault((len(text) // (int(len(text) * edit_share) + 1)).bit_length(), []).append((item, text))
+    return [ItemIndex([k for k, _ in group], [t for _, t in group], edit_share) for _, group in sorted(groups.items())]
+
+
 def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
     """A row for each document and test item found in it, with the closest place.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. Case, punctuation
     and white space don't count. The result has ``doc_id``, ``item_id``, ``edits``, ``item_chars``
     (bytes of the plain item) and ``passage``, the text found. Null and empty texts and items
-    match nothing; rows without an id are kept apart by nothing and report a null id.
+    match nothing; rows without an id are kept apart by nothing and report a null id. An item is looked for at
+    every place, so one of a few letters is also found inside longer words.
 
     Items are searched in blocks of at most ``BLOCK_BYTES``, each block against all documents, so
     the size of what every task holds doesn't depend on the number of items.
@@ -146,35 +161,43 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SH
         words, offsets, _ = plain(data, ends)
         texts = [words[a:b].tobytes().strip() for a, b in zip(offsets, offsets[1:])]
         known = [(r.item_id, t) for r, t in zip(rows, texts) if t]
-        part = _search(docs, ItemIndex([k for k, _ in known], [t for _, t in known], edit_share))
+        part = _search(docs, by_piece_length(known, edit_share))
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def _search(docs: DataFrame, index: ItemIndex) -> DataFrame:
+def closest_places(index: ItemIndex, words: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """For each text and item within its budget: the edits, and start and end of the closest place."""
+    item, start = index.hits(words)
+    budget, size = np.array(index.budgets, np.int64)[item], np.array([len(t) for t in index.texts], np.int64)[item]
+    # A hit lies in one text, and so does what is compared around it.
+    doc = np.searchsorted(offsets, np.clip(start + size // 2, 0, max(0, len(words) - 1)), "right") - 1
+    order = np.lexsort((start, item, doc))
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    done: tuple[int, int, int] = (-1, -1, -1)
+    for d, i, s, e, n in np.stack([doc, item, start, budget, size])[:, order].T.tolist():
+        if done[:2] == (d, i) and s <= done[2] or best.get((d, i), (1,))[0] == 0:
+            continue
+        low, high = max(int(offsets[d]), s - 2 * e), min(int(offsets[d + 1]), s + n + 3 * e)
+        done = (d, i, s + e)
+        if not index.may_hold(i, codes[low : max(low, high - 3)]):
+            continue
+        edits, end = edit_distance(index.texts[i], words[low:high].tobytes(), e)
+        if edits <= e and edits < best.get((d, i), (e + 1,))[0]:
+            best[d, i] = (edits, max(low, low + end - n), low + end)
+    return best
+
+
+def _search(docs: DataFrame, indexes: list[ItemIndex]) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, ends = text_bytes(batch.column("text"))
             words, offsets, origin = plain(data, ends)
             codes = four_gram_codes(words)
-            item, start = index.hits(words)
-            budget, size = np.array(index.budgets, np.int64)[item], np.array([len(t) for t in index.texts], np.int64)[item]
-            # A hit lies in one text, and so does what is compared around it.
-            doc = np.searchsorted(offsets, np.clip(start + size // 2, 0, max(0, len(words) - 1)), "right") - 1
-            order = np.lexsort((start, item, doc))
-            best: dict[tuple[int, int], tuple[int, int, int]] = {}
-            done: tuple[int, int, int] = (-1, -1, -1)
-            for d, i, s, e, n in np.stack([doc, item, start, budget, size])[:, order].T.tolist():
-                if done[:2] == (d, i) and s <= done[2] or best.get((d, i), (1,))[0] == 0:
-                    continue
-                low, high = max(int(offsets[d]), s - 2 * e), min(int(offsets[d + 1]), s + n + 3 * e)
-                done = (d, i, s + e)
-                if not index.may_hold(i, codes[low : max(low, high - 3)]):
+            for index in indexes:
+                best = closest_places(index, words, offsets, codes)
+                if not best:
                     continue
-                edits, end = edit_distance(index.texts[i], words[low:high].tobytes(), e)
-                if edits <= e and edits < best.get((d, i), (e + 1,))[0]:
-                    best[d, i] = (edits, max(low, low + end - n), low + end)
-            if best:
                 keys, values = zip(*best.items())
                 passages = [data[origin[a] : origin[b - 1] + 1].tobytes().decode(errors="ignore") for _, a, b in values]
                 yield pa.RecordBatch.from_arrays(
