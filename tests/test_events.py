@@ -1,7 +1,9 @@
 import datetime as dt
 
+from tiny import tiny_sources
 from transit_dw.functions.html_cards import extract_cards
 from transit_dw.plans import events as EV
+from transit_dw.sources.operational import Sources
 from transit_dw.tables import CARD_CLASS
 
 # Made-up calendar markup for the tests, shaped like the fetched result pages.
@@ -87,3 +89,20 @@ def test_event_place_mismatches_folds_case_accents_spaces(spark):
     addr = spark.createDataFrame([(1, "Niterói", "RJ"), (2, "Niterói", "RJ")], "address_id long, city string, state string")
     got = [(r.city, r.state, r.address_matches) for r in EV.event_place_mismatches(ev, addr).collect()]
     assert got == [(" NITEROI ", "rj", 2)]
+
+
+def test_places_get_their_most_frequent_spelling(spark, scratch):
+    def place(i, city, state="RJ"):
+        return i, "24000000", city, 1, state, "Rua A", "x"
+
+    src = tiny_sources(spark, address=[place(1, "Niterói"), place(2, "NITEROI"), place(3, " Macaé"), place(4, "Búzios", "rj")],
+                       tourism_event=[("2025-01-01", "Feira", "NITEROI", "RJ", None), ("2025-01-01", "Feira", "NITEROI", "RJ", None),
+                                      ("2025-01-02", "Baile", "Macaé", "RJ", ""), ("2025-01-02", "Baile", "Búzios", "RJ", "")])
+    got = {(r.city, r.state): (r.standard_city, r.standard_state, r.address_rows, r.event_rows)
+           for r in EV.standardize_places(src.tourism_event, src.address, scratch).collect()}
+    # Ties go to the lowest spelling: a space sorts before letters, and "RJ" before "rj".
+    assert got == {("Niterói", "RJ"): ("NITEROI", "RJ", 1, 0), ("Macaé", "RJ"): (" Macaé", "RJ", 0, 1), ("Búzios", "rj"): ("Búzios", "RJ", 1, 0)}
+    new = Sources(spark, scratch)
+    assert (new.address.count(), new.tourism_event.count()) == (4, 4)
+    assert EV.event_place_mismatches(new.tourism_event, new.address).count() == 0
+    assert EV.standardize_places(new.tourism_event, new.address, f"{scratch}/again").count() == 0

@@ -9,6 +9,7 @@ from transit_dw.plans import columns as CO
 from transit_dw.plans import dimensions as D
 from transit_dw.plans import events as EV
 from transit_dw.plans import facts as FX
+from transit_dw.plans import journeys as JO
 from transit_dw.plans import operational as OP
 from transit_dw.plans import people as PE
 from transit_dw.plans import reports as R
@@ -34,6 +35,9 @@ CASES = {
     "overlapping_trips": (jobs.overlapping_trips, TR.OVERLAPPING_TRIPS_SQL),
     "suggestion_first_trips": (jobs.suggestion_first_trips, TR.SUGGESTION_FIRST_TRIPS_SQL),
     "residents_by_city": (jobs.residents_by_city, PE.RESIDENTS_BY_CITY_SQL),
+    "passenger_journeys": (jobs.passenger_journeys, JO.PASSENGER_JOURNEYS_SQL),
+    "merge_duplicate_passengers": (jobs.merge_duplicate_passengers, PE.MERGE_DUPLICATE_PASSENGERS_SQL),
+    "standardize_places": (jobs.standardize_places, EV.STANDARDIZE_PLACES_SQL),
     "revenue_skipped_tickets": (jobs.revenue_skipped_tickets, W(FX.REVENUE_SKIPPED_TICKETS_SQL)),
     "expense_skipped_rows": (jobs.expense_skipped_rows, W(FX.EXPENSE_SKIPPED_ROWS_SQL)),
     "ticket_event_matches": (jobs.ticket_event_matches, W(FX.TICKET_EVENT_MATCHES_SQL)),

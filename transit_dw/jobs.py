@@ -16,6 +16,7 @@ from transit_dw.plans import estimates as ES
 from transit_dw.plans import events as EV
 from transit_dw.plans import facts as FX
 from transit_dw.plans import imputation as IM
+from transit_dw.plans import journeys as JO
 from transit_dw.plans import network as NW
 from transit_dw.plans import operational as OP
 from transit_dw.plans import people as PE
@@ -510,6 +511,33 @@ def hops_from_hub(spark: SparkSession, source_dir: str) -> DataFrame:
     return NW.hops_from_hub(s.route, s.address)
 
 
+def passenger_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each passenger's connecting trips as journeys, with where and when they began and ended."""
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return JO.passenger_journeys(s.ticket, s.route)
+
+
+def earliest_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each stop can first be reached from the central terminal by the timetable."""
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return JO.earliest_arrivals(s.route, s.address)
+
+
+def merge_duplicate_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passengers merged into their first registration; the merged tables are written to the working folder."""
+    configure_for_scale(spark)
+    return PE.merge_duplicate_passengers(Sources(spark, source_dir), work_path(spark, "merged_passengers"))
+
+
+def standardize_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City spellings replaced by one standard; the changed tables are written to the working folder."""
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return EV.standardize_places(s.tourism_event, s.address, work_path(spark, "standard_places"))
+
+
 def impute_event_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted categories for event records that have none."""
     return IM.impute_event_category(Sources(spark, source_dir).tourism_event)

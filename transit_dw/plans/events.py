@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from transit_dw.functions import expressions as X
 from transit_dw.functions import html_cards, text
+from transit_dw.operators.joins import broadcast_if_small
+from transit_dw.session import materialize
 from transit_dw.tables import CARD_CLASS
 
 CARD_SCHEMA = "page_id long, card_no int, date_text string, name string, place string, category string"
@@ -144,7 +146,42 @@ def event_place_mismatches(tourism_event: DataFrame, address: DataFrame) -> Data
     return folded.join(folded_addr, ["fc", "fs"]).select("city", "state", "address_matches")
 
 
+def standardize_places(tourism_event: DataFrame, address: DataFrame, folder: str) -> DataFrame:
+    """Gives every place one spelling in both tables: the one with the most rows in them together.
+
+    Spellings are one place if city and state are equal without case, accents and surrounding white space; ties
+    go to the lowest spelling. Writes both tables to ``<folder>/<table>.parquet``, otherwise unchanged, and returns
+    a row for each spelling that was replaced, with the rows changed. Over its own output the job changes nothing.
+    """
+    one, none = F.lit(1), F.lit(0)
+    both = address.select("city", "state", one.alias("address_rows"), none.alias("event_rows")).unionByName(
+        tourism_event.select("city", "state", none.alias("address_rows"), one.alias("event_rows")))
+    spellings = materialize(
+        both.dropna(subset=["city", "state"]).groupBy("city", "state")
+        .agg(F.sum("address_rows").alias("address_rows"), F.sum("event_rows").alias("event_rows"))
+        .withColumns({"place": fold_text("city"), "region": fold_text("state")}))
+    rank = F.struct((-F.col("address_rows") - F.col("event_rows")).alias("rows"), F.col("city"), F.col("state"))
+    standard = spellings.groupBy("place", "region").agg(F.min(rank).alias("best")).select(
+        "place", "region", F.col("best.city").alias("standard_city"), F.col("best.state").alias("standard_state"))
+    replaced = materialize(spellings.join(standard, ["place", "region"]).where("city != standard_city or state != standard_state")
+                           .select("city", "state", "standard_city", "standard_state", "address_rows", "event_rows"))
+    names = broadcast_if_small(replaced.select("city", "state", "standard_city", "standard_state"))
+    for table, rows in {"address": address, "tourism_event": tourism_event}.items():
+        new = {c: F.coalesce(f"standard_{c}", c).alias(c) for c in ("city", "state")}
+        rows.join(names, ["city", "state"], "left").select(*[new.get(c, F.col(c)) for c in rows.columns]).write.parquet(
+            f"{folder}/{table}.parquet")
+    return replaced
+
+
 # Reference SQL (DuckDB) of the event-record checks over the source tables.
 DUPLICATE_EVENT_RECORDS_SQL = """
 SELECT event_date, event_name, city, state, category, count(*) AS copies
 FROM tourism_event GROUP BY ALL HAVING count(*) > 1"""
+STANDARDIZE_PLACES_SQL = """
+WITH s AS (SELECT city, state, count(*) FILTER (WHERE a) AS address_rows, count(*) FILTER (WHERE NOT a) AS event_rows
+  FROM (SELECT city, state, true AS a FROM address UNION ALL SELECT city, state, false FROM tourism_event) GROUP BY city, state),
+r AS (SELECT *, first_value(struct_pack(city, state)) OVER (
+    PARTITION BY lower(trim(strip_accents(city))), lower(trim(strip_accents(state)))
+    ORDER BY address_rows + event_rows DESC, city, state) AS best FROM s)
+SELECT city, state, best.city AS standard_city, best.state AS standard_state, address_rows, event_rows
+FROM r WHERE city <> best.city OR state <> best.state"""
