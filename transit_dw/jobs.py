@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from transit_dw.operators.quality import ConstraintViolation
 from transit_dw.plans import columns as CO
+from transit_dw.plans import dumps as DU
 from transit_dw.plans import estimates as ES
 from transit_dw.plans import events as EV
 from transit_dw.plans import facts as FX
@@ -531,6 +532,12 @@ def merge_duplicate_passengers(spark: SparkSession, source_dir: str) -> DataFram
     return PE.merge_duplicate_passengers(Sources(spark, source_dir), work_path(spark, "merged_passengers"))
 
 
+def import_operational_dump(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the operational tables that their constraints reject; the others are written to the working folder."""
+    configure_for_scale(spark)
+    return DU.import_operational_dump(Sources(spark, source_dir), work_path(spark, "operational_dump"))
+
+
 def standardize_places(spark: SparkSession, source_dir: str) -> DataFrame:
     """City spellings replaced by one standard; the changed tables are written to the working folder."""
     configure_for_scale(spark)
