@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from transit_dw.operators.quality import ConstraintViolation
 from transit_dw.plans import columns as CO
+from transit_dw.plans import demand as DE
 from transit_dw.plans import dumps as DU
 from transit_dw.plans import estimates as ES
 from transit_dw.plans import events as EV
@@ -532,6 +533,13 @@ def merge_duplicate_passengers(spark: SparkSession, source_dir: str) -> DataFram
     return PE.merge_duplicate_passengers(Sources(spark, source_dir), work_path(spark, "merged_passengers"))
 
 
+def forecast_city_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected tickets per destination city and day, four weeks ahead."""
+    configure_for_scale(spark)
+    s = Sources(spark, source_dir)
+    return DE.forecast_city_demand(s.ticket, s.route, s.address, s.tourism_event)
+
+
 def import_operational_dump(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the operational tables that their constraints reject; the others are written to the working folder."""
     configure_for_scale(spark)
