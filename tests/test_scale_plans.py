@@ -1,8 +1,10 @@
 """Plan shapes that matter at scale, checked with broadcasts disabled as for large tables."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -10,9 +12,26 @@ from tiny import tiny_sources
 from transit_dw.plans import facts as FX
 from transit_dw.plans.model import WarehouseModel
 from transit_dw.sources.operational import Sources, read_table
+from transit_dw.streaming import jobs as SJ
 from transit_dw.tables import SOURCES
 
 
+@pytest.fixture
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("transit_dw.broadcast.maxRows", "100")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    spark.conf.unset("transit_dw.broadcast.maxRows")
+
+
+def dealt_by_passenger(df):
+    """The plan's exchanges by passenger alone, which put a passenger with very many tickets in one task."""
+    return [l for l in plan_lines(df) if re.search(r"hashpartitioning\((passenger_id|id_passageiro)#\d+L?, \d+\)", l)]
+
+
 def plan_lines(df):
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
@@ -63,3 +82,13 @@ def test_spreading_only_for_narrow_scans(spark, scratch):
     narrow = read_table(spark, f"{scratch}/narrow", SOURCES["vehicle"], min_partitions=8)
     assert not any("RoundRobinPartitioning" in l for l in plan_lines(wide))
     assert any("RoundRobinPartitioning(8)" in l for l in plan_lines(narrow))
+
+
+def test_streamed_tickets_are_not_gathered_by_passenger(spark, scratch, large_tables, monkeypatch):
+    inputs = WarehouseModel(Sources(spark, data_dir("sf0.001"))).revenue_inputs()
+    inputs["ticket"].write.parquet(f"{scratch}/tickets")
+    batches = []
+    monkeypatch.setattr(SJ, "upsert_partitions", lambda rows, *_: batches.append(dealt_by_passenger(rows)))
+    stream = SJ.read_stream(spark, f"{scratch}/tickets", "ticket")
+    SJ.run_until_caught_up(SJ.revenue_fact_query(stream, paths=SJ.StreamPaths(f"{scratch}/s"), **{k: v for k, v in inputs.items() if k != "ticket"}))
+    assert batches == [[]]

@@ -21,6 +21,8 @@ from transit_dw.tables import (CASH_PAYMENT_ID, DEFAULT_VEHICLE_ID, EXPENSE_MAIN
 
 REVENUE_COLUMNS = list(WAREHOUSE["fato_receita"].column_names)
 REVENUE_KEY = list(WAREHOUSE["fato_receita"].primary_key)
+#: Whether a route of ``enriched_routes`` has all that a revenue row needs.
+ROUTE_OK = "origin_ok and destination_ok and fare is not null"
 EXPENSE_COLUMNS = list(WAREHOUSE["fato_despesa"].column_names)
 EXPENSE_KEY = list(WAREHOUSE["fato_despesa"].primary_key)
 
@@ -131,38 +133,74 @@ def tickets_with_new_keys(ticket: DataFrame, dim_calendario: DataFrame, stored:
     return anti_join_existing(keyed, stored, REVENUE_KEY).select(*ticket.columns)
 
 
+def loadable_routes(route: DataFrame, address: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame) -> DataFrame:
+    """The routes whose tickets can become revenue rows, one row per ``route_id``, written once for several uses."""
+    routes = enriched_routes(route, address, dim_localidade, dim_evento).where(ROUTE_OK)
+    return materialize(first_per_key(routes.select("route_id", "origin_id", "destination_id", "fare", "id_evento"),
+                                     ["route_id"], ["id_evento"]))
+
+
+def unknown_passengers(ticket: DataFrame, dim_passageiro: DataFrame) -> DataFrame:
+    """The passengers of tickets that are in no dimension: few or none, found from the distinct ids alone."""
+    known = dim_passageiro.select(F.col("id_passageiro").alias("passenger_id"))
+    return materialize(ticket.select("passenger_id").where("passenger_id is not null").distinct()
+                       .join(known, "passenger_id", "left_anti"))
+
+
+def revenue_rows(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_calendario: DataFrame,
+                 dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame,
+                 strangers: DataFrame | None = None) -> DataFrame:
+    """The revenue fact with the ``route_id`` of each row's ticket; see :func:`fact_revenue`."""
+    routes = loadable_routes(route, address, dim_localidade, dim_evento)
+    # Tickets of other routes are few, so they are taken out where the tickets are read.
+    others = materialize(ticket.select("route_id").distinct().join(routes.select("route_id"), "route_id", "left_anti"))
+    calendar = calendar_keys(dim_calendario)
+    # The time of payment stays a timestamp, half as wide as its text, until the last step.
+    keyed = (ticket.where("paid_at is not null and route_id is not null").join(broadcast_if_small(others), "route_id", "left_anti")
+             .withColumn("data_completa", X.timestamp_to_date("paid_at")).join(calendar, "data_completa")
+             .select("id_calendario", F.col("passenger_id").alias("id_passageiro"), F.col("paid_at").alias("hora_compra"), "route_id"))
+    winners = keyed.groupBy(*REVENUE_KEY).agg(F.min("route_id").alias("route_id"))
+    if strangers is None:
+        passengers = broadcast_if_small(dim_passageiro.select("id_passageiro"), bounded_by=dim_passageiro)
+        winners = winners.join(passengers, "id_passageiro", "left_semi")
+    else:
+        unknown = strangers.select(F.col("passenger_id").alias("id_passageiro"))
+        winners = winners.where("id_passageiro is not null").join(broadcast_if_small(unknown), "id_passageiro", "left_anti")
+    return winners.join(broadcast_if_small(routes), "route_id").select(
+        "id_calendario", F.lit(CASH_PAYMENT_ID).cast("long").alias("id_forma_pagamento"), "id_passageiro",
+        F.col("origin_id").alias("id_origem"), F.col("destination_id").alias("id_destino"), F.col("fare").alias("valor_receita"),
+        X.time_of_day("hora_compra").alias("hora_compra"), "id_evento", "route_id")
+
+
 def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_calendario: DataFrame,
-                 dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame) -> DataFrame:
+                 dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame,
+                 strangers: DataFrame | None = None) -> DataFrame:
     """Revenue rows keyed by (payment day, passenger, payment time).
 
     Per key the candidate with the lowest route id, then lowest event key, wins; the others
     are skipped. A refresh gives only its ``tickets_with_new_keys``.
 
-    The passenger is part of the key, so whether it is in its dimension is a property of the
-    key: the winner is chosen among candidates whose route checks pass, and the passenger
-    check is applied to the winners. That join comes last, on one row per key, where
-    adaptive execution may split a passenger holding a large share of the tickets, instead
-    of partitioning every ticket by passenger before the key aggregation.
+    Winners are chosen from ticket columns alone, and only they get the columns of their route,
+    so no wide row is shuffled. The passenger is part of the key, so whether it is in its
+    dimension is checked on the winners: against the ``unknown_passengers`` if they are given as
+    ``strangers``, else in a join on one row per key, where adaptive execution may split a
+    passenger holding a large share of the tickets.
     """
-    good = revenue_candidates(ticket, route, address, dim_calendario, None, dim_localidade,
-                              dim_evento).where("route_ok")
-    passengers = broadcast_if_small(dim_passageiro.select(F.col("id_passageiro")), bounded_by=dim_passageiro)
-    return revenue_winners(good).join(passengers, "id_passageiro", "left_semi").select(*REVENUE_COLUMNS)
+    return revenue_rows(ticket, route, address, dim_calendario, dim_passageiro, dim_localidade, dim_evento,
+                        strangers).select(*REVENUE_COLUMNS)
 
 
 def revenue_quarantine(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_calendario: DataFrame,
-                       dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame) -> DataFrame:
+                       dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame,
+                       strangers: DataFrame | None = None) -> DataFrame:
     """Revenue candidates without a fare, or whose passenger, origin or destination is in no dimension.
 
-    The faulty routes and the unknown passengers are found first. Both are few, so only their
+    The faulty routes and the unknown passengers (``strangers``, if already found) come first. Both are few, so only their
     tickets go through the candidate joins.
     """
     routes = enriched_routes(route, address, dim_localidade, dim_evento)
-    bad_routes = materialize(routes.where("not (origin_ok and destination_ok and fare is not null)")
-                             .select("route_id").distinct())
-    strangers = materialize(ticket.select("passenger_id").distinct()
-                            .join(dim_passageiro.select(F.col("id_passageiro").alias("passenger_id")),
-                                  "passenger_id", "left_anti").where("passenger_id is not null"))
+    bad_routes = materialize(routes.where(f"not ({ROUTE_OK})").select("route_id").distinct())
+    strangers = unknown_passengers(ticket, dim_passageiro) if strangers is None else strangers
     flagged = (ticket.join(broadcast_if_small(bad_routes.withColumn("_bad_route", F.lit(True))), "route_id", "left")
                .join(broadcast_if_small(strangers.withColumn("_stranger", F.lit(True))), "passenger_id", "left"))
     suspects = flagged.where("_bad_route or _stranger or passenger_id is null").select(*ticket.columns)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from transit_dw.operators.loading import first_per_key
 from transit_dw.plans import events as EV
 from transit_dw.plans import facts as FX
+from transit_dw.session import configure_for_scale
 from transit_dw.streaming.upsert import read_table, upsert_partitions
 from transit_dw.tables import SOURCES
 
@@ -137,26 +137,23 @@ def revenue_fact_query(tickets: DataFrame, route: DataFrame, address: DataFrame,
                        available_now: bool = True, days_per_partition: int = 32) -> StreamingQuery:
     """Maintains the revenue fact from a ticket stream, by upsert on the fact key.
 
-    Each micro-batch turns its tickets into candidates against the static tables and keeps,
-    per key, the lowest route id then lowest event key among the stored row and the new
-    candidates, so the final table does not depend on arrival order. No ticket is dropped
+    Each micro-batch turns its tickets into revenue rows against the static tables and keeps,
+    per key, the lowest route id among the stored row and the new one, so the final table does not depend on arrival order. No ticket is dropped
     as late. The table is partitioned by blocks of ``days_per_partition`` consecutive calendar
     keys (calendar keys follow date order), so a batch of recent payments rewrites only the
     recent blocks. The route id of each stored winner is kept in ``route_id`` to decide later
     clashes.
     """
-    key = FX.REVENUE_KEY
+    part = (F.col("id_calendario") / days_per_partition).cast("long")
 
     def merge(stored, batch):
-        both = batch if stored is None else stored.unionByName(batch)
-        return first_per_key(both, key, ["route_id", "id_evento"])
+        return batch if stored is None else FX.revenue_winners(stored.unionByName(batch)).withColumn("_part", part)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        cand = FX.revenue_candidates(batch, route, address, dim_calendario, dim_passageiro,
-                                     dim_localidade, dim_evento)
-        rows = (cand.where("valid").select(*FX.REVENUE_COLUMNS, "route_id")
-                .withColumn("_part", (F.col("id_calendario") / days_per_partition).cast("long")))
-        upsert_partitions(rows, batch_id, paths.table, "_part", merge)
+        configure_for_scale(batch.sparkSession)  # a stream's own session starts without re-planning
+        rows = FX.revenue_rows(batch, route, address, dim_calendario, dim_passageiro, dim_localidade, dim_evento,
+                               FX.unknown_passengers(batch, dim_passageiro))
+        upsert_partitions(rows.withColumn("_part", part), batch_id, paths.table, "_part", merge)
 
     writer = (tickets.writeStream.foreachBatch(sink).option("checkpointLocation", paths.checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()

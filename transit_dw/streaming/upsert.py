@@ -62,10 +62,11 @@ def upsert_partitions(batch: DataFrame, batch_id: int, table_path: str, partitio
     manifest (one row per partition) are the only things collected.
     """
     spark = batch.sparkSession
-    touched = sorted({str(r[0]) for r in batch.select(partition_col).distinct().collect()})
-    if not touched:
-        return
     current = _manifest(spark, table_path)
+    # A first batch meets no stored rows, so it is written without a look at its partitions.
+    touched = sorted({str(r[0]) for r in batch.select(partition_col).distinct().collect()}) if current else []
+    if current and not touched:
+        return
     present = [current[p] for p in touched if p in current]
     stored = spark.read.parquet(*present) if present else None
     merged = merge(stored, batch)
@@ -73,15 +74,11 @@ def upsert_partitions(batch: DataFrame, batch_id: int, table_path: str, partitio
     # The folders are named by a copy of the partition value, so the rows keep the column.
     (merged.withColumn(_FOLDER, F.col(partition_col).cast("string")).write.mode("errorifexists")
      .partitionBy(_FOLDER).parquet(version))
-    updated = dict(current)
-    for p in touched:
-        updated[p] = f"{version}/{_FOLDER}={p}"
-    # A touched partition whose merged rows came out empty has no folder; drop it.
-    written = {r[0] for r in spark.read.parquet(version).select(F.col(_FOLDER).cast("string"))
-               .distinct().collect()}
-    for p in touched:
-        if p not in written:
-            updated.pop(p, None)
+    # A touched partition whose merged rows came out empty has no folder and is dropped.
+    written = {r[0] for r in spark.read.schema(f"{_FOLDER} string").parquet(version).distinct().collect()}
+    updated = {p: path for p, path in current.items() if p not in touched} | {p: f"{version}/{_FOLDER}={p}" for p in written}
+    if not updated and not current:
+        return
     rows = [(batch_id, p, path) for p, path in updated.items()]
     (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists")
      .parquet(f"{table_path}/_manifest/{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
