@@ -92,3 +92,8 @@ def test_streamed_tickets_are_not_gathered_by_passenger(spark, scratch, large_ta
     stream = SJ.read_stream(spark, f"{scratch}/tickets", "ticket")
     SJ.run_until_caught_up(SJ.revenue_fact_query(stream, paths=SJ.StreamPaths(f"{scratch}/s"), **{k: v for k, v in inputs.items() if k != "ticket"}))
     assert batches == [[]]
+
+
+def test_skipped_tickets_are_not_gathered_by_passenger(spark, large_tables):
+    skipped = FX.revenue_skipped_tickets(**WarehouseModel(Sources(spark, data_dir("sf0.001"))).revenue_inputs())
+    assert skipped.count() > 0 and not dealt_by_passenger(skipped)

@@ -66,25 +66,19 @@ def enriched_routes(route: DataFrame, address: DataFrame, dim_localidade: DataFr
 
 def revenue_candidates(ticket: DataFrame, route: DataFrame, address: DataFrame,
                        dim_calendario: DataFrame, dim_passageiro: DataFrame | None,
-                       dim_localidade: DataFrame, dim_evento: DataFrame,
-                       count_copies: bool = False, counted: bool = False) -> DataFrame:
+                       dim_localidade: DataFrame, dim_evento: DataFrame) -> DataFrame:
     """Every ticket with a payment time, a route and a known destination, as fact columns.
 
     Adds ``route_id``, ``paid_at``, ``route_ok`` (origin and destination in the location
     dimension and a fare present), ``valid`` (``route_ok`` and the passenger in its
     dimension) and ``failures``, the dimensions and values that fail. Without ``dim_passageiro`` the passenger is not checked here and ``valid``
-    equals ``route_ok``. With ``count_copies`` identical ticket rows are first reduced to one
-    row carrying their number in ``copies``; with ``counted`` the given rows already carry it.
+    equals ``route_ok``.
     """
     tickets = ticket.where(F.col("paid_at").isNotNull())
-    count_copies = count_copies or counted
-    if count_copies and not counted:
-        tickets = (tickets.groupBy("paid_at", "passenger_id", "route_id")
-                   .agg(F.count(F.lit(1)).alias("copies")))
     routes = enriched_routes(route, address, dim_localidade, dim_evento)
     joined = (tickets.join(routes, "route_id")
               .withColumn("pay_date", X.timestamp_to_date("paid_at")))
-    route_ok = F.col("origin_ok") & F.col("destination_ok") & F.col("fare").isNotNull()
+    route_ok = F.expr(ROUTE_OK)
     stranger = F.lit(False)
     if dim_passageiro is not None:
         passengers = dim_passageiro.select(F.col("id_passageiro").alias("passenger_id"),
@@ -96,7 +90,6 @@ def revenue_candidates(ticket: DataFrame, route: DataFrame, address: DataFrame,
         valid = route_ok
     cal = calendar_keys(dim_calendario)
     joined = joined.join(cal, joined.pay_date == cal.data_completa)
-    extra = [F.col("copies")] if count_copies else []
     failures = F.array_compact(F.array(
         F.when(stranger, F.lit("dim_passageiro")), F.when(~F.col("origin_ok"), F.lit("dim_localidade:origem")),
         F.when(~F.col("destination_ok"), F.lit("dim_localidade:destino")), F.when(F.col("fare").isNull(), F.lit("valor_receita"))))
@@ -106,7 +99,7 @@ def revenue_candidates(ticket: DataFrame, route: DataFrame, address: DataFrame,
         F.col("destination_id").alias("id_destino"), F.col("fare").alias("valor_receita"),
         X.time_of_day("paid_at").alias("hora_compra"), F.col("id_evento"),
         F.col("route_id"), F.col("paid_at"), route_ok.alias("route_ok"), valid.alias("valid"),
-        failures.alias("failures"), *extra)
+        failures.alias("failures"))
 
 
 def revenue_winners(candidates: DataFrame) -> DataFrame:
@@ -215,34 +208,32 @@ def revenue_skipped_tickets(ticket: DataFrame, route: DataFrame, address: DataFr
 
     Reasons: null_paid_at, unknown_route, unknown_destination, quarantined, key_clash. Each
     input row either is the stored winner of its key or appears here exactly once.
+
+    Faulty routes, unknown passengers and keys with several tickets are found first. They are
+    few, so tickets meet them where they are read and are never gathered by passenger.
     """
-    counted = ticket.groupBy("paid_at", "passenger_id", "route_id").agg(F.count(F.lit(1)).alias("n"))
-    dest = broadcast_if_small(address.select(F.col("address_id").alias("destination_id"),
-                                             F.lit(True).alias("dest_known")))
-    routes = (route.select("route_id", "destination_id", F.lit(True).alias("route_known"))
-              .join(dest, "destination_id", "left"))
-    flagged = counted.join(routes, "route_id", "left")
-    cand = revenue_candidates(counted.withColumnRenamed("n", "copies"), route, address, dim_calendario,
-                              dim_passageiro, dim_localidade, dim_evento, counted=True)
-    good = cand.where("valid")
-    winners = (good.groupBy(*REVENUE_KEY).agg(F.min("route_id").alias("route_id"),
-                                              F.min_by("paid_at", "route_id").alias("paid_at"))
-               .select(F.col("paid_at"), F.col("id_passageiro").alias("passenger_id"),
-                       F.col("route_id"), F.lit(1).alias("won")))
-    valid_rows = cand.select(F.col("paid_at"), F.col("id_passageiro").alias("passenger_id"),
-                             "route_id", "valid")
-    status = (flagged.join(valid_rows, ["paid_at", "passenger_id", "route_id"], "left")
-              .join(winners, ["paid_at", "passenger_id", "route_id"], "left"))
-    reason = (F.when(F.col("paid_at").isNull(), F.lit("null_paid_at"))
-              .when(F.col("route_known").isNull(), F.lit("unknown_route"))
-              .when(F.col("dest_known").isNull(), F.lit("unknown_destination"))
-              .when(~F.col("valid"), F.lit("quarantined"))
-              .otherwise(F.lit("key_clash")))
-    skipped_copies = F.col("n") - F.coalesce(F.col("won"), F.lit(0))
-    rows = (status.select("paid_at", "passenger_id", "route_id", reason.alias("reason"),
-                          skipped_copies.alias("n"))
-            .where(F.col("n") > 0))
-    return expand_multiplicity(rows, "n")
+    found = (enriched_routes(route, address, dim_localidade, dim_evento)
+             .groupBy("route_id").agg(F.max(F.expr(ROUTE_OK)).alias("route_ok")))
+    fault = (F.when(F.col("known").isNull(), "unknown_route").when(F.col("route_ok").isNull(), "unknown_destination")
+             .when(~F.col("route_ok"), "quarantined"))
+    faults = materialize(ticket.select("route_id").distinct()
+                         .join(route.select("route_id", F.lit(True).alias("known")).distinct(), "route_id", "left")
+                         .join(found, "route_id", "left").select("route_id", fault.alias("fault")).where("fault is not null"))
+    strangers = unknown_passengers(ticket, dim_passageiro).withColumn("stranger", F.lit(True))
+    reason = (F.when(F.col("paid_at").isNull(), "null_paid_at").when(F.col("route_id").isNull(), "unknown_route")
+              .when(F.col("fault").isNotNull(), F.col("fault")).when(F.col("stranger"), "quarantined")
+              .when(F.col("passenger_id").isNull(), "key_clash"))
+    judged = (ticket.join(broadcast_if_small(faults), "route_id", "left").join(broadcast_if_small(strangers), "passenger_id", "left")
+              .select("paid_at", "passenger_id", "route_id", reason.alias("reason")))
+    rejected, good = judged.where("reason is not null"), judged.where("reason is null").drop("reason")
+    # A passenger and an instant stand for the fact's key: the instant gives its day and time.
+    shared = materialize(good.groupBy("passenger_id", "paid_at").agg(F.min("route_id").alias("winner"), F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").drop("n"))
+    lost = (good.join(broadcast_if_small(shared), ["passenger_id", "paid_at"])
+            .groupBy("paid_at", "passenger_id", "route_id", "winner").agg(F.count(F.lit(1)).alias("n"))
+            .select("paid_at", "passenger_id", "route_id", F.lit("key_clash").alias("reason"),
+                    (F.col("n") - (F.col("route_id") == F.col("winner")).cast("long")).alias("n")).where("n > 0"))
+    return rejected.unionByName(expand_multiplicity(lost, "n"))
 
 
 # ---------------------------------------------------------------- expenses
