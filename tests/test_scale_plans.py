@@ -97,3 +97,9 @@ def test_streamed_tickets_are_not_gathered_by_passenger(spark, scratch, large_ta
 def test_skipped_tickets_are_not_gathered_by_passenger(spark, large_tables):
     skipped = FX.revenue_skipped_tickets(**WarehouseModel(Sources(spark, data_dir("sf0.001"))).revenue_inputs())
     assert skipped.count() > 0 and not dealt_by_passenger(skipped)
+
+
+def test_revenue_load_shuffles_no_column_of_a_route(spark, large_tables):
+    fact = FX.fact_revenue(**WarehouseModel(Sources(spark, data_dir("sf0.001"))).revenue_inputs())
+    aggregates = [l for l in plan_lines(fact) if "HashAggregate" in l and "id_passageiro" in l]
+    assert aggregates and not any(c in l for l in aggregates for c in ("fare", "valor_receita", "origin_id", "id_evento"))

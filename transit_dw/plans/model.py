@@ -35,6 +35,7 @@ class WarehouseModel:
         self._quarantine: dict[str, DataFrame] = {}
         self._placeholders: DataFrame | None = None
         self._open_tickets: DataFrame | None = None
+        self._strangers: DataFrame | None = None
 
     # -------------------------------------------------------------- public access
     def table(self, name: str) -> DataFrame:
@@ -53,7 +54,7 @@ class WarehouseModel:
     def quarantine(self, name: str) -> DataFrame | None:
         """Source rows that the table's load rejects, or None for a load that rejects none."""
         if name == "fato_receita":
-            return FX.revenue_quarantine(**self.revenue_inputs() | {"ticket": self.open_tickets()})
+            return FX.revenue_quarantine(**self.revenue_inputs() | {"ticket": self.open_tickets(), "strangers": self.strangers()})
         self.added(name)
         return self._quarantine.get(name)
 
@@ -114,7 +115,7 @@ class WarehouseModel:
         elif name == "dim_evento":
             self._set(name, D.dim_event(s.tourism_event, st))
         elif name == "fato_receita":
-            rows = FX.fact_revenue(**self.revenue_inputs() | {"ticket": self.open_tickets()})
+            rows = FX.fact_revenue(**self.revenue_inputs() | {"ticket": self.open_tickets(), "strangers": self.strangers()})
             self._added[name] = self._persist(name, rows)
         elif name == "fato_despesa":
             emp, veh = self.placeholder_values()
@@ -152,6 +153,12 @@ class WarehouseModel:
                 FX.tickets_with_new_keys(tickets, self.table("dim_calendario"), stored))
         return self._open_tickets
 
+    def strangers(self) -> DataFrame:
+        """Passengers of open tickets that are in no dimension, found once for the revenue load and its quarantine."""
+        if self._strangers is None:
+            self._strangers = FX.unknown_passengers(self.open_tickets(), self.table("dim_passageiro"))
+        return self._strangers
+
     def revenue_inputs(self) -> dict[str, DataFrame]:
         s = self.sources
         return dict(ticket=s.ticket, route=s.route, address=s.address,
