@@ -66,3 +66,9 @@ def test_violating_rows_keep_all_values_and_add_up_to_the_summary(spark):
     summary = {(r.table_name, r.constraint): r.violations for r in OP.violation_summary(violating).collect()}
     assert summary["ticket", "unique:passenger_id,route_id"] == 2 and summary["passenger", "not_null:born_on"] == 1
     assert summary["route", "not_null:fare"] == 1 and ("passenger", "unique:cpf") not in summary
+
+
+def test_keys_of_several_columns_are_compared_only_where_hashes_repeat(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "a"), (None, "a"), (None, "a")], "k long, t string")
+    assert sorted(map(tuple, Q.repeated_rows(rows.where("k is not null"), ["k", "t"]).collect())) == [(2, "a"), (2, "a")]
+    assert [r.rows for r in Q.duplicate_keys(Q.repeated_rows(rows, ["k", "t"]), "x", ["k", "t"]).collect()] == [2]

@@ -62,6 +62,21 @@ def duplicate_keys(df: DataFrame, table_name: str, key: Iterable[str]) -> DataFr
                     key_text(key).alias("key_value"), F.col("rows")))
 
 
+def repeated_rows(df: DataFrame, key: Iterable[str]) -> DataFrame:
+    """The rows of ``df`` whose key another row may have too, with the key's columns alone.
+
+    A key of several columns is first counted by its hash, so that the whole key of a row is shuffled only
+    where a hash repeats: for rows with equal keys, and the rare others that share a hash.
+    """
+    key = list(key)
+    keys = df.select(*key)
+    if len(key) == 1:
+        return keys
+    hashed = keys.withColumn("_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash"))
+    return hashed.join(broadcast_if_small(repeated), "_hash", "left_semi").select(*key)
+
+
 def orphan_counts(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """One row: child rows and distinct values whose non-null key is absent from the parent."""
     values = (child.where(F.col(child_col).isNotNull()).groupBy(child_col)
@@ -140,7 +155,7 @@ def constraint_summary(tables: dict[str, DataFrame], definitions: dict[str, Tabl
             parts.append(_long_to_rows(agg, [(name, label, f"_c{i}") for i, (label, _) in enumerate(checks)],
                                        ("table_name", "constraint", "violations")))
         for key in d.keys:
-            dup = duplicate_keys(df, name, key)
+            dup = duplicate_keys(repeated_rows(df, key), name, key)
             parts.append(dup.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations"))
                          .select(F.lit(name).alias("table_name"),
                                  F.lit("unique:" + ",".join(key)).alias("constraint"), "violations"))
