@@ -35,14 +35,20 @@ def rewrite_column(store: WarehouseStore, name: str, paths: Sequence[str], chang
                    column: str, folder: str) -> list[str]:
     """New paths of a table in which ``column`` has the values of ``changes`` (one row per ``key``).
 
-    Files without a row to change stay as they are; the others' rows are written to ``folder``.
+    Of few changes, files without a row to change stay as they are; the others' rows are written to ``folder``.
     """
     key = list(key)
-    hits = (store.read(name, list(paths)).select(*key, F.col("_metadata.file_name").alias("file"))
-            .join(broadcast_if_small(changes.select(*key)), key, "left_semi"))
-    touched = {r.file for r in hits.select("file").distinct().collect()}  # at most one row per file of the table
+    wanted = changes.select(*key)
+    few = broadcast_if_small(wanted, bounded_by=changes)
+    # Changes too many to be broadcast are in nearly every file, so all files are written then.
+    hits = None if few is wanted else (store.read(name, list(paths)).select(*key, F.col("_metadata.file_name").alias("file"))
+                                       .join(few, key, "left_semi").select("file").distinct().collect())
     kept, old = [], []
     for path in paths:
+        if hits is None:
+            old.append(path)
+            continue
+        touched = {r.file for r in hits}  # at most one row per file of the table
         files = [f.rsplit("/", 1)[-1] for f in store.spark.read.parquet(path).inputFiles()]
         if not touched.intersection(files):
             kept.append(path)
@@ -114,19 +120,25 @@ def apply_payment_methods(ticket_payment: DataFrame, root: str) -> DataFrame:
     methods = stored["dim_forma_pagamento"].select("id_forma_pagamento", fold_udf("forma_pagamento").alias("folded"))
     named = (spellings.withColumn("folded", fold_udf("method")).join(F.broadcast(methods), "folded")
              .select("method", "id_forma_pagamento"))
-    calendar = FX.calendar_keys(stored["dim_calendario"])
-    payments = (ticket_payment.join(broadcast_if_small(named, bounded_by=spellings), "method", "left")
-                .withColumn("data_completa", X.timestamp_to_date("paid_at")).join(calendar, "data_completa", "left")
-                .withColumn("id_passageiro", F.col("passenger_id")).withColumn("hora_compra", X.time_of_day("paid_at")))
-    fact = stored["fato_receita"].select(*key, "valor_receita", F.col("id_forma_pagamento").alias("held"))
-    matched = materialize(payments.join(fact, key, "left"))
+    payments = ticket_payment.join(broadcast_if_small(named, bounded_by=spellings), "method", "left")
+    ticket = ["passenger_id", "paid_at"]
+    # Payments are reduced to one row for each ticket before they meet the revenue rows.
+    paid = payments.groupBy(*ticket).agg(F.min("id_forma_pagamento").alias("id_forma_pagamento"),
+                                         F.max(F.col("id_forma_pagamento").isNull()).alias("unnamed"))
+    fact = (FX.with_payment_instant(stored["fato_receita"], stored["dim_calendario"])
+            .select(*ticket, "valor_receita", F.col("id_forma_pagamento").alias("held")))
+    matched = materialize(paid.join(fact, ticket, "left").where("held is null or unnamed or id_forma_pagamento != held"))
+    odd = broadcast_if_small(matched.where("held is null or unnamed").select(
+        F.col("passenger_id").alias("_who"), F.col("paid_at").alias("_when"), "held"))
     reason = F.when(F.col("held").isNull(), "no revenue row").when(F.col("id_forma_pagamento").isNull(), "unknown method")
-    (matched.select(*ticket_payment.columns, reason.alias("reason")).where("reason is not null")
+    (payments.join(odd, F.col("passenger_id").eqNullSafe(F.col("_who")) & F.col("paid_at").eqNullSafe(F.col("_when")))
+     .select(*ticket_payment.columns, reason.alias("reason")).where("reason is not null")
      .write.mode("errorifexists").parquet(f"{store.root}/quarantine/{folder}/ticket_payment"))
-    changes = materialize(matched.where("held is not null and id_forma_pagamento is not null").groupBy(*key)
-                          .agg(F.first("valor_receita").alias("valor_receita"), F.first("held").alias("held"),
-                               F.min("id_forma_pagamento").alias("id_forma_pagamento"))
-                          .where("id_forma_pagamento != held").drop("held"))
+    days = FX.calendar_keys(stored["dim_calendario"])
+    changes = (matched.where("id_forma_pagamento != held").withColumn("data_completa", X.timestamp_to_date("paid_at"))
+               .join(days, "data_completa")
+               .select("id_calendario", F.col("passenger_id").alias("id_passageiro"), X.time_of_day("paid_at").alias("hora_compra"),
+                       "valor_receita", "id_forma_pagamento"))
     if not changes.isEmpty():
         fact_paths = rewrite_column(store, "fato_receita", paths["fato_receita"], changes, key, "id_forma_pagamento",
                                     f"{store.root}/changes/{folder}/fato_receita")

@@ -117,13 +117,19 @@ def revenue_winners(candidates: DataFrame) -> DataFrame:
     return agg.withColumn("id_forma_pagamento", F.lit(CASH_PAYMENT_ID).cast("long"))
 
 
+def with_payment_instant(revenue: DataFrame, dim_calendario: DataFrame) -> DataFrame:
+    """Revenue rows with ``passenger_id`` and ``paid_at`` as tickets have them: a key half as wide as day and text."""
+    instant = F.concat_ws(" ", F.col("data_completa").cast("string"), "hora_compra").cast("timestamp_ntz")
+    return (revenue.join(calendar_keys(dim_calendario), "id_calendario").withColumn("passenger_id", F.col("id_passageiro"))
+            .withColumn("paid_at", instant).drop("data_completa"))
+
+
 def tickets_with_new_keys(ticket: DataFrame, dim_calendario: DataFrame, stored: DataFrame) -> DataFrame:
     """Tickets whose revenue key isn't stored yet; the key needs only the ticket and the calendar."""
-    calendar = calendar_keys(dim_calendario)
-    keyed = (ticket.withColumn("_day", X.timestamp_to_date("paid_at"))
-             .join(calendar, F.col("_day") == calendar.data_completa)
-             .withColumn("id_passageiro", F.col("passenger_id")).withColumn("hora_compra", X.time_of_day("paid_at")))
-    return anti_join_existing(keyed, stored, REVENUE_KEY).select(*ticket.columns)
+    held = with_payment_instant(stored.select(*REVENUE_KEY), dim_calendario).select("passenger_id", "paid_at")
+    days = calendar_keys(dim_calendario).select("data_completa")
+    return (ticket.withColumn("data_completa", X.timestamp_to_date("paid_at")).join(days, "data_completa", "left_semi")
+            .join(held, ["passenger_id", "paid_at"], "left_anti").select(*ticket.columns))
 
 
 def loadable_routes(route: DataFrame, address: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame) -> DataFrame:
