@@ -72,3 +72,16 @@ def test_keys_of_several_columns_are_compared_only_where_hashes_repeat(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "a"), (None, "a"), (None, "a")], "k long, t string")
     assert sorted(map(tuple, Q.repeated_rows(rows.where("k is not null"), ["k", "t"]).collect())) == [(2, "a"), (2, "a")]
     assert [r.rows for r in Q.duplicate_keys(Q.repeated_rows(rows, ["k", "t"]), "x", ["k", "t"]).collect()] == [2]
+
+
+def test_references_to_a_large_table_are_checked_by_their_values(spark):
+    vehicles = spark.createDataFrame([(1,), (2,)], "vehicle_id long")
+    jobs = spark.createDataFrame([(1, "a", None, 1.0, 1), (2, "b", None, 1.0, 9), (3, "c", None, 1.0, 9), (4, "d", None, 1.0, None)],
+                                 "maintenance_id long, description string, serviced_on date, cost double, vehicle_id long")
+    spark.conf.set("transit_dw.broadcast.maxRows", "0")
+    try:
+        summary = Q.constraint_summary({"vehicle": vehicles, "maintenance": jobs}, OPERATIONAL, targets=["maintenance"])
+    finally:
+        spark.conf.unset("transit_dw.broadcast.maxRows")
+    assert "LeftOuter" not in summary._jdf.queryExecution().toString()
+    assert {r.constraint: r.violations for r in summary.collect()}["foreign_key:vehicle_id"] == 2

@@ -146,7 +146,13 @@ def constraint_summary(tables: dict[str, DataFrame], definitions: dict[str, Tabl
                 continue
             parent = tables[fk.parent]
             keys = parent.select(F.col(fk.parent_column).alias(f"_pk{j}")).distinct().withColumn(f"_ok{j}", F.lit(True))
-            keys = broadcast_if_small(keys, bounded_by=parent)
+            small = broadcast_if_small(keys, bounded_by=parent)
+            if small is keys:  # whole rows would be shuffled to a large parent, so only the distinct values are
+                parts.append(orphan_counts(df, fk.column, parent, fk.parent_column).select(
+                    F.lit(name).alias("table_name"), F.lit(f"foreign_key:{fk.column}").alias("constraint"),
+                    F.col("orphan_rows").alias("violations")))
+                continue
+            keys = small
             flagged = flagged.join(keys, F.col(fk.column) == F.col(f"_pk{j}"), "left")
             checks.append((f"foreign_key:{fk.column}",
                            F.count_if(F.col(fk.column).isNotNull() & F.col(f"_ok{j}").isNull())))
