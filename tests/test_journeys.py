@@ -42,6 +42,22 @@ def test_the_earliest_way_may_take_more_trips(spark):
     assert JO.earliest_arrivals(src.route, src.address.where("address_id > 1")).count() == 0
 
 
+def test_trips_of_one_day_join_those_of_other_days(spark):
+    # Day 1 ends in a journey that goes on until day 3; day 2 has a journey of its own before one that starts late.
+    routes = [trip(1, 5, 6, 8, 9), trip(2, 7, 8, 22, 23.5), trip(3, 8, 9, 24.5, 25), trip(4, 9, 8, 26, 27), trip(5, 1, 2, 30, 31),
+              trip(6, 2, 3, 32, 33), trip(7, 4, 5, 47, 47.9), trip(8, 5, 6, 48, 49), trip(9, 1, 1, 100, 101)]
+    src = tiny_sources(spark, ticket=[(None, 1, r[0]) for r in routes], route=routes)
+    journeys = JO.passenger_journeys(src.ticket, src.route)
+    got = sorted((r.first_route_id, r.trips, r.origin_id, r.destination_id) for r in journeys.collect())
+    assert got == [(1, 1, 5, 6), (2, 3, 7, 8), (5, 2, 1, 3), (7, 2, 4, 6), (9, 1, 1, 1)]
+
+
+def test_trips_are_shuffled_by_route_by_day_and_by_passenger_only(spark):
+    plan = JO.passenger_journeys(*(tiny_sources(spark, ticket=[(None, 1, 1)], route=[trip(1, 5, 6, 8, 9)]).get(t) for t in ("ticket", "route")))
+    exchanges = [l for l in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in l]
+    assert len([l for l in exchanges if "passenger_id" in l.split("hashpartitioning")[1]]) == 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_earliest_arrivals_equal_a_plain_search(spark, scale):
     src = Sources(spark, data_dir(scale))

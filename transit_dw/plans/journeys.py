@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_dw.functions import expressions as X
@@ -22,35 +22,41 @@ def passenger_journeys(ticket: DataFrame, route: DataFrame) -> DataFrame:
 
     A trip continues the journey of the passenger's trip just before it (by start, then ``route_id``) if it
     starts there within ``LONGEST_WAIT_MINUTES``. Counter sales put very many trips under one passenger, so
-    trips are sorted a day of a passenger at a time. Only each day's last trip and last beginning of a journey
-    are carried on to the next days.
+    trips are first joined into the journeys of one day. A day's first journey may go on from an earlier day and
+    its last one into a later day; only these are sorted over all days of a passenger.
     """
-    bought = ticket.select("passenger_id", "route_id").distinct()
-    trips = (bought.join(route.select("route_id", "starts_at", "ends_at", "origin_id", "destination_id"), "route_id")
-             .select("passenger_id", F.to_date("starts_at").alias("day"), F.struct(
-                 "starts_at", "route_id", "origin_id", "destination_id", "ends_at").alias("trip")))
-    person_day = ["passenger_id", "day"]
-    in_day = Window.partitionBy(*person_day).orderBy("trip.starts_at", "trip.route_id")
-    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = Window.partitionBy("passenger_id").orderBy("day")
-
-    last_trips = trips.groupBy(*person_day).agg(F.max("trip").alias("trip"))
-    before = last_trips.select(*person_day, F.lag("trip").over(days).alias("trip_before"))
-    trips = trips.withColumn("previous", F.lag("trip").over(in_day)).join(before, person_day)
-    previous = F.coalesce("previous", "trip_before")
-    wait = X.micros("trip.starts_at") - X.micros(previous["ends_at"])
-    continues = (F.col("trip.origin_id") == previous["destination_id"]) & wait.between(0, LONGEST_WAIT_MINUTES * 60_000_000)
-    begun = F.when(~F.coalesce(continues, F.lit(False)), F.struct("trip.starts_at", "trip.route_id"))
-    trips = materialize(trips.select(*person_day, "trip", begun.alias("begun")))
-
-    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    before = (trips.groupBy(*person_day).agg(F.max("begun").alias("begun"))
-              .select(*person_day, F.last("begun", ignorenulls=True).over(earlier).alias("begun_before")))
-    journey = F.coalesce(F.last("begun", ignorenulls=True).over(so_far), "begun_before")
-    return (trips.join(before, person_day).withColumn("journey", journey)
-            .groupBy("passenger_id", F.col("journey.route_id").alias("first_route_id"))
-            .agg(F.count(F.lit(1)).alias("trips"), F.min("trip").alias("first"), F.max("trip").alias("last"))
-            .select("passenger_id", "first_route_id", "trips", "first.origin_id", "last.destination_id", "first.starts_at", "last.ends_at"))
+    # Gathered by route, tickets lose their copies and meet their trips in one shuffle.
+    bought = ticket.select("passenger_id", "route_id").dropna().repartition("route_id").distinct()
+    trips = (bought.join(route.select("route_id", "starts_at", "ends_at", "origin_id", "destination_id").where("starts_at is not null"), "route_id")
+             .withColumn("day", F.to_date("starts_at")))
+    in_day = Window.partitionBy("passenger_id", "day").orderBy("starts_at", "route_id")
+
+    def begins(order) -> Column:
+        """Whether a row doesn't go on from the end of the row before it."""
+        wait = X.micros("starts_at") - X.micros(F.lag("ends_at").over(order))
+        continues = (F.col("origin_id") == F.lag("destination_id").over(order)) & wait.between(0, LONGEST_WAIT_MINUTES * 60_000_000)
+        return ~F.coalesce(continues, F.lit(False))
+
+    def joined(rows: DataFrame, group: list[str], trips_of_row: Column) -> DataFrame:
+        """One row for each journey of a group; ``begun`` holds the route of the trip that began it."""
+        first, last = F.struct("starts_at", "route_id", "origin_id"), F.struct("starts_at", "route_id", "destination_id", "ends_at")
+        return (rows.groupBy(*group, "begun").agg(F.sum(trips_of_row).alias("trips"), F.min(first).alias("first"), F.max(last).alias("last"))
+                .select(*group, "begun", "trips", "first.starts_at", "first.route_id", "first.origin_id", "last.destination_id", "last.ends_at"))
+
+    # What a day begins with has no ``begun`` yet: whether it goes on from an earlier day is seen below.
+    first_trip = F.row_number().over(in_day) == 1
+    begun = trips.withColumn("begun", F.when(begins(in_day) & ~first_trip, F.col("route_id")))
+    begun = begun.withColumn("begun", F.last("begun", ignorenulls=True).over(in_day))
+    of_day = joined(begun, ["passenger_id", "day"], F.lit(1))
+    # Journeys within a day stay with that day, the others of a passenger come together.
+    outer = (F.lead("route_id").over(in_day).isNull()
+             | (F.col("route_id") == F.first("route_id").over(in_day)))
+    days = Window.partitionBy("passenger_id", "inner_day").orderBy("starts_at", "route_id", "begun")
+    parts = of_day.withColumn("inner_day", F.when(~outer, F.col("day"))).drop("day")
+    linked = parts.withColumn("begun", F.coalesce("begun", F.when(begins(days), F.col("route_id"))))
+    linked = linked.withColumn("begun", F.last("begun", ignorenulls=True).over(days))
+    return joined(linked, ["passenger_id", "inner_day"], F.col("trips")).select(
+        "passenger_id", F.col("begun").alias("first_route_id"), "trips", "origin_id", "destination_id", "starts_at", "ends_at")
 
 
 def earliest_arrivals(route: DataFrame, address: DataFrame, start: int = HUB_ADDRESS_ID, at: dt.datetime = DEPARTURE) -> DataFrame:
