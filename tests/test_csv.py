@@ -36,3 +36,15 @@ def test_same_multiset_sees_repeat_counts_and_nulls(spark):
     c = spark.createDataFrame([(2, "x"), (1, None), (1, None)], "k long, v string")
     assert not same_multiset(a, b).first()["equal"]
     assert same_multiset(a, c).first()["equal"]
+
+
+def test_comparing_tables_shuffles_no_rows(spark):
+    schema = "a string, b string, n int"
+    rows = [(None, "x", 1), ("x", None, 1), ("", "x", 2), ("x", "y", 2)]
+    a = spark.createDataFrame(rows, schema)
+    equal = same_multiset(a, spark.createDataFrame(rows[::-1], schema))
+    assert equal.first()["equal"] and "hashpartitioning" not in equal._jdf.queryExecution().executedPlan().toString()
+    # A null in another column, values dealt otherwise to the rows, and other numbers of copies.
+    for other in ([rows[0], rows[0], *rows[2:]], [*rows[:2], ("", "y", 2), ("x", "x", 2)], [*rows[:3], rows[2]], rows[:3]):
+        assert not same_multiset(a, spark.createDataFrame(other, schema)).first()["equal"]
+    assert same_multiset(a.limit(0), a.limit(0)).first()["equal"]

@@ -313,13 +313,16 @@ def export_csv(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
 def same_multiset(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row with ``equal``: whether ``a`` and ``b`` hold the same rows with the same counts.
 
-    A single aggregation over both tables, tagged +1 and -1, grouped by every column.
+    Each row gets two 64-bit hashes of all its values, and their sums are compared, so no row is shuffled.
+    Different tables count as equal only if both sums happen to agree, a chance of about one in 2^128.
     """
-    cols = a.columns
-    tagged = (a.select(*cols, F.lit(1).alias("_t"))
-              .unionByName(b.select(*cols, F.lit(-1).alias("_t"))))
-    diff = tagged.groupBy(*cols).agg(F.sum("_t").alias("_d")).where(F.col("_d") != 0)
-    return diff.agg((F.count(F.lit(1)) == 0).alias("equal"))
+    tagged = (a.select(*a.columns, F.lit(True).alias("_ours"))
+              .unionByName(b.select(*a.columns, F.lit(False).alias("_ours"))))
+    # A hash skips nulls, so where they stand is hashed too.
+    values = [part for c in a.columns for part in (F.col(c).isNull(), F.col(c))]
+    hashes = [F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)") for seed in (1, 2)]
+    sums = [F.coalesce(F.sum(F.when(F.col("_ours"), x).otherwise(-x)), F.lit(0)) == 0 for x in (F.lit(1), *hashes)]
+    return tagged.agg(reduce(lambda x, y: x & y, sums).alias("equal"))
 
 
 def export_round_trip(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
