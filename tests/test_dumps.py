@@ -56,3 +56,19 @@ def test_history_keeps_every_version(spark, scratch):
     assert got == {(1, "Ana", jan, feb), (1, "Ana Lima", feb, None), (2, "Rui", jan, feb), (2, "Rui", mar, None), (3, None, jan, None),
                    (4, "Eva", feb, mar), (7, "Van", jan, None)}
     assert DU.read_history(spark, path).count() == len(got)
+
+
+def test_rows_of_a_dump_are_not_shuffled_to_the_tables_they_refer_to(spark, scratch, monkeypatch):
+    plans = []
+    written = DU.materialize
+    monkeypatch.setattr(DU, "materialize", lambda df: plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString())) or written(df))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("transit_dw.broadcast.maxRows", "100")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        DU.import_operational_dump(Sources(spark, data_dir("sf0.001")), f"{scratch}/dump")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.unset("transit_dw.broadcast.maxRows")
+    tickets = [plan for columns, plan in plans if columns == ["paid_at", "passenger_id", "route_id", "reason"]]
+    assert len(tickets) == 1 and "hashpartitioning" not in tickets[0]

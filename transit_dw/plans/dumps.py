@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transit_dw.functions import expressions as X
-from transit_dw.operators.joins import broadcast_if_small
+from transit_dw.operators.joins import broadcast_if_small, expand_multiplicity
 from transit_dw.operators.loading import insert_ignore_any_key
 from transit_dw.operators.quality import key_text, limit_violation_expr
 from transit_dw.session import materialize, run_concurrently
@@ -33,12 +33,14 @@ def accept_rows(rows: DataFrame, definition: TableDef, loaded: dict[str, DataFra
     columns = list(definition.column_names)
     rows = rows.select(*[CLEANED[c](c).alias(c) if c in CLEANED else F.col(c) for c in columns])
     limits = [limit_violation_expr(definition, c) for c in (*(c for c, _ in definition.text_limits), *definition.money_columns)]
-    unknown = []
+    unknown, typed = [], rows
     for i, fk in enumerate(definition.foreign_keys):
+        # The ids that a parent lacks are few and found from the distinct ids, so whole rows aren't shuffled to it.
         parent = loaded[fk.parent]
-        ids = parent.select(F.col(fk.parent_column).alias(fk.column), F.lit(True).alias(f"_known{i}")).distinct()
-        rows = rows.join(broadcast_if_small(ids, bounded_by=parent), fk.column, "left")
-        unknown.append(F.col(f"_known{i}").isNull())
+        ids = parent.select(F.col(fk.parent_column).alias(fk.column))
+        missing = materialize(typed.select(fk.column).dropna().distinct().join(broadcast_if_small(ids, bounded_by=parent), fk.column, "left_anti"))
+        rows = rows.join(broadcast_if_small(missing.withColumn(f"_unknown{i}", F.lit(True))), fk.column, "left")
+        unknown.append(F.col(f"_unknown{i}").isNotNull())
     reason = (F.when(_any([F.col(c).isNull() for c in definition.required]), F.lit("not_null"))
               .when(_any(limits), F.lit("limit")).when(_any(unknown), F.lit("foreign_key")))
     checked = materialize(rows.select(*columns, reason.alias("reason")))
@@ -47,8 +49,13 @@ def accept_rows(rows: DataFrame, definition: TableDef, loaded: dict[str, DataFra
     insert_ignore_any_key(good, None, definition.keys, [*definition.primary_key, *times]).write.parquet(path)
     kept = rows.sparkSession.read.schema(good.schema).parquet(path)
     # What is left of the acceptable rows, copies included, gave way to a row with the same key.
-    surplus = good.exceptAll(kept).withColumn("reason", F.lit("unique"))
-    bad = checked.where("reason is not null").unionByName(surplus)
+    primary = list(definition.primary_key)
+    if len(definition.keys) == 1:  # one row of each key was kept
+        shared = good.groupBy(*primary).agg((F.count(F.lit(1)) - 1).alias("_lost"))
+        surplus = expand_multiplicity(materialize(shared.where("_lost > 0")), "_lost")
+    else:
+        surplus = good.select(*primary).exceptAll(kept.select(*primary))
+    bad = checked.where("reason is not null").select(*primary, "reason").unionByName(surplus.withColumn("reason", F.lit("unique")))
     return kept, bad.select(F.lit(definition.name).alias("table_name"), key_text(definition.primary_key).alias("row_key"), "reason")
 
 
