@@ -138,3 +138,15 @@ def test_tables_by_name_stay_at_one_version(spark, scratch):
         ("Ana", "Niterói", "Festa", "Dinheiro"), ("Ana", "Rio", None, "Dinheiro"), ("Rui", "Niterói", "Festa", "Dinheiro")]
     store.register_views("test_transit")
     assert spark.sql("SELECT * FROM test_transit.dim_evento").count() == 2
+
+
+def test_revenue_rows_meet_passengers_before_they_get_texts(spark):
+    for name, table in WAREHOUSE.items():
+        empty = [(None,) * len(table.column_names)]
+        spark.createDataFrame(empty, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema)).createOrReplaceTempView(name)
+    try:
+        plan = spark.sql(WH.REVENUE_DETAILS_SQL)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for name in WAREHOUSE:
+            spark.catalog.dropTempView(name)
+    assert "id_passageiro" in [line for line in plan.splitlines() if "Join LeftOuter" in line][-1]   # the innermost join

@@ -32,15 +32,16 @@ from transit_dw.sources.csv_io import read_csv, write_csv
 from transit_dw.sources.operational import Sources
 from transit_dw.tables import WAREHOUSE, WAREHOUSE_ORDER
 
-# Each revenue row with the attributes of its dimensions, by the tables' names in SQL.
+# Each revenue row with the attributes of its dimensions, by the tables' names in SQL. Passengers, the one large
+# dimension, come first: rows may be shuffled to them, and don't have the texts of the other dimensions yet.
 REVENUE_DETAILS_SQL = """
 SELECT c.data_completa, c.dia_semana, r.hora_compra, f.forma_pagamento, r.id_passageiro, p.nome_passageiro,
        o.municipio AS origem_municipio, o.uf AS origem_uf, d.municipio AS destino_municipio, d.uf AS destino_uf,
        r.valor_receita, e.nome_evento, e.categoria_evento
 FROM fato_receita r
+LEFT JOIN dim_passageiro p ON r.id_passageiro = p.id_passageiro
 LEFT JOIN dim_calendario c ON r.id_calendario = c.id_calendario
 LEFT JOIN dim_forma_pagamento f ON r.id_forma_pagamento = f.id_forma_pagamento
-LEFT JOIN dim_passageiro p ON r.id_passageiro = p.id_passageiro
 LEFT JOIN dim_localidade o ON r.id_origem = o.id_localidade
 LEFT JOIN dim_localidade d ON r.id_destino = d.id_localidade
 LEFT JOIN dim_evento e ON r.id_evento = e.id_evento"""
