@@ -58,6 +58,21 @@ def test_a_ticket_bought_later_does_not_lend_its_event(spark, scratch):
     assert sorted((r.id_passageiro, r.hora_compra[:5]) for r in changed) == [(2, "13:00"), (3, "12:00")]
 
 
+def test_late_events_find_their_rows_without_the_tickets(spark, scratch):
+    WH.build_warehouse(small(spark, []), scratch, export=False)
+    full = small(spark, EVENTS)
+    # The files of the fact name each row's trip, so a backfill needs no ticket, however few or many trips have an event.
+    no_tickets = full.with_tables(ticket=full.ticket.limit(0))
+    spark.conf.set("transit_dw.broadcast.maxRows", "0")
+    try:
+        changed = CR.backfill_revenue_events(no_tickets, scratch).collect()
+        assert CR.backfill_revenue_events(no_tickets, scratch).isEmpty()
+    finally:
+        spark.conf.unset("transit_dw.broadcast.maxRows")
+    assert sorted((r.id_passageiro, r.hora_compra[:5]) for r in changed) == [(2, "13:00"), (3, "12:00")]
+    assert len(content(WH.WarehouseStore(spark, scratch), "fato_receita")) == 3
+
+
 def test_a_stop_before_publishing_leaves_the_old_tables_and_a_rerun_ends_the_same(spark, scratch, monkeypatch):
     full = Sources(spark, data_dir("sf0.001"))
     early = full.with_tables(tourism_event=full.tourism_event.where("event_date < '2025-01-01'"))

@@ -17,6 +17,7 @@ from transit_dw.functions.text import fold_udf
 from transit_dw.operators.joins import broadcast_if_small
 from transit_dw.plans import dimensions as D
 from transit_dw.plans import facts as FX
+from transit_dw.plans.model import TABLE_CODEC
 from transit_dw.plans.warehouse import PLACEHOLDERS, WarehouseStore, new_run_id
 from transit_dw.session import materialize
 from transit_dw.sources.operational import Sources
@@ -31,6 +32,22 @@ def _published(store: WarehouseStore) -> tuple[dict[str, list[str]], dict[str, D
     return paths, {n: store.read(n, p) for n, p in paths.items() if n != PLACEHOLDERS}
 
 
+def _split_files(rows: DataFrame, paths: Sequence[str], few: DataFrame, key: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The files under ``paths`` in which one of ``rows`` has a key of ``few``, and the files or whole folders without any."""
+    hits = (rows.select(*key, F.col("_metadata.file_name").alias("file"))
+            .join(few, list(key), "left_semi").select("file").distinct().collect())
+    touched = {r.file for r in hits}  # at most one row per file of the table
+    old, kept = [], []
+    for path in paths:
+        files = [f.rsplit("/", 1)[-1] for f in rows.sparkSession.read.parquet(path).inputFiles()]
+        if not touched.intersection(files):
+            kept.append(path)
+            continue
+        for file in files:
+            (old if file in touched else kept).append(path if path.endswith("/" + file) else f"{path}/{file}")
+    return old, kept
+
+
 def rewrite_column(store: WarehouseStore, name: str, paths: Sequence[str], changes: DataFrame, key: Sequence[str],
                    column: str, folder: str) -> list[str]:
     """New paths of a table in which ``column`` has the values of ``changes`` (one row per ``key``).
@@ -41,67 +58,64 @@ def rewrite_column(store: WarehouseStore, name: str, paths: Sequence[str], chang
     wanted = changes.select(*key)
     few = broadcast_if_small(wanted, bounded_by=changes)
     # Changes too many to be broadcast are in nearly every file, so all files are written then.
-    hits = None if few is wanted else (store.read(name, list(paths)).select(*key, F.col("_metadata.file_name").alias("file"))
-                                       .join(few, key, "left_semi").select("file").distinct().collect())
-    kept, old = [], []
-    for path in paths:
-        if hits is None:
-            old.append(path)
-            continue
-        touched = {r.file for r in hits}  # at most one row per file of the table
-        files = [f.rsplit("/", 1)[-1] for f in store.spark.read.parquet(path).inputFiles()]
-        if not touched.intersection(files):
-            kept.append(path)
-            continue
-        for file in files:
-            (old if file in touched else kept).append(path if path.endswith("/" + file) else f"{path}/{file}")
+    old, kept = (list(paths), []) if few is wanted else _split_files(store.read(name, list(paths)), paths, few, key)
     new = broadcast_if_small(changes.select(*key, F.col(column).alias("_new")))
-    rows = store.read(name, old).join(new, key, "left").withColumn(column, F.coalesce("_new", column))
-    rows.select(*WAREHOUSE[name].column_names).write.mode("errorifexists").parquet(folder)
+    held = store.read_files(name, old)
+    rows = held.join(new, key, "left").withColumn(column, F.coalesce("_new", column))
+    rows.select(*held.columns).write.mode("errorifexists").option("compression", TABLE_CODEC).parquet(folder)
     return [*kept, folder]
 
 
+def attach_events(store: WarehouseStore, paths: Sequence[str], routes: DataFrame, folder: str) -> tuple[list[str], DataFrame | None]:
+    """Gives revenue rows without an event that of their trip in ``routes``: new paths of the table, and the changed rows.
+
+    Every row is written at most once, changed rows apart from the others, so they are read from there. If no row changes,
+    the paths stay and there are no changed rows. Files without a row of such a trip stay, unless trips are too many to be broadcast.
+    """
+    events = routes.select("route_id", "origin_id", "destination_id", "fare", F.col("id_evento").alias("_new"))
+    few = broadcast_if_small(events)
+    bare, old, kept = "id_evento is null", list(paths), []
+    if few is not events:
+        old, kept = _split_files(store.read_files("fato_receita", old).where(bare), paths, few, ["route_id"])
+    if not old:
+        return list(paths), None
+    held = store.read_files("fato_receita", old)
+    # A trip that was changed since the load has no event for the rows that still hold its old places or fare.
+    same_trip = F.expr("id_origem = origin_id and id_destino = destination_id and valor_receita = fare")
+    found = held.where(bare).join(few, "route_id", "left").withColumn("id_evento", F.when(same_trip, F.col("_new"))).select(*held.columns)
+    (found.withColumn("changed", F.col("id_evento").isNotNull()).unionByName(held.where(f"not ({bare})").withColumn("changed", F.lit(False)))
+     .write.mode("errorifexists").option("compression", TABLE_CODEC).partitionBy("changed").parquet(folder))
+    written = {r.changed for r in store.spark.read.schema("changed boolean").parquet(folder).distinct().collect()}
+    if True not in written:
+        return list(paths), None
+    changed = f"{folder}/changed=true"
+    return [*kept, *([f"{folder}/changed=false"] if False in written else []), changed], store.read("fato_receita", [changed])
+
+
 def backfill_revenue_events(sources: Sources, root: str) -> DataFrame:
     """Adds new event records to the warehouse and attaches them to the stored revenue rows of their trips.
 
     A stored row without an event gets the one that a full load would give it. Returns the changed rows:
-    the key, ``valor_receita`` and the new ``id_evento``.
-
-    Only tickets for trips with an event are looked at, then all tickets that compete with them for a
-    stored key, because the lowest route decides whose event counts.
+    the key, ``valor_receita`` and the new ``id_evento``. The files of the fact name the trip of each row,
+    so no ticket is looked at.
     """
     store = WarehouseStore(sources.spark, root)
     paths, stored = _published(store)
+    if not store.read_files("fato_receita", paths["fato_receita"]).where("route_id is null").isEmpty():
+        raise ValueError(f"the revenue rows under {root} don't name their trips; build the warehouse anew")
     folder = f"{store.root}/changes/{new_run_id()}"
     events = materialize(D.dim_event(sources.tourism_event, stored["dim_evento"]).added)
     known = stored["dim_evento"].unionByName(events)
-    routes = FX.enriched_routes(sources.route, sources.address, stored["dim_localidade"], known)
-    with_event = materialize(routes.where("id_evento is not null").select("route_id").distinct())
-    calendar = FX.calendar_keys(stored["dim_calendario"])
-    bought = (sources.ticket.join(broadcast_if_small(with_event), "route_id", "left_semi")
-              .select("passenger_id", "paid_at", X.timestamp_to_date("paid_at").alias("data_completa")).distinct()
-              .join(calendar, "data_completa")
-              .select("passenger_id", "paid_at", "id_calendario", F.col("passenger_id").alias("id_passageiro"),
-                      X.time_of_day("paid_at").alias("hora_compra")))
-    bare = stored["fato_receita"].where("id_evento is null").drop("id_evento", "id_forma_pagamento")
-    open_keys = materialize(bought.join(bare.select(*FX.REVENUE_KEY), FX.REVENUE_KEY, "left_semi").select("passenger_id", "paid_at"))
-    rivals = sources.ticket.join(broadcast_if_small(open_keys), ["passenger_id", "paid_at"], "left_semi")
-    winners = FX.revenue_winners(FX.revenue_candidates(
-        rivals, sources.route, sources.address, stored["dim_calendario"], None, stored["dim_localidade"], known).where("route_ok"))
-    # A trip that came after the load may win its key now; the stored row is still that of the old trip.
-    same_trip = [*FX.REVENUE_KEY, "id_origem", "id_destino", "valor_receita"]
-    changes = materialize(winners.where("id_evento is not null").join(bare, same_trip, "left_semi")
-                          .select(*FX.REVENUE_KEY, "valor_receita", "id_evento"))
+    routes = FX.loadable_routes(sources.route, sources.address, stored["dim_localidade"], known).where("id_evento is not null")
     new_paths = dict(paths)
     if not events.isEmpty():
         events.write.mode("errorifexists").parquet(f"{folder}/dim_evento")
         new_paths["dim_evento"] = [*paths["dim_evento"], f"{folder}/dim_evento"]
-    if not changes.isEmpty():
-        new_paths["fato_receita"] = rewrite_column(store, "fato_receita", paths["fato_receita"], changes, FX.REVENUE_KEY,
-                                                   "id_evento", f"{folder}/fato_receita")
+    new_paths["fato_receita"], changes = attach_events(store, paths["fato_receita"], routes, f"{folder}/fato_receita")
     if new_paths != paths:
         store.publish(new_paths)
-    return changes
+    changes = stored["fato_receita"].limit(0) if changes is None else changes
+    return changes.select(*FX.REVENUE_KEY, "valor_receita", "id_evento")
 
 
 def apply_payment_methods(ticket_payment: DataFrame, root: str) -> DataFrame:

@@ -18,6 +18,9 @@ from transit_dw.session import materialize
 from transit_dw.sources.operational import Sources
 from transit_dw.tables import DIMENSIONS, FACTS, WAREHOUSE, WAREHOUSE_ORDER
 
+#: Compression of warehouse tables. Their files are read often and hold many texts of digits, which it makes a third smaller than snappy.
+TABLE_CODEC = "zstd"
+
 
 class WarehouseModel:
     def __init__(self, sources: Sources, stored: dict[str, DataFrame] | None = None,
@@ -26,7 +29,7 @@ class WarehouseModel:
         """``persist(name, df)`` writes a computed table and returns it read back; by default
         tables are written to the shared working folder."""
         self.sources = sources
-        self._persist = persist or (lambda name, df: materialize(df))
+        self._persist = persist or (lambda name, df: materialize(df, TABLE_CODEC))
         self.spark = sources.spark
         self.stored = stored or {}
         self._stored_placeholders = stored_placeholders
@@ -115,8 +118,8 @@ class WarehouseModel:
         elif name == "dim_evento":
             self._set(name, D.dim_event(s.tourism_event, st))
         elif name == "fato_receita":
-            rows = FX.fact_revenue(**self.revenue_inputs() | {"ticket": self.open_tickets(), "strangers": self.strangers()})
-            self._added[name] = self._persist(name, rows)
+            rows = FX.revenue_rows(**self.revenue_inputs() | {"ticket": self.open_tickets(), "strangers": self.strangers()})
+            self._added[name] = self._persist(name, rows).select(*WAREHOUSE[name].column_names)
         elif name == "fato_despesa":
             emp, veh = self.placeholder_values()
             m = FX.fact_expense_maintenance(s.maintenance, self.table("dim_veiculo"),

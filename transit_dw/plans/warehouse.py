@@ -24,9 +24,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transit_dw.operators.quality import ConstraintViolation, constraint_summary, key_text, summary_concurrently
-from transit_dw.plans.model import WarehouseModel
+from transit_dw.plans.model import TABLE_CODEC, WarehouseModel
 from transit_dw.session import run_concurrently
 from transit_dw.sources.csv_io import read_csv, write_csv
 from transit_dw.sources.operational import Sources
@@ -47,6 +48,8 @@ LEFT JOIN dim_localidade d ON r.id_destino = d.id_localidade
 LEFT JOIN dim_evento e ON r.id_evento = e.id_evento"""
 
 PLACEHOLDERS = "_placeholders"
+#: Columns in the files of a table that aren't part of it: the trip of a revenue row, by which later events find the row.
+FILE_COLUMNS = {"fato_receita": [T.StructField("route_id", T.LongType())]}
 PLACEHOLDER_SCHEMA = "employee_id long, employee_source string, vehicle_id long, vehicle_source string"
 
 
@@ -102,6 +105,11 @@ class WarehouseStore:
         schema = PLACEHOLDER_SCHEMA if name == PLACEHOLDERS else WAREHOUSE[name].schema
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_files(self, name: str, paths: list[str]) -> DataFrame:
+        """As :meth:`read`, with the further columns that files of the table hold."""
+        schema = T.StructType([*WAREHOUSE[name].schema.fields, *FILE_COLUMNS.get(name, [])])
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def table_names(self) -> list[str]:
         """Names of the published tables, sorted (empty before the first publish)."""
         current = self.current()
@@ -143,7 +151,7 @@ def _writer(spark: SparkSession, folder: str, written: dict[str, str]):
 
     def persist(name: str, df: DataFrame) -> DataFrame:
         path = f"{folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", TABLE_CODEC).parquet(path)
         written[name] = path
         schema = PLACEHOLDER_SCHEMA if name == PLACEHOLDERS else WAREHOUSE[name].schema
         return spark.read.schema(schema).parquet(path)

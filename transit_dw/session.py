@@ -33,14 +33,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, codec: str | None = None) -> DataFrame:
     """Writes ``df`` to a new table in the shared working folder and reads it from there.
 
     This cuts the lineage. Unlike ``checkpoint()``, which computes its input twice unless it is also
     cached, it runs ``df`` once, and later reads can skip columns.
+    ``codec`` is the compression of its files, the session's by default.
     """
     path = work_path(df.sparkSession, "tables")
-    df.write.parquet(path)
+    (df.write.option("compression", codec) if codec else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
