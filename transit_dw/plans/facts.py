@@ -148,8 +148,8 @@ def unknown_passengers(ticket: DataFrame, dim_passageiro: DataFrame) -> DataFram
 
 def revenue_rows(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_calendario: DataFrame,
                  dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame,
-                 strangers: DataFrame | None = None) -> DataFrame:
-    """The revenue fact with the ``route_id`` of each row's ticket; see :func:`fact_revenue`."""
+                 strangers: DataFrame | None = None, stored: DataFrame | None = None) -> DataFrame:
+    """The revenue fact with the ``route_id`` of each row's ticket; see :func:`fact_revenue`. Keys in ``stored`` are left out."""
     routes = loadable_routes(route, address, dim_localidade, dim_evento)
     # Tickets of other routes are few, so they are taken out where the tickets are read.
     others = materialize(ticket.select("route_id").distinct().join(routes.select("route_id"), "route_id", "left_anti"))
@@ -158,6 +158,9 @@ def revenue_rows(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_ca
     keyed = (ticket.where("paid_at is not null and route_id is not null").join(broadcast_if_small(others), "route_id", "left_anti")
              .withColumn("data_completa", X.timestamp_to_date("paid_at")).join(calendar, "data_completa")
              .select("id_calendario", F.col("passenger_id").alias("id_passageiro"), F.col("paid_at").alias("hora_compra"), "route_id"))
+    if stored is not None:  # the shuffle of this join serves the winners too
+        held = with_payment_instant(stored.select(*REVENUE_KEY), dim_calendario)
+        keyed = keyed.join(held.select("id_passageiro", F.col("paid_at").alias("hora_compra")), ["id_passageiro", "hora_compra"], "left_anti")
     winners = keyed.groupBy(*REVENUE_KEY).agg(F.min("route_id").alias("route_id"))
     if strangers is None:
         passengers = broadcast_if_small(dim_passageiro.select("id_passageiro"), bounded_by=dim_passageiro)
@@ -177,7 +180,7 @@ def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_ca
     """Revenue rows keyed by (payment day, passenger, payment time).
 
     Per key the candidate with the lowest route id, then lowest event key, wins; the others
-    are skipped. A refresh gives only its ``tickets_with_new_keys``.
+    are skipped.
 
     Winners are chosen from ticket columns alone, and only they get the columns of their route,
     so no wide row is shuffled. The passenger is part of the key, so whether it is in its
@@ -191,11 +194,11 @@ def fact_revenue(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_ca
 
 def revenue_quarantine(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_calendario: DataFrame,
                        dim_passageiro: DataFrame, dim_localidade: DataFrame, dim_evento: DataFrame,
-                       strangers: DataFrame | None = None) -> DataFrame:
+                       strangers: DataFrame | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Revenue candidates without a fare, or whose passenger, origin or destination is in no dimension.
 
     The faulty routes and the unknown passengers (``strangers``, if already found) come first. Both are few, so only their
-    tickets go through the candidate joins.
+    tickets go through the candidate joins: on a refresh, those whose key isn't ``stored``.
     """
     routes = enriched_routes(route, address, dim_localidade, dim_evento)
     bad_routes = materialize(routes.where(f"not ({ROUTE_OK})").select("route_id").distinct())
@@ -203,6 +206,8 @@ def revenue_quarantine(ticket: DataFrame, route: DataFrame, address: DataFrame,
     flagged = (ticket.join(broadcast_if_small(bad_routes.withColumn("_bad_route", F.lit(True))), "route_id", "left")
                .join(broadcast_if_small(strangers.withColumn("_stranger", F.lit(True))), "passenger_id", "left"))
     suspects = flagged.where("_bad_route or _stranger or passenger_id is null").select(*ticket.columns)
+    if stored is not None:
+        suspects = tickets_with_new_keys(suspects, dim_calendario, stored)
     return revenue_candidates(suspects, route, address, dim_calendario, dim_passageiro, dim_localidade,
                               dim_evento).where("not valid")
 

@@ -37,7 +37,6 @@ class WarehouseModel:
         self._full: dict[str, DataFrame] = {}
         self._quarantine: dict[str, DataFrame] = {}
         self._placeholders: DataFrame | None = None
-        self._open_tickets: DataFrame | None = None
         self._strangers: DataFrame | None = None
 
     # -------------------------------------------------------------- public access
@@ -57,7 +56,7 @@ class WarehouseModel:
     def quarantine(self, name: str) -> DataFrame | None:
         """Source rows that the table's load rejects, or None for a load that rejects none."""
         if name == "fato_receita":
-            return FX.revenue_quarantine(**self.revenue_inputs() | {"ticket": self.open_tickets(), "strangers": self.strangers()})
+            return FX.revenue_quarantine(**self.revenue_inputs(), strangers=self.strangers(), stored=self.stored.get(name))
         self.added(name)
         return self._quarantine.get(name)
 
@@ -118,7 +117,7 @@ class WarehouseModel:
         elif name == "dim_evento":
             self._set(name, D.dim_event(s.tourism_event, st))
         elif name == "fato_receita":
-            rows = FX.revenue_rows(**self.revenue_inputs() | {"ticket": self.open_tickets(), "strangers": self.strangers()})
+            rows = FX.revenue_rows(**self.revenue_inputs(), strangers=self.strangers(), stored=st)
             self._added[name] = self._persist(name, rows).select(*WAREHOUSE[name].column_names)
         elif name == "fato_despesa":
             emp, veh = self.placeholder_values()
@@ -145,21 +144,10 @@ class WarehouseModel:
             return FX.fact_expense(m, p).select(*WAREHOUSE[name].column_names)
         raise KeyError(name)
 
-    def open_tickets(self) -> DataFrame:
-        """The tickets that the revenue load has to look at: on a refresh, those whose key isn't stored.
-
-        They are written once, for the load and for its quarantine.
-        """
-        if self._open_tickets is None:
-            stored, tickets = self.stored.get("fato_receita"), self.sources.ticket
-            self._open_tickets = tickets if stored is None else materialize(
-                FX.tickets_with_new_keys(tickets, self.table("dim_calendario"), stored))
-        return self._open_tickets
-
     def strangers(self) -> DataFrame:
-        """Passengers of open tickets that are in no dimension, found once for the revenue load and its quarantine."""
+        """Passengers of tickets that are in no dimension, found once for the revenue load and its quarantine."""
         if self._strangers is None:
-            self._strangers = FX.unknown_passengers(self.open_tickets(), self.table("dim_passageiro"))
+            self._strangers = FX.unknown_passengers(self.sources.ticket, self.table("dim_passageiro"))
         return self._strangers
 
     def revenue_inputs(self) -> dict[str, DataFrame]:
