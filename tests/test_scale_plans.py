@@ -11,6 +11,7 @@ from conftest import data_dir
 from tiny import tiny_sources
 from transit_dw.plans import facts as FX
 from transit_dw.plans.model import WarehouseModel
+from transit_dw.session import configure_for_scale
 from transit_dw.sources.operational import Sources, read_table
 from transit_dw.streaming import jobs as SJ
 from transit_dw.tables import SOURCES
@@ -103,3 +104,19 @@ def test_revenue_load_shuffles_no_column_of_a_route(spark, large_tables):
     fact = FX.fact_revenue(**WarehouseModel(Sources(spark, data_dir("sf0.001"))).revenue_inputs())
     aggregates = [l for l in plan_lines(fact) if "HashAggregate" in l and "id_passageiro" in l]
     assert aggregates and not any(c in l for l in aggregates for c in ("fare", "valor_receita", "origin_id", "id_evento"))
+
+
+def test_a_refresh_shuffles_tickets_by_key_once(spark, large_tables):
+    inputs = WarehouseModel(Sources(spark, data_dir("sf0.001"))).revenue_inputs()
+    stored = FX.fact_revenue(**inputs | {"ticket": inputs["ticket"].where("paid_at < '2025-01-01'")})
+    added = FX.revenue_rows(**inputs, stored=stored)
+    assert added.count() == FX.fact_revenue(**inputs).count() - stored.count() > 0
+    spark.conf.set("transit_dw.broadcast.maxRows", "5000")   # days are few in large tables too
+    lines = plan_lines(FX.revenue_rows(**inputs, stored=spark.createDataFrame(stored.limit(5).collect(), stored.schema)))
+    anti = next(i for i, l in enumerate(lines) if "LeftAnti" in l and "hora_compra" in l)
+    assert not any("Exchange" in l and "id_calendario" in l for l in lines[:anti])   # winners are chosen where the join left them
+
+
+def test_small_shuffle_partitions_are_joined_to_small_tasks(spark):
+    configure_for_scale(spark)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"

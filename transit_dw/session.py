@@ -45,13 +45,15 @@ def materialize(df: DataFrame, codec: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def configure_for_scale(spark: SparkSession) -> None:
-    """Runtime re-planning settings every job here relies on."""
+def configure_for_scale(spark: SparkSession, task_read: str = "16m") -> None:
+    """Runtime re-planning settings every job here relies on; small shuffle partitions are joined up to ``task_read``."""
     for key, value in {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.localShuffleReader.enabled": "true",
+        # What a task reads from a shuffle is several times larger in memory, where rows are aggregated or sorted.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_read,
         # Calendar pages are large rows; keep Arrow batches to the card reader small.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     }.items():
