@@ -1,6 +1,7 @@
 import datetime as dt
 
 from tiny import tiny_sources
+from transit_dw.functions import html_cards
 from transit_dw.functions.html_cards import extract_cards
 from transit_dw.plans import events as EV
 from transit_dw.sources.operational import Sources
@@ -106,3 +107,13 @@ def test_places_get_their_most_frequent_spelling(spark, scratch):
     assert (new.address.count(), new.tourism_event.count()) == (4, 4)
     assert EV.event_place_mismatches(new.tourism_event, new.address).count() == 0
     assert EV.standardize_places(new.tourism_event, new.address, f"{scratch}/again").count() == 0
+
+
+def test_pages_are_read_one_at_a_time():
+    import pyarrow as pa
+
+    card = f'<div class="{CARD_CLASS}"><span class="final">1 de maio</span></div>'
+    pages = pa.RecordBatch.from_pydict({"page_id": [1, 2, 3], "html": [card * 2, None, card]})
+    found = [batch.to_pylist() for batch in html_cards.cards_of_pages(iter([pages]), CARD_CLASS)]
+    assert [[(c["page_id"], c["card_no"], c["date_text"], c["name"]) for c in page] for page in found] == [
+        [(1, 1, "1 de maio", None), (1, 2, "1 de maio", None)], [(3, 1, "1 de maio", None)]]

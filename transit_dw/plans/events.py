@@ -1,6 +1,6 @@
 """Tourism events: from fetched calendar pages to clean event records, and event checks.
 
-Pages are independent, so card extraction is a ``mapInPandas`` over the page table with no
+Pages are independent, so card extraction is a ``mapInArrow`` over the page table with no
 shuffle: each task parses its own pages with the standard HTML parser and emits one row per
 card. Everything after that (date and place parsing, error classification, clean-up,
 de-duplication, window checks) is plain DataFrame work.
@@ -29,19 +29,7 @@ cloudpickle.register_pickle_by_value(text)
 
 def extract_event_cards(pages: DataFrame, card_class: str = CARD_CLASS) -> DataFrame:
     """One row of raw text fields per card per page, ``card_no`` from 1 in page order."""
-
-    def cards_of(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            rows = []
-            for page_id, html in zip(pdf["page_id"], pdf["html"]):
-                for no, f in enumerate(html_cards.extract_cards(html, card_class), start=1):
-                    rows.append((page_id, no, f["date_text"], f["name"], f["place"], f["category"]))
-            yield pd.DataFrame(rows, columns=["page_id", "card_no", *CARD_FIELDS]).astype(
-                {"page_id": "int64", "card_no": "int32"})
-
-    return pages.select("page_id", "html").mapInPandas(cards_of, CARD_SCHEMA)
+    return pages.select("page_id", "html").mapInArrow(lambda batches: html_cards.cards_of_pages(batches, card_class), CARD_SCHEMA)
 
 
 def classify_cards(cards: DataFrame) -> DataFrame:
