@@ -168,7 +168,9 @@ def revenue_rows(ticket: DataFrame, route: DataFrame, address: DataFrame, dim_ca
     else:
         unknown = strangers.select(F.col("passenger_id").alias("id_passageiro"))
         winners = winners.where("id_passageiro is not null").join(broadcast_if_small(unknown), "id_passageiro", "left_anti")
-    return winners.join(broadcast_if_small(routes), "route_id").select(
+    # Rows get their calendar key anew after they were shuffled by route.
+    placed = winners.drop("id_calendario").join(broadcast_if_small(routes), "route_id")
+    return placed.withColumn("data_completa", X.timestamp_to_date("hora_compra")).join(calendar, "data_completa").select(
         "id_calendario", F.lit(CASH_PAYMENT_ID).cast("long").alias("id_forma_pagamento"), "id_passageiro",
         F.col("origin_id").alias("id_origem"), F.col("destination_id").alias("id_destino"), F.col("fare").alias("valor_receita"),
         X.time_of_day("hora_compra").alias("hora_compra"), "id_evento", "route_id")
