@@ -120,3 +120,17 @@ def test_a_refresh_shuffles_tickets_by_key_once(spark, large_tables):
 def test_small_shuffle_partitions_are_joined_to_small_tasks(spark):
     configure_for_scale(spark)
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_tasks_read_small_parts_of_large_tables(spark, scratch):
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.range(400_000).coalesce(1).write.option("compression", "none").parquet(f"{scratch}/ids")   # 3.2 MB
+    try:
+        configure_for_scale(spark)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+        configure_for_scale(spark, file_read="100k")
+        assert spark.read.parquet(f"{scratch}/ids").rdd.getNumPartitions() >= 16
+        configure_for_scale(spark, file_read=None)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "100k"
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

@@ -164,7 +164,7 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[Conversation]:
 
 def _in_order(turns: DataFrame) -> DataFrame:
     """Each conversation's turns in one task, one after the other, as a stream."""
-    configure_for_scale(turns.sparkSession)
+    configure_for_scale(turns.sparkSession, file_read=None)
     rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"),
                         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")

@@ -146,7 +146,7 @@ def search_documents(docs: DataFrame, items: DataFrame, most: int = 10) -> DataF
     ``doc_id`` are counted but never returned. Rows of ``items`` with the same id and text count once;
     different texts under one id each have their own ranking.
     """
-    configure_for_scale(docs.sparkSession)
+    configure_for_scale(docs.sparkSession, file_read=None)
     items = materialize(items.select(F.col("item_id").cast("long"), "text").distinct())
     characters = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = 1 + characters // BLOCK_CHARACTERS

@@ -13,7 +13,7 @@ from transit_dw.session import configure_for_scale, work_path
 
 def whole_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """All rows of ``<source_dir>/<name>.parquet``, in Arrow batches small enough for long texts."""
-    configure_for_scale(spark, task_read="64m")
+    configure_for_scale(spark, task_read="64m", file_read=None)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 

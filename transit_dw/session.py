@@ -45,8 +45,14 @@ def materialize(df: DataFrame, codec: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def configure_for_scale(spark: SparkSession, task_read: str = "16m") -> None:
-    """Runtime re-planning settings every job here relies on; small shuffle partitions are joined up to ``task_read``."""
+def configure_for_scale(spark: SparkSession, task_read: str = "16m", file_read: str | None = "32m") -> None:
+    """Runtime re-planning settings every job here relies on; small shuffle partitions are joined up to ``task_read``.
+
+    A task reads at most ``file_read`` of its table's files, or what the session allows for None. Rows of ids and times take
+    ten times as much memory as in their files when a task groups them, so tasks of large tables would spill to disk.
+    """
+    if file_read:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", file_read)
     for key, value in {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
